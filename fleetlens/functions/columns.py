@@ -31,11 +31,12 @@ def is_decimal_text(c: str | Column) -> Column:
 def decimal_number(c: str | Column, strip: bool = True) -> Column:
     """Lenient number: the double value of a plain decimal text, else null.
 
-    The text is stripped of white space first. Infinite results (overflowing
-    exponents) also become null.
+    The text is stripped of white space first. A text that is not a plain
+    decimal number extracts as '' and casts to null; infinite results
+    (overflowing exponents) also become null.
     """
     text = strip_ws(c) if strip else _col(c)
-    value = F.when(is_decimal_text(text), text.try_cast("double"))
+    value = F.regexp_extract(text, DECIMAL_PATTERN, 0).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

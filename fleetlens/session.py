@@ -46,3 +46,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables under the checkpoint root."""
     return f"{checkpoint_root(spark)}/fleetlens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The frame is persisted first so that writing the checkpoint files reuses
+    the computed partitions instead of running the plan a second time. Later
+    plans start from the checkpoint files: they stay short (cheap to plan and
+    re-optimize) and survive the loss of the executors that computed them.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
