@@ -23,23 +23,33 @@ VALUE_COLUMNS = ["operator_id", "type", "size", "age", "fuel", "co2", "km",
                  "voluntary_a", "voluntary_b"]
 
 
+def latest_versions(entity_year: DataFrame) -> DataFrame:
+    """Per ``(entity_id, year)``: ``_v``, the latest version as a struct, and
+    ``n_versions``. Versions order by ``updated_at``, then ``created_at``;
+    the remaining fields only break ties between exact repeats, so the
+    result is deterministic. Comparing two ``_v`` values tells which version
+    wins."""
+    present = [c for c in VALUE_COLUMNS if c in entity_year.columns]
+    version = F.struct(F.col("updated_at"), F.col("created_at"),
+                       *[F.col(c) for c in present])
+    return (entity_year
+            .groupBy(*KEY)
+            .agg(F.max(version).alias("_v"), F.count(F.lit(1)).alias("n_versions")))
+
+
+def unpack_version(df: DataFrame, version: str = "_v") -> list:
+    """Columns of a version struct, named as in the stored panel."""
+    fields = df.schema[version].dataType.fieldNames()
+    return [F.col(f"{version}.{c}").alias(c) for c in fields]
+
+
 def current_panel(entity_year: DataFrame) -> DataFrame:
     """One row per ``(entity_id, year)``, the most recently updated version.
 
-    Adds ``n_versions``: how many stored rows had that key. Rows equal in
-    ``updated_at`` and ``created_at`` are repeats; the remaining fields break
-    such ties so the result is deterministic.
+    Adds ``n_versions``: how many stored rows had that key.
     """
-    present = [c for c in VALUE_COLUMNS if c in entity_year.columns]
-    version = F.struct(F.col("updated_at"), F.col("created_at"),
-                       *[F.col(c) for c in present])
-    latest = (entity_year
-              .groupBy(*KEY)
-              .agg(F.max(version).alias("_v"), F.count(F.lit(1)).alias("n_versions")))
-    return latest.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in present],
-                         F.col("_v.updated_at").alias("updated_at"),
-                         F.col("_v.created_at").alias("created_at"),
-                         "n_versions")
+    latest = latest_versions(entity_year)
+    return latest.select(*KEY, *unpack_version(latest), "n_versions")
 
 
 def sanity_filter(panel: DataFrame) -> DataFrame:
