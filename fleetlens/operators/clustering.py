@@ -63,7 +63,7 @@ def _lloyd_pass(points: DataFrame, centres: list[tuple[float, ...]], dim: int):
 
 
 def fit_centres(df: DataFrame, k: int = 6, features: list[str] | None = None, seed: int = 42,
-                max_iter: int = 20, refine_passes: int = 100) -> list[dict]:
+                max_iter: int = 300, refine_passes: int = 100) -> list[dict]:
     """Fit k-means and return ``[{'cluster', 'centre', 'n_points'}]`` sorted by centre.
 
     The weighted distinct points are cached for the iterations; only centres
@@ -75,7 +75,7 @@ def fit_centres(df: DataFrame, k: int = 6, features: list[str] | None = None, se
     try:
         assembled = VectorAssembler(inputCols=[f"_x{i}" for i in range(dim)],
                                     outputCol="features").transform(points)
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="_w",
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, weightCol="_w",
                        featuresCol="features").fit(assembled)
         centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
         summary = {}

@@ -424,3 +424,39 @@ def upload_ledger(spark: SparkSession, root: str, out_dir: str | None = None) ->
               f"{out_dir}/entity_year", f"{out_dir}/upload_log")
     new = spark.read.parquet(f"{out_dir}/upload_log").select(*LEDGER_COLUMNS)
     return upload_log.select(*LEDGER_COLUMNS).unionByName(new)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables that state what the jobs return.
+
+WORKBOOK_SCAN_SQL = """
+WITH e AS (
+  SELECT file_path, size_bytes,
+         CASE WHEN strpos(file_name, '.') > 0
+              THEN '.' || lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END AS ext
+  FROM report_files)
+SELECT file_path, ext AS extension, ext IN ('.xlsx', '.xls') AND size_bytes > 0 AS accepted,
+       CASE WHEN ext NOT IN ('.xlsx', '.xls') THEN 'bad_extension'
+            WHEN size_bytes <= 0 THEN 'empty_file' END AS reason
+FROM e
+"""
+
+SHEET_CATALOG_SQL = """
+SELECT file_path, sheet_idx, min(sheet_name) AS sheet_name, count(*) AS n_rows
+FROM sheet_rows GROUP BY file_path, sheet_idx
+"""
+
+SHEET_SELECT_SQL = """
+WITH c AS (
+  SELECT file_path, sheet_idx, min(sheet_name) AS sheet_name FROM sheet_rows
+  GROUP BY file_path, sheet_idx),
+p AS (
+  SELECT *, CASE WHEN lower(sheet_name) LIKE '%data%' THEN 0
+                 WHEN lower(sheet_name) LIKE '%report%' THEN 1
+                 WHEN lower(sheet_name) LIKE '%emission%' THEN 2
+                 WHEN lower(sheet_name) LIKE '%detail%' THEN 3 ELSE 4 END AS pr
+  FROM c)
+SELECT file_path, sheet_idx, sheet_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY pr, sheet_idx) AS rn FROM p)
+WHERE rn = 1
+"""

@@ -232,3 +232,80 @@ def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum("mc").alias("n_missing_co2"), F.sum("nt").alias("n_null_type"),
         F.sum("late").alias("n_late"))
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables that state what the jobs return.
+
+DISTINCT_ENTITIES_SQL = "SELECT DISTINCT entity_id FROM entity_year"
+
+YEARS_AVAILABLE_SQL = """
+SELECT DISTINCT year FROM entity_year WHERE year IS NOT NULL ORDER BY year
+"""
+
+TOP_OPERATORS_SQL = """
+SELECT operator_id, count(*) AS n_rows FROM entity_year
+WHERE operator_id IS NOT NULL AND operator_id <> 'nan'
+GROUP BY operator_id ORDER BY n_rows DESC, operator_id LIMIT 10
+"""
+
+TYPE_DISTRIBUTION_SQL = """
+SELECT type, count(*) AS n_rows FROM entity_year
+WHERE type IS NOT NULL AND type <> 'nan' GROUP BY type
+"""
+
+TYPE_AVERAGES_SQL = """
+SELECT type, count(*) AS n_rows,
+       avg(CASE WHEN isnan(co2) THEN NULL ELSE co2 END) AS avg_co2,
+       avg(CASE WHEN isnan(km) THEN NULL ELSE km END) AS avg_km
+FROM entity_year WHERE type IS NOT NULL AND type <> 'nan' GROUP BY type
+"""
+
+PANEL_QUALITY_REPORT_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN isnan(fuel) THEN NULL ELSE fuel END AS f,
+            CASE WHEN isnan(km) THEN NULL ELSE km END AS k
+  FROM entity_year),
+per_key AS (
+  SELECT year, entity_id, count(*) AS rows,
+         sum(CASE WHEN f < 0 OR (k = 0 AND f > 0) THEN 1 ELSE 0 END) AS q,
+         sum(CASE WHEN f IS NULL THEN 1 ELSE 0 END) AS mf,
+         sum(CASE WHEN k IS NULL THEN 1 ELSE 0 END) AS mk,
+         sum(CASE WHEN co2 IS NULL OR isnan(co2) THEN 1 ELSE 0 END) AS mc,
+         sum(CASE WHEN type IS NULL OR type = 'nan' THEN 1 ELSE 0 END) AS nt,
+         sum(CASE WHEN created_at >= make_timestamp(year + 2, 1, 1, 0, 0, 0)
+                  THEN 1 ELSE 0 END) AS late
+  FROM f GROUP BY year, entity_id)
+SELECT year, sum(rows) AS n_rows, count(*) AS n_keys,
+       count(*) FILTER (WHERE rows > 1) AS n_repeated_keys, sum(q) AS n_quarantined,
+       sum(mf) AS n_missing_fuel, sum(mk) AS n_missing_km, sum(mc) AS n_missing_co2,
+       sum(nt) AS n_null_type, sum(late) AS n_late
+FROM per_key GROUP BY year
+"""
+
+MISSING_FLAGS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, year
+                                 ORDER BY updated_at DESC, created_at DESC,
+                                 operator_id DESC NULLS LAST, type DESC NULLS LAST,
+                                 size DESC NULLS LAST, age DESC NULLS LAST,
+                                 fuel DESC NULLS LAST, co2 DESC NULLS LAST,
+                                 km DESC NULLS LAST, voluntary_a DESC NULLS LAST,
+                                 voluntary_b DESC NULLS LAST) AS rn
+    FROM entity_year) WHERE rn = 1),
+n AS (
+  SELECT entity_id, year,
+         CASE WHEN isnan(fuel) THEN NULL ELSE fuel END AS fuel,
+         CASE WHEN isnan(km) THEN NULL ELSE km END AS km,
+         CASE WHEN isnan(co2) THEN NULL ELSE co2 END AS co2,
+         CASE WHEN isnan(voluntary_a) THEN NULL ELSE voluntary_a END AS va,
+         CASE WHEN isnan(voluntary_b) THEN NULL ELSE voluntary_b END AS vb
+  FROM cur)
+SELECT entity_id, year, fuel IS NULL AS is_missing_fuel, km IS NULL AS is_missing_km,
+       va IS NULL AS is_missing_voluntary_a, vb IS NULL AS is_missing_voluntary_b,
+       fuel IS NOT NULL AND km IS NOT NULL AS critical_ok,
+       CASE WHEN km > 0 THEN fuel / km END AS fuel_per_km,
+       CASE WHEN km > 0 THEN co2 / km END AS co2_per_km
+FROM n
+"""

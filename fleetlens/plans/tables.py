@@ -209,3 +209,11 @@ def fingerprint_frame(documents: DataFrame) -> DataFrame:
 
 def file_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return fingerprint_frame(load(spark, root, "documents"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+FILE_FINGERPRINT_SQL = """
+WITH d AS (SELECT doc_id, sha256(coalesce(text, '')) AS sha256 FROM documents)
+SELECT doc_id, sha256, count(*) OVER (PARTITION BY sha256) AS copies FROM d
+"""
