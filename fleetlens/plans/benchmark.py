@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import clustering, features, panel, peers
+from fleetlens.operators import clustering, features, neighbours, panel, peers
 from fleetlens.plans.common import load, rank_splits
 
 KEY = ["entity_id", "year"]
@@ -174,6 +174,15 @@ def peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return benchmark_frame(ey, n_splits=rank_splits(spark, ey))
 
 
+def nearest_peers(spark: SparkSession, root: str, k: int = 5, cell: float = 2.0) -> DataFrame:
+    """The ``k`` nearest vehicles of the same type and year by (size, age)."""
+    base = _base(spark, root).where(F.col("type").isNotNull())
+    pts = base.select("type", "year", "entity_id", "size", F.col("age").cast("double").alias("age"))
+    out = neighbours.nearest(pts, ["type", "year"], ["size", "age"], "entity_id", k, cell)
+    return out.select("entity_id", "year", "peer_rank",
+                      F.col("peer_id").alias("peer_entity_id"), "distance")
+
+
 # ------------------------------------------------------------ time features
 
 def previous_year(spark: SparkSession, root: str) -> DataFrame:
@@ -394,3 +403,17 @@ SELECT entity_id, year, group_size,
             THEN percentile_co2 < 0.05 OR percentile_co2 > 0.95 END AS peer_flag
 FROM peer
 """
+
+NEAREST_PEERS_SQL = KEPT_PANEL_SQL + """
+, pts AS (SELECT entity_id, year, type, size, CAST(age AS DOUBLE) AS age FROM base
+          WHERE type IS NOT NULL AND size IS NOT NULL AND age IS NOT NULL),
+pairs AS (
+  SELECT a.entity_id, a.year, b.entity_id AS peer_entity_id,
+         sqrt((a.size - b.size) * (a.size - b.size) + (a.age - b.age) * (a.age - b.age))
+           AS distance
+  FROM pts a JOIN pts b ON a.type = b.type AND a.year = b.year AND a.entity_id <> b.entity_id)
+SELECT entity_id, year, CAST(peer_rank AS INTEGER) AS peer_rank, peer_entity_id, distance
+FROM (SELECT *, row_number() OVER (PARTITION BY entity_id, year
+                                   ORDER BY distance, peer_entity_id) AS peer_rank FROM pairs)
+WHERE peer_rank <= 5
+"""

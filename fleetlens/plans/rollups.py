@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators import features, panel
+from fleetlens.operators import features, neighbours, panel
 from fleetlens.plans.common import load, rank_splits
 from fleetlens.operators import peers
 from fleetlens.session import run_folder
@@ -197,3 +197,50 @@ def operator_payload_frame(op_year: DataFrame, vs_fleet: DataFrame) -> DataFrame
 def operator_payload(spark: SparkSession, root: str) -> DataFrame:
     scored = _scored(spark, root)
     return operator_payload_frame(operator_year_frame(scored), operator_vs_fleet_frame(scored))
+
+
+# --------------------------------------------------------- similar operators
+
+def operator_vs_similar_frame(base: DataFrame, k: int = 5, slack: int = 3,
+                              cell: float = 0.5) -> DataFrame:
+    """The ``k`` operators of the same year with the most similar type mix.
+
+    Cosine similarity of share vectors ranks like Euclidean distance between
+    the vectors scaled to unit length, so candidates come from the exact
+    nearest-neighbour search on unit vectors (``k + slack`` of them); the
+    final order uses the cosine itself, ties by operator id.
+    """
+    comp = fleet_composition_frame(features.with_size_bucket(base)).where(
+        F.col("dimension") == "type")
+    types = sorted(r["value"] for r in comp.select("value").distinct().collect())
+    vec = comp.groupBy(*OP_YEAR).agg(*[
+        F.coalesce(F.sum(F.when(F.col("value") == t, F.col("share"))), F.lit(0.0)).alias(f"_s{i}")
+        for i, t in enumerate(types)])
+    norm = F.sqrt(sum((F.col(f"_s{i}") * F.col(f"_s{i}") for i in range(len(types))), F.lit(0.0)))
+    unit = vec.withColumn("_norm", norm).where(F.col("_norm") > 0).select(
+        *OP_YEAR, *[(F.col(f"_s{i}") / F.col("_norm")).alias(f"_u{i}") for i in range(len(types))],
+        *[F.col(f"_s{i}") for i in range(len(types))], "_norm")
+    near = neighbours.nearest(unit, ["year"], [f"_u{i}" for i in range(len(types))],
+                              "operator_id", k + slack, cell)
+    other = unit.select(F.col("operator_id").alias("peer_id"), "year",
+                        *[F.col(f"_s{i}").alias(f"_o{i}") for i in range(len(types))],
+                        F.col("_norm").alias("_onorm"))
+    pairs = near.join(unit, ["operator_id", "year"]).join(other, ["peer_id", "year"])
+    dot = sum((F.col(f"_s{i}") * F.col(f"_o{i}") for i in range(len(types))), F.lit(0.0))
+    pairs = pairs.withColumn("cosine", dot / (F.col("_norm") * F.col("_onorm")))
+    w = Window.partitionBy(*OP_YEAR).orderBy(F.desc("cosine"), "peer_id")
+    ranked = pairs.withColumn("similar_rank", F.row_number().over(w)).where(
+        F.col("similar_rank") <= k)
+    eff = operator_year_frame(base).select(*OP_YEAR, "weighted_efficiency")
+    own = eff.withColumnRenamed("weighted_efficiency", "own_efficiency")
+    oth = eff.select(F.col("operator_id").alias("peer_id"), "year",
+                     F.col("weighted_efficiency").alias("other_efficiency"))
+    out = ranked.join(own, OP_YEAR, "left").join(oth, ["peer_id", "year"], "left")
+    return out.select("operator_id", "year", F.col("similar_rank").cast("int"),
+                      F.col("peer_id").alias("similar_operator_id"), "cosine",
+                      "own_efficiency", "other_efficiency",
+                      (F.col("own_efficiency") - F.col("other_efficiency")).alias("efficiency_gap"))
+
+
+def operator_vs_similar(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return operator_vs_similar_frame(_base(spark, root), k)

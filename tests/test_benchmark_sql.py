@@ -27,6 +27,7 @@ CASES = [
     (B.entity_trend, B.ENTITY_TREND_SQL),
     (B.self_anomaly, B.SELF_ANOMALY_SQL),
     (B.peer_anomaly, B.PEER_ANOMALY_SQL),
+    (B.nearest_peers, B.NEAREST_PEERS_SQL),
 ]
 
 
