@@ -27,6 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.aliases import NUMERIC_COLUMNS
 from fleetlens.operators import sheets
@@ -376,7 +377,8 @@ def run_batch(spark: SparkSession, report_files: DataFrame, sheet_rows: DataFram
 def committed_panel(spark: SparkSession, stored: DataFrame, panel_dir: str,
                     ledger_dir: str) -> DataFrame:
     """Stored rows plus the batch rows whose ledger rows were written."""
-    batches = read_or_empty(spark, panel_dir, ENTITY_YEAR_SCHEMA.add("batch_id", "string"))
+    batches = read_or_empty(spark, panel_dir, T.StructType(
+        ENTITY_YEAR_SCHEMA.fields + [T.StructField("batch_id", T.StringType())]))
     ledger = spark.read.parquet(ledger_dir).select("batch_id").distinct()
     visible = batches.join(ledger, "batch_id", "left_semi").select(*PANEL_COLUMNS)
     return stored.select(*PANEL_COLUMNS).unionByName(visible)
