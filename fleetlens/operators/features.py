@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.quantiles import exact_quantiles_of_column
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -19,18 +21,16 @@ def size_edges(df: DataFrame, column: str = "size", approximate: bool = False,
                accuracy: int = 10_000) -> list[float] | None:
     """Quartile edges of the non-null values of ``column``.
 
-    Exact edges interpolate linearly between order statistics. Spark's exact
-    ``percentile`` keeps one count per distinct value, so its memory follows
-    the number of distinct sizes, not the number of rows. ``approximate``
-    uses a quantile sketch instead (rank error below ``1/accuracy``) for
-    continuous columns at very large scale. Three scalars reach the driver.
+    Exact edges interpolate linearly between order statistics; they are found
+    by sketch-guided selection (``operators.quantiles``), so no task holds
+    the whole column. ``approximate`` stops at the sketch (rank error below
+    ``1/accuracy``). Three scalars reach the driver.
     """
     col = F.col(column)
-    if approximate:
-        agg = F.percentile_approx(col, QUARTILES, accuracy)
-    else:
-        agg = F.percentile(col, QUARTILES)
-    edges = df.where(col.isNotNull()).agg(agg.alias("edges")).first()["edges"]
+    if not approximate:
+        return exact_quantiles_of_column(df, column, QUARTILES)
+    edges = (df.where(col.isNotNull())
+             .agg(F.percentile_approx(col, QUARTILES, accuracy).alias("edges")).first()["edges"])
     return list(edges) if edges else None
 
 

@@ -157,26 +157,31 @@ def build_layout(sheet: DataFrame, header_rows: tuple[int, ...] = (0, 1, 2), dat
 
 # --------------------------------------------------------------- cell views
 
-def cell_struct(layout: SheetLayout, i: int) -> Column:
-    raw = _cell(i)
-    value = normalize_missing(raw)
-    number = coerce_number(value) if i in layout.numeric else F.lit(None).cast("double")
-    return F.struct(F.lit(i).alias("col_idx"), F.lit(layout.name(i)).alias("column_name"),
-                    raw.alias("raw"), value.alias("value"), number.alias("number"))
-
-
 def long_cells(rows: DataFrame, layout: SheetLayout, columns: list[int] | None = None) -> DataFrame:
     """``row_idx, col_idx, column_name, raw, value, number`` for every kept row
-    and the given (default: kept) columns."""
+    and the given (default: kept) columns.
+
+    Cells are cleaned in a wide projection first (one column per sheet
+    column) and only then unpivoted, which keeps the generated code of each
+    step small.
+    """
     columns = layout.kept if columns is None else columns
     if not columns:
-        return rows.select("row_idx").where(F.lit(False)).select(
-            "row_idx", F.lit(None).cast("int").alias("col_idx"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit(None).cast("string").alias("raw"), F.lit(None).cast("string").alias("value"),
-            F.lit(None).cast("double").alias("number"))
-    exploded = rows.select("row_idx", F.explode(F.array(*[cell_struct(layout, i)
-                                                          for i in columns])).alias("c"))
+        return rows.sparkSession.createDataFrame(
+            [], "row_idx long, col_idx int, column_name string, raw string, value string, "
+                "number double")
+    raw = rows.select("row_idx", *[_cell(i).alias(f"r{i}") for i in columns])
+    norm = raw.select("row_idx", *[F.col(f"r{i}") for i in columns],
+                      *[normalize_missing(F.col(f"r{i}")).alias(f"v{i}") for i in columns])
+    num = norm.select("row_idx", *[F.col(f"r{i}") for i in columns],
+                      *[F.col(f"v{i}") for i in columns],
+                      *[(coerce_number(F.col(f"v{i}")) if i in layout.numeric
+                         else F.lit(None).cast("double")).alias(f"n{i}") for i in columns])
+    cells = F.array(*[F.struct(F.lit(i).alias("col_idx"),
+                               F.lit(layout.name(i)).alias("column_name"),
+                               F.col(f"r{i}").alias("raw"), F.col(f"v{i}").alias("value"),
+                               F.col(f"n{i}").alias("number")) for i in columns])
+    exploded = num.select("row_idx", F.explode(cells).alias("c"))
     return exploded.select("row_idx", "c.col_idx", "c.column_name", "c.raw", "c.value",
                            "c.number")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import publication as P
+from fleetlens.operators.quantiles import exact_quantiles
 from fleetlens.plans.common import load
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import write_table
@@ -117,11 +118,16 @@ def coercion_audit(spark: SparkSession, root: str, file_path: str = PUBLICATION)
 
 
 def impute_median(spark: SparkSession, root: str, file_path: str = PUBLICATION) -> DataFrame:
-    """Exact median of each numeric column and how many nulls it fills."""
+    """Exact median of each numeric column and how many nulls it fills.
+
+    The median comes from sketch-guided selection, so no task gathers a
+    whole column even when the sheet is very large.
+    """
     cells = _pub(spark, root, file_path).numeric_cells()
-    out = cells.groupBy("column_name").agg(
-        F.median("number").alias("median"),
-        F.count_if(F.col("number").isNull()).alias("_nulls"))
+    nulls = cells.groupBy("column_name").agg(F.count_if(F.col("number").isNull()).alias("_nulls"))
+    medians = exact_quantiles(cells, "number", [0.5], ["column_name"]).select(
+        "column_name", F.col("quantiles")[0].alias("median"))
+    out = nulls.join(medians, "column_name", "left")
     return out.select("column_name", "median",
                       F.when(F.col("median").isNotNull(), F.col("_nulls"))
                       .otherwise(F.lit(0)).cast("long").alias("n_filled"))
