@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 # 'NaN', 'inf', Java suffixes such as '1d', hex floats) is not a number.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing white space in the Unicode sense (no-break spaces too).
-EDGE_WS_PATTERN = r"(?U)^\s+|\s+$"
+# Characters that count as white space when stripping text: the Unicode
+# white space set, including no-break spaces and the ASCII separators.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002"
+              "\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f"
+              "\u205f\u3000")
 
 
 def _col(c: str | Column) -> Column:
@@ -19,8 +22,8 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), EDGE_WS_PATTERN, "")
+    """Remove leading and trailing white space (see ``WHITESPACE``)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_decimal_text(c: str | Column) -> Column:
