@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import features, neighbours, panel
-from fleetlens.plans.common import load, rank_splits
 from fleetlens.operators import peers
+from fleetlens.plans.benchmark import KEPT_PANEL_SQL
+from fleetlens.plans.common import load, rank_splits
 from fleetlens.session import run_folder
 from fleetlens.sources.tables import write_table
 
@@ -244,3 +245,90 @@ def operator_vs_similar_frame(base: DataFrame, k: int = 5, slack: int = 3,
 
 def operator_vs_similar(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return operator_vs_similar_frame(_base(spark, root), k)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables that state what the jobs return.
+# They reuse the panel, band and peer steps of the benchmark statements.
+
+_PANEL_SQL = KEPT_PANEL_SQL
+
+OPERATOR_YEAR_SQL = _PANEL_SQL + """
+, ops AS (SELECT * FROM base WHERE operator_id IS NOT NULL),
+agg AS (
+  SELECT operator_id, year, count(*) AS fleet_size, avg(co2_per_km) AS avg_co2_per_km,
+         sum(CASE WHEN co2 IS NOT NULL AND km IS NOT NULL THEN co2 END)
+           / nullif(sum(CASE WHEN co2 IS NOT NULL AND km IS NOT NULL THEN km END), 0)
+           AS weighted_efficiency
+  FROM ops GROUP BY operator_id, year),
+counts AS (
+  SELECT operator_id, year, type, count(*) AS n FROM ops WHERE type IS NOT NULL
+  GROUP BY operator_id, year, type),
+comp AS (
+  SELECT operator_id, year,
+         map_from_entries(list(struct_pack(k := type, v := share))) AS composition_vector
+  FROM (SELECT *, n / sum(n) OVER (PARTITION BY operator_id, year) AS share FROM counts)
+  GROUP BY operator_id, year)
+SELECT a.operator_id, a.year, a.fleet_size, a.avg_co2_per_km, a.weighted_efficiency,
+       coalesce(c.composition_vector, MAP {}) AS composition_vector
+FROM agg a LEFT JOIN comp c USING (operator_id, year)
+"""
+
+FLEET_COMPOSITION_SQL = _PANEL_SQL + """
+, ops AS (SELECT operator_id, year, type, CAST(size_bucket AS VARCHAR) AS sb FROM banded
+          WHERE operator_id IS NOT NULL),
+long AS (SELECT operator_id, year, 'type' AS dimension, type AS value FROM ops
+         UNION ALL SELECT operator_id, year, 'size_bucket', sb FROM ops),
+c AS (SELECT operator_id, year, dimension, value, count(*) AS n FROM long
+      WHERE value IS NOT NULL GROUP BY operator_id, year, dimension, value)
+SELECT *, n / sum(n) OVER (PARTITION BY operator_id, year, dimension) AS share FROM c
+"""
+
+OPERATOR_VS_FLEET_SQL = _PANEL_SQL + """
+, fleet AS (
+  SELECT year, sum(CASE WHEN co2 IS NOT NULL THEN co2 END)
+                 / nullif(sum(CASE WHEN co2 IS NOT NULL THEN km END), 0) AS f
+  FROM peer GROUP BY year),
+ops AS (
+  SELECT operator_id, year, count(*) AS n_vehicles, avg(percentile_co2) AS mean_percentile,
+         sum(CASE WHEN co2 IS NOT NULL THEN co2 END)
+           / nullif(sum(CASE WHEN co2 IS NOT NULL THEN km END), 0) AS own
+  FROM peer WHERE operator_id IS NOT NULL GROUP BY operator_id, year)
+SELECT operator_id, year, n_vehicles, mean_percentile, own / nullif(f, 0) AS efficiency_vs_fleet
+FROM ops LEFT JOIN fleet USING (year)
+"""
+
+ENTITY_LEADERBOARD_SQL = _PANEL_SQL + """
+, r AS (SELECT * FROM base WHERE co2_per_km IS NOT NULL AND type IS NOT NULL),
+sizes AS (SELECT type, year FROM r GROUP BY type, year HAVING count(*) >= 5),
+stable AS (SELECT entity_id FROM r GROUP BY entity_id
+           HAVING stddev_pop(co2_per_km) / nullif(avg(co2_per_km), 0) <= 0.5),
+e AS (SELECT r.* FROM r JOIN sizes USING (type, year)
+      WHERE entity_id IN (SELECT entity_id FROM stable)),
+t AS (SELECT type, year, 'top' AS side,
+             row_number() OVER (PARTITION BY type, year ORDER BY co2_per_km, entity_id) AS p,
+             entity_id, co2_per_km FROM e),
+b AS (SELECT type, year, 'bottom' AS side,
+             row_number() OVER (PARTITION BY type, year ORDER BY co2_per_km DESC, entity_id) AS p,
+             entity_id, co2_per_km FROM e)
+SELECT type, year, side, CAST(p AS INTEGER) AS position, entity_id, co2_per_km
+FROM (SELECT * FROM t UNION ALL SELECT * FROM b) WHERE p <= 10
+"""
+
+OPERATOR_LEADERBOARD_SQL = _PANEL_SQL + """
+, r AS (SELECT * FROM base WHERE co2 IS NOT NULL AND type IS NOT NULL
+        AND operator_id IS NOT NULL),
+per AS (SELECT operator_id, type, year, sum(co2) / nullif(sum(km), 0) AS value,
+               count(*) AS n_vehicles FROM r GROUP BY operator_id, type, year),
+stab AS (SELECT operator_id, type FROM per GROUP BY operator_id, type
+         HAVING stddev_pop(value) / nullif(avg(value), 0) <= 0.5),
+e AS (SELECT per.* FROM per JOIN stab USING (operator_id, type) WHERE n_vehicles >= 5),
+t AS (SELECT type, year, 'top' AS side,
+             row_number() OVER (PARTITION BY type, year ORDER BY value, operator_id) AS p,
+             operator_id, value, n_vehicles FROM e),
+b AS (SELECT type, year, 'bottom' AS side,
+             row_number() OVER (PARTITION BY type, year ORDER BY value DESC, operator_id) AS p,
+             operator_id, value, n_vehicles FROM e)
+SELECT type, year, side, CAST(p AS INTEGER) AS position, operator_id, value, n_vehicles
+FROM (SELECT * FROM t UNION ALL SELECT * FROM b) WHERE p <= 10
+"""
