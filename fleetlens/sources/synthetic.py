@@ -1,0 +1,77 @@
+"""A seeded synthetic annual panel, generated by Spark at any size.
+
+Every random draw is a hash of ``(seed, entity, year, field)`` turned into a
+uniform number, and normal draws use the Box-Muller transform of two such
+uniforms. Values therefore depend only on the seed and the row, never on
+partitioning or on the number of executors, and the table can be generated
+for any number of vehicles without a driver-side loop.
+
+Rules per vehicle: operator uniform over ``C-000``..``C-019``, type uniform
+over four types, size Normal(30, 8), efficiency Normal(1, 0.1), starting age
+0-9. Per vehicle-year: age grows by one per year, km Normal(150000, 30000),
+fuel = (0.3 + 0.02 * age + 0.05 if refrigerated + Normal(0, 0.02)) *
+efficiency * km / 1000, and co2 = 2.64 * fuel.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Vehicle types drawn for synthetic vehicles.
+SYNTHETIC_TYPES = ["long-haul", "regional", "refrigerated", "tanker"]
+N_OPERATORS = 20
+CO2_PER_FUEL = 2.64
+
+
+def _uniform(seed: int, *parts: Column | str) -> Column:
+    """A uniform number in (0, 1) from a hash of the seed and the parts."""
+    h = F.xxhash64(F.lit(seed), *[F.lit(p) if isinstance(p, str) else p for p in parts])
+    return (F.pmod(h, F.lit(2 ** 53)).cast("double") + 0.5) / float(2 ** 53)
+
+
+def _normal(seed: int, mean: float, sd: float, *parts: Column | str) -> Column:
+    u1 = _uniform(seed, *parts, "a")
+    u2 = _uniform(seed, *parts, "b")
+    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
+    return F.lit(mean) + F.lit(sd) * z
+
+
+def synthetic_panel(spark: SparkSession, n_entities: int = 500,
+                    years: range | list[int] = range(2018, 2025), seed: int = 42,
+                    labelled: bool = False) -> DataFrame:
+    """Rows ``entity_id, year, operator_id, type, size, age, fuel, co2, km``
+    (plus ``entity_name`` when ``labelled``, as 'Entity_0000' ...)."""
+    years = list(years)
+    first = years[0]
+    e = F.col("id")
+    vehicles = spark.range(n_entities).select(
+        e.cast("string").alias("entity_id"),
+        F.format_string("C-%03d", (F.floor(_uniform(seed, e, "operator") * N_OPERATORS))
+                        .cast("int")).alias("operator_id"),
+        F.element_at(F.array(*[F.lit(t) for t in SYNTHETIC_TYPES]),
+                     (F.floor(_uniform(seed, e, "type") * len(SYNTHETIC_TYPES)) + 1).cast("int"))
+        .alias("type"),
+        _normal(seed, 30.0, 8.0, e, "size").alias("size"),
+        F.floor(_uniform(seed, e, "age") * 10).cast("int").alias("start_age"),
+        _normal(seed, 1.0, 0.1, e, "efficiency").alias("efficiency"),
+        F.format_string("Entity_%04d", e).alias("entity_name"))
+    rows = vehicles.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
+    ent, yr = F.col("entity_id"), F.col("year")
+    age = F.col("start_age") + (yr - first)
+    km = _normal(seed, 150_000.0, 30_000.0, ent, yr, "km")
+    base_rate = (F.lit(0.3) + F.lit(0.02) * age
+                 + F.when(F.col("type") == "refrigerated", 0.05).otherwise(0.0)
+                 + _normal(seed, 0.0, 0.02, ent, yr, "noise"))
+    panel = rows.select(
+        "entity_id", yr.cast("int").alias("year"), "operator_id", "type", "size",
+        age.cast("int").alias("age"), km.alias("km"), "efficiency", base_rate.alias("_rate"),
+        "entity_name")
+    panel = (panel.withColumn("fuel", F.col("_rate") * F.col("efficiency") * F.col("km") / 1000.0)
+             .withColumn("co2", F.lit(CO2_PER_FUEL) * F.col("fuel")))
+    cols = ["entity_id", "year", "operator_id", "type", "size", "age", "fuel", "co2", "km"]
+    if labelled:
+        cols = ["entity_name"] + cols
+    return panel.select(*cols)

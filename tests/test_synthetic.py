@@ -1,0 +1,31 @@
+"""The synthetic panel: reproducible, partition-independent, plausible."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from fleetlens.sources.synthetic import synthetic_panel
+
+
+def test_same_rows_for_any_partitioning(spark):
+    a = synthetic_panel(spark, 200, range(2020, 2023), seed=7)
+    b = synthetic_panel(spark, 200, range(2020, 2023), seed=7).repartition(13)
+    assert a.count() == 600
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = synthetic_panel(spark, 200, range(2020, 2023), seed=8)
+    assert a.exceptAll(c).count() > 0
+
+
+def test_shape_and_rules(spark):
+    df = synthetic_panel(spark, 2000, range(2018, 2025), labelled=True).cache()
+    stats = df.agg(F.avg("size"), F.stddev("size"), F.avg("km"), F.stddev("km"),
+                   F.countDistinct("operator_id"), F.countDistinct("type"),
+                   F.max(F.abs(F.col("co2") - 2.64 * F.col("fuel")))).first()
+    assert abs(stats[0] - 30) < 1 and abs(stats[1] - 8) < 1
+    assert abs(stats[2] - 150_000) < 3000 and abs(stats[3] - 30_000) < 3000
+    assert stats[4] == 20 and stats[5] == 4 and stats[6] < 1e-9
+    per_entity = df.groupBy("entity_id").agg(
+        F.countDistinct("type").alias("t"), F.countDistinct("operator_id").alias("o"),
+        (F.max("age") - F.min("age")).alias("span"), F.min("age").alias("a0"))
+    assert per_entity.where("t != 1 OR o != 1 OR span != 6 OR a0 > 9").count() == 0
+    assert df.where(F.col("entity_name") == "Entity_0000").count() == 7
