@@ -10,6 +10,7 @@ the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,7 +141,12 @@ def layout_and_rows(sheet_rows: DataFrame, report_files: DataFrame) -> tuple[Dat
     """
     accepted = scan_files(report_files).where("accepted").select(FILE)
     sr = sheet_rows.join(accepted, FILE, "left_semi")
-    chosen = select_sheets(sheet_catalog(sr))
+    chosen = select_sheets(sheet_catalog(sr.select(FILE, "sheet_idx", "sheet_name")))
+    # The chosen sheets' rows are the batch's decoded grid: header detection,
+    # header cells, widths and data rows all read them, so they are read from
+    # storage once and kept (spilling to disk when large).
+    sr = (sr.join(chosen.select(FILE, "sheet_idx"), [FILE, "sheet_idx"], "left_semi")
+          .persist(StorageLevel.MEMORY_AND_DISK))
     # Per-file metadata is small (a row per file). Caching it keeps the plans
     # that join it back to the rows short and lets every use share one pass.
     headers = detect_header_rows(sr, chosen).cache()

@@ -7,6 +7,7 @@ z-score -> ranks. The smaller jobs expose each step on the same kept rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,7 +158,9 @@ BENCHMARK_COLUMNS = ["entity_id", "year", "operator_id", "type", "size", "age",
 def benchmark_frame(entity_year: DataFrame, n_splits: int = 1,
                     centres: list[tuple[float, float]] | None = None) -> DataFrame:
     """All peer analytics columns for every kept vehicle-year."""
-    base = panel.analysis_base(entity_year)
+    # The kept panel feeds the size edges, the k-means fit and the final plan:
+    # compute it once and keep it (spilling to disk when large).
+    base = panel.analysis_base(entity_year).persist(StorageLevel.MEMORY_AND_DISK)
     banded = features.with_age_bucket(features.with_size_bucket(base))
     lagged = features.with_lag(banded)
     if centres is None:
