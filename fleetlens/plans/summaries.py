@@ -215,7 +215,7 @@ def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """
     ey = flag_impossible(_ey(spark, root))
     late_after = F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0),
-                                  F.lit(0))
+                                  F.lit(0), F.lit("UTC"))
     per_key = ey.groupBy("year", "entity_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("quarantined").cast("long")).alias("quarantined"),

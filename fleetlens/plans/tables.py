@@ -84,7 +84,18 @@ def report_export(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 # -------------------------------------------------------- partition refresh
 
-DEFAULT_CUTOFF = "2025-01-01 00:00:00"
+DEFAULT_CUTOFF = "2025-01-01T00:00:00+00:00"
+
+
+def cutoff_literal(cutoff: str):
+    """A timestamp literal for an ISO-8601 instant (UTC unless it says otherwise),
+    independent of the session time zone."""
+    import datetime as dt
+
+    moment = dt.datetime.fromisoformat(cutoff.replace("Z", "+00:00"))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.lit(moment)
 
 
 def late_restatement_refresh(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF,
@@ -97,7 +108,7 @@ def late_restatement_refresh(spark: SparkSession, root: str, cutoff: str = DEFAU
     """
     results_dir = results_dir or run_folder(spark, "peer_results")
     ey = load(spark, root, "entity_year")
-    affected = (ey.where(F.col("created_at") >= F.to_timestamp(F.lit(cutoff)))
+    affected = (ey.where(F.col("created_at") >= cutoff_literal(cutoff))
                 .select("year").distinct())
     frame = benchmark.benchmark_frame(ey, rank_splits(spark, ey))
     out = frame.join(affected, "year", "left_semi").select(
@@ -135,7 +146,7 @@ def panel_upsert(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF,
     before; write the merged one-row-per-key table and return the actions."""
     out_dir = out_dir or run_folder(spark, "panel_merged")
     ey = load(spark, root, "entity_year")
-    ts = F.to_timestamp(F.lit(cutoff))
+    ts = cutoff_literal(cutoff)
     merged = materialize(merge_versions(ey.where(F.col("created_at") < ts),
                                         ey.where(F.col("created_at") >= ts)))
     table = merged.select(*KEY, *panel.unpack_version(merged))
