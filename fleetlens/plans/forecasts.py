@@ -209,6 +209,21 @@ def pooled_forecast(spark: SparkSession, root: str) -> DataFrame:
     return pooled_forecast_frame(_base(spark, root))[0]
 
 
+def _boost_features(df: DataFrame, year_col: str = "year") -> DataFrame:
+    return (df.withColumn("age_d", F.col("age").cast("double"))
+              .withColumn("year_d", F.col(year_col).cast("double")))
+
+
+def fit_boosted(train: DataFrame, max_iter: int = 40, max_depth: int = 5, seed: int = 42):
+    """Gradient-boosted trees on age, size, year and type (categorical)."""
+    indexer = StringIndexer(inputCol="type", outputCol="type_idx", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["age_d", "size", "year_d", "type_idx"],
+                                outputCol="features")
+    gbt = GBTRegressor(featuresCol="features", labelCol="co2_per_km", maxIter=max_iter,
+                       maxDepth=max_depth, seed=seed, maxBins=64)
+    return Pipeline(stages=[indexer, assembler, gbt]).fit(_boost_features(train))
+
+
 def boosted_forecast(spark: SparkSession, root: str, max_iter: int = 40,
                      max_depth: int = 5, seed: int = 42) -> DataFrame:
     """Gradient-boosted trees on the pooled model's features (type categorical).
@@ -219,17 +234,8 @@ def boosted_forecast(spark: SparkSession, root: str, max_iter: int = 40,
     base = _base(spark, root)
     train = training_rows(base).select("entity_id", "year", "age", "size", "type", "co2_per_km")
     lo_hi = train.agg(F.min("co2_per_km"), F.max("co2_per_km")).first()
-    indexer = StringIndexer(inputCol="type", outputCol="type_idx", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["age_d", "size", "year_d", "type_idx"],
-                                outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="co2_per_km", maxIter=max_iter,
-                       maxDepth=max_depth, seed=seed, maxBins=64)
-    prep = (train.withColumn("age_d", F.col("age").cast("double"))
-                 .withColumn("year_d", F.col("year").cast("double")))
-    model = Pipeline(stages=[indexer, assembler, gbt]).fit(prep)
-    ahead = (advanced_rows(train)
-             .withColumn("age_d", F.col("age").cast("double"))
-             .withColumn("year_d", F.col("target_year").cast("double")))
+    model = fit_boosted(train, max_iter, max_depth, seed)
+    ahead = _boost_features(advanced_rows(train), "target_year")
     pred = model.transform(ahead)
     point = F.least(F.greatest(F.col("prediction"), F.lit(lo_hi[0])), F.lit(lo_hi[1]))
     return pred.select("entity_id", "horizon", "target_year", point.alias("point"))

@@ -99,3 +99,12 @@ def test_boosted_forecast_fits_at_least_as_well(spark):
     lo, hi = train.agg(F.min("co2_per_km"), F.max("co2_per_km")).first()
     pts = [r.point for r in out.collect()]
     assert pts and all(lo <= p <= hi for p in pts)
+
+
+def test_boosted_fit_beats_linear_in_sample(spark):
+    train = FC.training_rows(B._base(spark, data_dir(ROOT))).cache()
+    linear = FC.fit_pooled(train)
+    boosted = FC.fit_boosted(train, max_iter=40)
+    fitted = boosted.transform(FC._boost_features(train))
+    mse = fitted.agg(F.avg((F.col("prediction") - F.col("co2_per_km")) ** 2)).first()[0]
+    assert math.sqrt(mse) <= 1.05 * linear.rmse
