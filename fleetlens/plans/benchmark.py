@@ -420,3 +420,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY entity_id, year
                                    ORDER BY distance, peer_entity_id) AS peer_rank FROM pairs)
 WHERE peer_rank <= 5
 """
+
+PEER_FALLBACK_SQL = KEPT_PANEL_SQL + """
+, small AS (SELECT * FROM peer WHERE group_size < 5),
+pool AS (
+  SELECT s.entity_id, s.year, s.co2_per_km AS m,
+         count(p.co2_per_km) AS n,
+         1 + count(*) FILTER (WHERE p.co2_per_km < s.co2_per_km) AS rnk,
+         count(*) FILTER (WHERE p.co2_per_km <= s.co2_per_km) AS le,
+         avg(p.co2_per_km) AS mean, stddev_pop(p.co2_per_km) AS sd
+  FROM small s JOIN banded p
+    ON p.type = s.type AND p.size_bucket = s.size_bucket AND p.year = s.year
+   AND abs(p.age_bucket - s.age_bucket) <= 1
+  GROUP BY s.entity_id, s.year, s.co2_per_km)
+SELECT b.entity_id, b.year, coalesce(b.group_size < 5, false) AS widened,
+       CASE WHEN b.group_size < 5 THEN pool.n ELSE b.group_size END AS pool_size,
+       CASE WHEN b.group_size < 5 THEN
+              CASE WHEN pool.m IS NOT NULL THEN (pool.rnk + pool.le) / 2.0 / pool.n END
+            ELSE b.percentile_co2 END AS percentile_co2,
+       CASE WHEN b.group_size < 5 THEN
+              CASE WHEN pool.m IS NOT NULL AND pool.sd > 0 THEN (pool.m - pool.mean) / pool.sd END
+            ELSE b.zscore_co2 END AS zscore_co2
+FROM peer b LEFT JOIN pool USING (entity_id, year)
+"""

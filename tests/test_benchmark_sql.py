@@ -28,6 +28,7 @@ CASES = [
     (B.self_anomaly, B.SELF_ANOMALY_SQL),
     (B.peer_anomaly, B.PEER_ANOMALY_SQL),
     (B.nearest_peers, B.NEAREST_PEERS_SQL),
+    (B.peer_fallback, B.PEER_FALLBACK_SQL),
 ]
 
 
