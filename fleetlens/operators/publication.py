@@ -191,18 +191,19 @@ def wide_cells(rows: DataFrame, layout: SheetLayout, kind: str = "value") -> Dat
 
     ``kind`` is ``raw`` (cell text), ``value`` (normalised text) or ``clean``
     (the coerced number for numeric columns, normalised text otherwise).
+    Normalising and coercing are separate projections, so each stays small
+    enough for whole-stage code generation.
     """
-    cols = []
-    for i in layout.kept:
-        raw = _cell(i)
-        if kind == "raw":
-            c = raw
-        elif kind == "clean" and i in layout.numeric:
-            c = coerce_number(normalize_missing(raw))
-        else:
-            c = normalize_missing(raw)
-        cols.append(c.alias(layout.name(i)))
-    return rows.select("row_idx", *cols)
+    kept = layout.kept
+    raw = rows.select("row_idx", *[_cell(i).alias(f"r{i}") for i in kept])
+    if kind == "raw":
+        return raw.select("row_idx", *[F.col(f"r{i}").alias(layout.name(i)) for i in kept])
+    norm = raw.select("row_idx", *[normalize_missing(F.col(f"r{i}")).alias(f"v{i}") for i in kept])
+    if kind != "clean":
+        return norm.select("row_idx", *[F.col(f"v{i}").alias(layout.name(i)) for i in kept])
+    return norm.select("row_idx", *[
+        (coerce_number(F.col(f"v{i}")) if i in layout.numeric else F.col(f"v{i}"))
+        .alias(layout.name(i)) for i in kept])
 
 
 def whole_number_text(x: Column) -> Column:

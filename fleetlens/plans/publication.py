@@ -7,6 +7,7 @@ of the publication inside ``sheet_rows``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,10 @@ class Publication:
     def __init__(self, spark: SparkSession, root: str, file_path: str = PUBLICATION,
                  sheet_idx: int = 0):
         self.spark = spark
-        self.sheet = P.sheet_of(load(spark, root, "sheet_rows"), file_path, sheet_idx)
+        # The sheet is read by the layout aggregates and by every cell view and
+        # snapshot: read it from storage once and keep it (spilling to disk).
+        self.sheet = P.sheet_of(load(spark, root, "sheet_rows"), file_path, sheet_idx).persist(
+            StorageLevel.MEMORY_AND_DISK)
         self.layout = P.build_layout(self.sheet)
         self.rows = P.data_rows(self.sheet, self.layout.width)
 
