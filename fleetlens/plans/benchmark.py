@@ -234,7 +234,7 @@ def combined_anomaly(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*KEY, "anomaly_flag")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements over the same tables (registered as views by name) that
 # state what the jobs above return; the tests compare both.
 

@@ -210,12 +210,12 @@ def resolve_conflicts(file_keys: DataFrame, max_rounds: int = 1000) -> DataFrame
         first_open = pending.groupBy("_key").agg(F.min("_order").alias("_first_open"))
         first_acc = (contested.join(decided.where("accepted"), "_order", "left_semi")
                      .groupBy("_key").agg(F.min("_order").alias("_first_acc")))
-        verdict = (pending.join(first_open, "_key").join(first_acc, "_key", "left")
+        decision = (pending.join(first_open, "_key").join(first_acc, "_key", "left")
                    .groupBy("_order").agg(
                        F.max(F.coalesce(F.col("_first_acc") < F.col("_order"),
                                         F.lit(False))).alias("_blocked"),
                        F.min(F.col("_first_open") == F.col("_order")).alias("_earliest")))
-        new = verdict.where(F.col("_blocked") | F.col("_earliest")).select(
+        new = decision.where(F.col("_blocked") | F.col("_earliest")).select(
             "_order", (~F.col("_blocked")).alias("accepted"))
         decided = _keep(decided.unionByName(new))
         pending = _keep(pending.join(decided, "_order", "left_anti"))
@@ -282,14 +282,14 @@ def plan_batch(report_files: DataFrame, sheet_rows: DataFrame, upload_log: DataF
                  .select("_order", panel_key(F.col("entity_id"), F.col("year")).alias("_key"))
                  .unionByName(candidates.select("_order",
                                                 content_key(F.col("content_sha256")).alias("_key"))))
-    verdict = materialize(resolve_conflicts(materialize(file_keys)))
+    decision = materialize(resolve_conflicts(materialize(file_keys)))
 
-    accepted = verdict.where("accepted").join(
+    accepted = decision.where("accepted").join(
         files.select("_order", "content_sha256"), "_order")
     first_success = accepted.groupBy("content_sha256").agg(F.min("_order").alias("_first_ok"))
     batch_skip = F.coalesce(F.col("_order") > F.col("_first_ok"), F.lit(False))
     files = (files.join(first_success, "content_sha256", "left")
-             .join(verdict.withColumnRenamed("accepted", "_ok"), "_order", "left")
+             .join(decision.withColumnRenamed("accepted", "_ok"), "_order", "left")
              .join(local_bad.withColumn("_local_bad", F.lit(True)), FILE, "left"))
     status = (F.when(ledger_skip | batch_skip, "skipped")
               .when(F.col("_pre").isNotNull(), F.col("_pre"))
@@ -298,7 +298,7 @@ def plan_batch(report_files: DataFrame, sheet_rows: DataFrame, upload_log: DataF
     files = files.withColumn("status", status)
 
     # Keys that block each file that reached the key check.
-    acc_keys = (distinct_keys.join(verdict.where("accepted"), "_order", "left_semi")
+    acc_keys = (distinct_keys.join(decision.where("accepted"), "_order", "left_semi")
                 .groupBy("entity_id", "year").agg(F.min("_order").alias("_first_acc")))
     reached = files.where(F.col("_pre").isNull() & (F.col("status") != "skipped"))
     blocking = (distinct_keys.join(acc_keys, ["entity_id", "year"], "left")
@@ -428,7 +428,7 @@ def upload_ledger(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return upload_log.select(*LEDGER_COLUMNS).unionByName(new)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements over the same tables that state what the jobs return.
 
 WORKBOOK_SCAN_SQL = """

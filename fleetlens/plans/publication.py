@@ -97,7 +97,7 @@ def normalize_missing(spark: SparkSession, root: str, file_path: str = PUBLICATI
 
 def infer_numeric_columns(spark: SparkSession, root: str,
                           file_path: str = PUBLICATION) -> DataFrame:
-    """Share of parsing sample cells per kept column and the numeric verdict."""
+    """Share of parsing sample cells per kept column and whether it is numeric."""
     lay = _pub(spark, root, file_path).layout
     rows = [(lay.name(i), float(lay.shares[i]), i in lay.numeric) for i in lay.kept]
     return spark.createDataFrame(rows, "column_name string, share double, is_numeric boolean")

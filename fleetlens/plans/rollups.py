@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators import features, neighbours, panel
-from fleetlens.operators import peers
+from fleetlens.operators import features, neighbours, panel, peers
 from fleetlens.plans.benchmark import KEPT_PANEL_SQL
 from fleetlens.plans.common import load, rank_splits
 from fleetlens.session import run_folder
@@ -247,7 +246,7 @@ def operator_vs_similar(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return operator_vs_similar_frame(_base(spark, root), k)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements over the same tables that state what the jobs return.
 # They reuse the panel, band and peer steps of the benchmark statements.
 

@@ -234,7 +234,7 @@ def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL statements (DuckDB)
 # DuckDB statements over the same tables that state what the jobs return.
 
 DISTINCT_ENTITIES_SQL = "SELECT DISTINCT entity_id FROM entity_year"

@@ -222,7 +222,7 @@ def file_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return fingerprint_frame(load(spark, root, "documents"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------- SQL statements (DuckDB)
 
 FILE_FINGERPRINT_SQL = """
 WITH d AS (SELECT doc_id, sha256(coalesce(text, '')) AS sha256 FROM documents)
