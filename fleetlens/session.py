@@ -27,25 +27,27 @@ def build_session(master: str | None = None, app_name: str = "fleetlens",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Lineage is cut and intermediate tables are written under this folder, so
-    executors on any machine can read them back. It must be configured; a
-    machine-local default would break on a cluster.
-    """
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, or None if unset."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    return root.rstrip("/") if root else None
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write the tables they produce when no folder is given: the
+    checkpoint folder, else the session's warehouse folder (both are shared
+    locations on a configured cluster)."""
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared path")
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir")
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's written tables under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/fleetlens-{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run's written tables under ``output_root``."""
+    return f"{output_root(spark)}/fleetlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
@@ -59,6 +61,11 @@ def materialize(df):
     from pyspark import StorageLevel
 
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_root(df.sparkSession) is None:
+        # Without a checkpoint folder the persisted copy is the best available:
+        # lost partitions are recomputed from lineage.
+        kept.count()
+        return kept
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
