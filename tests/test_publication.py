@@ -49,3 +49,25 @@ def test_layout_infers_numeric_columns_and_drops_empty(spark):
     assert lay.names == ["Ship | IMO", "Ship | Name", "Notes | Remark"]
     assert lay.kept == [0, 1] and lay.kept_rows == 5
     assert lay.shares[0] == 0.8 and lay.numeric == {0}
+
+
+def test_ship_peer_benchmark_matches_pandas(spark):
+    import os
+
+    import pandas as pd
+
+    from fleetlens.plans import publication as PP
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    panel = PP.publication_to_panel(spark, root).toPandas()
+    kept = panel[(panel.km > 0) & (panel.fuel > 0)].copy()
+    kept["m"] = kept.co2 / kept.km
+    g = kept.groupby(["type", "year"])["m"]
+    kept["pct"] = g.rank(method="average") / g.transform("count")
+    kept["rank"] = g.rank(method="min")
+    got = PP.publication_peer_benchmark(spark, root).toPandas()
+    both = kept.merge(got, on=["entity_id", "year"])
+    assert len(both) == len(got) == len(kept)
+    ok = both.m.notna()
+    assert (abs(both.pct[ok] - both.percentile_co2[ok]) < 1e-12).all()
+    assert (both["rank"][ok] == both.rank_in_type[ok]).all()
