@@ -270,7 +270,13 @@ def plan_batch(report_files: DataFrame, sheet_rows: DataFrame, upload_log: DataF
     dup = (keys.groupBy(FILE, "entity_id", "year").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > 1).select(FILE, "entity_id", "year")
            .withColumn("_dup", F.lit(True)))
-    stored_keys = stored.select("entity_id", "year").distinct().withColumn("_stored", F.lit(True))
+    # Only stored keys that the batch also holds matter: filter the stored
+    # panel by the batch's keys first (a semi-join that adaptive execution can
+    # broadcast when the batch is small) instead of de-duplicating it whole.
+    batch_keys = keys.select("entity_id", "year").distinct()
+    stored_keys = (stored.select("entity_id", "year")
+                   .join(batch_keys, ["entity_id", "year"], "left_semi")
+                   .distinct().withColumn("_stored", F.lit(True)))
     distinct_keys = (keys.select(FILE, "_order", "entity_id", "year").distinct()
                      .join(dup, [FILE, "entity_id", "year"], "left")
                      .join(stored_keys, ["entity_id", "year"], "left"))
