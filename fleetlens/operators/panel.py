@@ -82,14 +82,16 @@ def kept_panel(entity_year: DataFrame) -> DataFrame:
     return sanity_filter(current_panel(entity_year))
 
 
-def analysis_base(entity_year: DataFrame) -> DataFrame:
+def analysis_base(entity_year: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The rows every peer statistic starts from.
 
     Current panel, sanity filter, missing values normalised, intensities
-    added. Only the nine panel columns and the intensities are kept so that
-    the Parquet scan reads nothing else.
+    added. Only the key, ``columns`` (default: all nine panel columns) and
+    the measures the filter and intensities need are read, so the Parquet
+    scan reads nothing else.
     """
-    cols = [c for c in PANEL_COLUMNS + ["updated_at", "created_at"]
-            if c in entity_year.columns]
+    wanted = PANEL_COLUMNS if columns is None else columns
+    keep = [c for c in PANEL_COLUMNS if c in KEY or c in wanted or c in ("fuel", "co2", "km")]
+    cols = [c for c in keep + ["updated_at", "created_at"] if c in entity_year.columns]
     base = kept_panel(entity_year.select(*cols))
-    return with_intensity(normalize_missing_values(base.select(*PANEL_COLUMNS)))
+    return with_intensity(normalize_missing_values(base.select(*keep)))

@@ -24,7 +24,8 @@ Either plan adds these columns:
 * ``{p}le``   -- number of group values less than or equal to the row's value.
 
 Rows with a null group part get nulls everywhere; rows with a null metric get
-the group's statistics but null ranks.
+the group's statistics but null ranks. Rows whose results are null are spread
+over partitions by a hash of the row, so they cannot form a hot partition.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SPLIT = 2_000_000
+# Buckets over which rows with null results are spread.
+SPREAD = 4096
 
 
 def splits_for_rows(n_rows: int, rows_per_split: int = ROWS_PER_SPLIT) -> int:
@@ -49,31 +52,40 @@ def _keys_present(keys: list[str]) -> Column:
     return cond
 
 
+def _spread(df: DataFrame, keep: Column) -> Column:
+    """0 for rows that belong to their group's partition; otherwise one of
+    ``SPREAD`` buckets from a hash of the whole row, so that rows whose
+    results are null anyway (null group part, null metric) never pile up in a
+    single partition."""
+    return F.when(keep, F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPREAD)) + 1)
+
+
 def group_rank_stats(df: DataFrame, keys: list[str], metric: str, prefix: str = "_g",
                      n_splits: int = 1, with_moments: bool = True,
                      accuracy: int | None = None) -> DataFrame:
-    """Add exact rank and group statistics of ``metric`` within ``keys``."""
+    """Add exact rank and group statistics of ``metric`` within ``keys``.
+
+    One pass over ``df``: rows with a null group part are spread over
+    partitions and masked instead of being split off and unioned back.
+    """
     n_col, mean_col, sd_col = f"{prefix}n", f"{prefix}mean", f"{prefix}sd"
     rank_col, le_col = f"{prefix}rank", f"{prefix}le"
     m = F.col(metric)
-    added = [n_col, rank_col, le_col] + ([mean_col, sd_col] if with_moments else [])
-
-    keyed = df.where(_keys_present(keys))
-    unkeyed = df.where(~_keys_present(keys))
-    for c in added:
-        unkeyed = unkeyed.withColumn(
-            c, F.lit(None).cast("long" if c in (n_col, rank_col, le_col) else "double"))
+    present = _keys_present(keys)
+    valued = present & m.isNotNull()
 
     if n_splits <= 1:
-        group = Window.partitionBy(*keys)
+        d = df.withColumn("_nk", _spread(df, present))
+        group = Window.partitionBy(*keys, "_nk")
         ordered = group.orderBy(m.asc_nulls_last())
-        out = keyed.withColumn(n_col, F.count(m).over(group))
+        out = d.withColumn(n_col, F.when(present, F.count(m).over(group)))
         if with_moments:
-            out = (out.withColumn(mean_col, F.avg(m).over(group))
-                      .withColumn(sd_col, F.stddev_pop(m).over(group)))
-        out = (out.withColumn(rank_col, F.when(m.isNotNull(), F.rank().over(ordered)).cast("long"))
-                  .withColumn(le_col, F.when(m.isNotNull(), F.count(m).over(ordered))))
-        return out.unionByName(unkeyed.select(*out.columns))
+            out = (out.withColumn(mean_col, F.when(present, F.avg(m).over(group)))
+                      .withColumn(sd_col, F.when(present, F.stddev_pop(m).over(group))))
+        out = (out.withColumn(rank_col, F.when(valued, F.rank().over(ordered)).cast("long"))
+                  .withColumn(le_col, F.when(valued, F.count(m).over(ordered))))
+        return out.drop("_nk")
 
     fractions = [i / n_splits for i in range(1, n_splits)]
     acc = accuracy or max(10_000, 20 * n_splits)
@@ -81,29 +93,27 @@ def group_rank_stats(df: DataFrame, keys: list[str], metric: str, prefix: str =
             F.percentile_approx(m, fractions, acc).alias("_cuts")]
     if with_moments:
         aggs += [F.avg(m).alias(mean_col), F.stddev_pop(m).alias(sd_col)]
-    stats = keyed.groupBy(*keys).agg(*aggs)
-    joined = keyed.join(stats, keys, "inner")
-
-    valued = joined.where(m.isNotNull()).withColumn(
-        "_range", F.size(F.filter(F.array_distinct("_cuts"), lambda c: c < m)))
-    counts = valued.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_cnt"))
+    stats = df.where(present).groupBy(*keys).agg(*aggs)
+    # Null group parts never match in the equi-join, so those rows get nulls.
+    joined = df.join(stats, keys, "left")
+    joined = (joined
+              .withColumn("_range", F.when(valued, F.size(F.filter(
+                  F.array_distinct("_cuts"), lambda c: c < m)))).drop("_cuts")
+              .withColumn("_nk", _spread(joined.drop("_cuts"), valued)))
+    counts = (joined.where(valued).groupBy(*keys, "_range")
+              .agg(F.count(F.lit(1)).alias("_cnt")))
     below = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_range",
                             F.coalesce(F.sum("_cnt").over(below), F.lit(0)).alias("_offset"))
-    in_range = Window.partitionBy(*keys, "_range").orderBy(m)
-    ranked = (valued
+    in_range = Window.partitionBy(*keys, "_range", "_nk").orderBy(m.asc_nulls_last())
+    ranked = (joined
               .withColumn("_r", F.rank().over(in_range))
               .withColumn("_c", F.count(m).over(in_range))
-              .join(offsets, keys + ["_range"], "inner")
-              .withColumn(rank_col, (F.col("_offset") + F.col("_r")).cast("long"))
-              .withColumn(le_col, (F.col("_offset") + F.col("_c")).cast("long"))
-              .drop("_r", "_c", "_offset", "_range", "_cuts"))
-    nulls = (joined.where(m.isNull()).drop("_cuts")
-             .withColumn(rank_col, F.lit(None).cast("long"))
-             .withColumn(le_col, F.lit(None).cast("long")))
-    out = ranked.unionByName(nulls.select(*ranked.columns))
-    return out.unionByName(unkeyed.select(*out.columns))
+              .join(offsets, keys + ["_range"], "left")
+              .withColumn(rank_col, F.when(valued, F.col("_offset") + F.col("_r")).cast("long"))
+              .withColumn(le_col, F.when(valued, F.col("_offset") + F.col("_c")).cast("long")))
+    return ranked.drop("_r", "_c", "_offset", "_range", "_nk")
 
 
 def average_rank_fraction(prefix: str = "_g") -> Column:

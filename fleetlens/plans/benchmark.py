@@ -21,8 +21,12 @@ def _entity_year(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "entity_year")
 
 
-def _base(spark: SparkSession, root: str) -> DataFrame:
-    return panel.analysis_base(_entity_year(spark, root))
+def _base(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Kept rows with intensities; ``columns`` limits what is read."""
+    return panel.analysis_base(_entity_year(spark, root), columns)
+
+
+MEASURES_ONLY = ["fuel", "co2", "km"]
 
 
 def _banded(spark: SparkSession, root: str) -> DataFrame:
@@ -45,30 +49,30 @@ def sanity_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def intensity_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Fuel and CO2 per km of every kept vehicle-year."""
-    return _base(spark, root).select(*KEY, "fuel_per_km", "co2_per_km")
+    return _base(spark, root, MEASURES_ONLY).select(*KEY, "fuel_per_km", "co2_per_km")
 
 
 def size_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartile band of size over the whole kept panel."""
-    out = features.with_size_bucket(_base(spark, root))
+    out = features.with_size_bucket(_base(spark, root, ["size"]))
     return out.select(*KEY, "size", "size_bucket")
 
 
 def approx_size_bucket(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Quartile band of size from sketch-based edges (rank error < 1/accuracy)."""
-    base = _base(spark, root)
+    base = _base(spark, root, ["size"])
     edges = features.size_edges(base, approximate=True, accuracy=accuracy)
     return base.select(*KEY, features.bucket_by_edges(F.col("size"), edges).alias("size_bucket"))
 
 
 def age_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Fixed age band of each kept vehicle-year."""
-    return features.with_age_bucket(_base(spark, root)).select(*KEY, "age", "age_bucket")
+    return features.with_age_bucket(_base(spark, root, ["age"])).select(*KEY, "age", "age_bucket")
 
 
 def lag_intensity(spark: SparkSession, root: str) -> DataFrame:
     """Previous kept row's CO2 per km of the same vehicle."""
-    return features.with_lag(_base(spark, root)).select(*KEY, "co2_per_km_lag1")
+    return features.with_lag(_base(spark, root, MEASURES_ONLY)).select(*KEY, "co2_per_km_lag1")
 
 
 def km_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +100,8 @@ def cluster_fit(spark: SparkSession, root: str) -> DataFrame:
 def cluster_assign(spark: SparkSession, root: str,
                    centres: list[tuple[float, float]] | None = None) -> DataFrame:
     """Nearest given centre for every kept vehicle-year (default centres)."""
-    return clustering.assign_clusters(_base(spark, root), centres).select(*KEY, "cluster")
+    return clustering.assign_clusters(_base(spark, root, ["size", "age"]), centres).select(
+        *KEY, "cluster")
 
 
 def cluster_benchmark(spark: SparkSession, root: str) -> DataFrame:
@@ -125,14 +130,14 @@ def peer_zscore(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_in_type(spark: SparkSession, root: str) -> DataFrame:
     """Rank of CO2 per km within (type, year), lowest first."""
-    out = peers.with_rank_in_type(_base(spark, root),
+    out = peers.with_rank_in_type(_base(spark, root, ["type"]),
                                   n_splits=rank_splits(spark, _entity_year(spark, root)))
     return out.select(*KEY, "rank_in_type")
 
 
 def rank_global(spark: SparkSession, root: str) -> DataFrame:
     """Rank of CO2 per km within the year, lowest first."""
-    out = peers.with_rank_global(_base(spark, root),
+    out = peers.with_rank_global(_base(spark, root, MEASURES_ONLY),
                                  n_splits=rank_splits(spark, _entity_year(spark, root)))
     return out.select(*KEY, "rank_global")
 
@@ -190,18 +195,19 @@ def nearest_peers(spark: SparkSession, root: str, k: int = 5, cell: float = 2.0)
 
 def previous_year(spark: SparkSession, root: str) -> DataFrame:
     """CO2 per km of the same vehicle exactly one calendar year earlier."""
-    return features.with_previous_year(_base(spark, root)).select(*KEY, "co2_prev_1y")
+    return features.with_previous_year(_base(spark, root, MEASURES_ONLY)).select(
+        *KEY, "co2_prev_1y")
 
 
 def rolling_mean_3y(spark: SparkSession, root: str) -> DataFrame:
     """Three-calendar-year rolling mean of CO2 per km and its point count."""
-    out = features.with_rolling_mean(_base(spark, root))
+    out = features.with_rolling_mean(_base(spark, root, MEASURES_ONLY))
     return out.select(*KEY, "rolling_mean_3y", "n_points")
 
 
 def entity_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares slope of CO2 per km on year: last three years and all."""
-    base = _base(spark, root).where(F.col("co2_per_km").isNotNull())
+    base = _base(spark, root, MEASURES_ONLY).where(F.col("co2_per_km").isNotNull())
     return features.with_trends(base).select(*KEY, "trend_co2_3y", "trend_all")
 
 
@@ -209,7 +215,7 @@ def entity_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def self_anomaly(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
     """Departure from the vehicle's own three prior years."""
-    out = features.with_self_baseline(_base(spark, root), k=k)
+    out = features.with_self_baseline(_base(spark, root, MEASURES_ONLY), k=k)
     return out.select(*KEY, "baseline_mean", "baseline_sd", "self_flag")
 
 
