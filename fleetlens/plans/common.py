@@ -11,7 +11,15 @@ SPLITS_CONF = "fleetlens.rank.splits"
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    """Read a stored table, spread over the cluster's cores when the files
+    give fewer input splits than that (a small table stored as one row
+    group would otherwise be scanned, filtered and pre-aggregated by a single
+    task). Large tables already have enough splits and are left as read."""
+    df = read_table(spark, root, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def rank_splits(spark: SparkSession, source: DataFrame) -> int:
