@@ -228,7 +228,10 @@ def operator_vs_similar_frame(base: DataFrame, k: int = 5, slack: int = 3,
     pairs = near.join(unit, ["operator_id", "year"]).join(other, ["peer_id", "year"])
     dot = sum((F.col(f"_s{i}") * F.col(f"_o{i}") for i in range(len(types))), F.lit(0.0))
     pairs = pairs.withColumn("cosine", dot / (F.col("_norm") * F.col("_onorm")))
-    w = Window.partitionBy(*OP_YEAR).orderBy(F.desc("cosine"), "peer_id")
+    # Cosines equal in exact arithmetic can differ in the last bit depending on
+    # the order of operations; ranking on 12 decimals lets such ties fall to
+    # the operator id as intended.
+    w = Window.partitionBy(*OP_YEAR).orderBy(F.desc(F.round("cosine", 12)), "peer_id")
     ranked = pairs.withColumn("similar_rank", F.row_number().over(w)).where(
         F.col("similar_rank") <= k)
     eff = operator_year_frame(base).select(*OP_YEAR, "weighted_efficiency")
