@@ -449,3 +449,22 @@ SELECT b.entity_id, b.year, coalesce(b.group_size < 5, false) AS widened,
             ELSE b.zscore_co2 END AS zscore_co2
 FROM peer b LEFT JOIN pool USING (entity_id, year)
 """
+
+CLUSTER_BENCHMARK_SQL = KEPT_PANEL_SQL + """
+, pts AS (SELECT entity_id, year, co2_per_km, coalesce(size, 0) AS x,
+                 coalesce(CAST(age AS DOUBLE), 0) AS y FROM base),
+centres AS (SELECT * FROM (VALUES (0, 15.0, 3.0), (1, 15.0, 12.0), (2, 28.0, 5.0),
+                                  (3, 28.0, 15.0), (4, 40.0, 5.0), (5, 40.0, 15.0)) t(i, cx, cy)),
+c AS (SELECT entity_id, year, any_value(co2_per_km) AS m,
+             CAST(arg_min(i, [sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy)), i]) AS INTEGER)
+               AS cluster
+      FROM pts, centres GROUP BY entity_id, year)
+SELECT entity_id, year, cluster,
+       CASE WHEN m IS NOT NULL THEN (rank() OVER o + count(m) OVER o) / 2.0 / count(m) OVER g END
+         AS percentile_co2,
+       CASE WHEN m IS NOT NULL AND stddev_pop(m) OVER g > 0
+            THEN (m - avg(m) OVER g) / stddev_pop(m) OVER g END AS zscore_co2
+FROM c
+WINDOW g AS (PARTITION BY cluster, year),
+       o AS (PARTITION BY cluster, year ORDER BY m ASC NULLS LAST)
+"""

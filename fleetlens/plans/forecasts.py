@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.stats import t_quantile
 from fleetlens.operators import clustering, features, panel
+from fleetlens.plans.benchmark import KEPT_PANEL_SQL
 from fleetlens.plans.common import load
 
 HORIZONS = [3, 5, 10]
@@ -278,3 +279,27 @@ def usage_clusters(spark: SparkSession, root: str, k: int = 6, seed: int = 42) -
     fitted = clustering.fit_centres(std, k=k, features=std_cols, seed=seed)
     centres = [c["centre"] for c in fitted]
     return clustering.assign_clusters(std, centres, std_cols).select(*KEY, "cluster")
+
+
+# ------------------------------------------------------- SQL statements (DuckDB)
+
+THRESHOLD_CROSSING_SQL = KEPT_PANEL_SQL + """
+, pts AS (SELECT entity_id, year, co2_per_km FROM base WHERE co2_per_km IS NOT NULL),
+fits AS (SELECT entity_id, regr_slope(co2_per_km, CAST(year AS DOUBLE)) AS b,
+                regr_intercept(co2_per_km, CAST(year AS DOUBLE)) AS a, max(year) AS last_year
+         FROM pts GROUP BY entity_id HAVING count(*) >= 3),
+latest AS (SELECT entity_id, type FROM (
+             SELECT entity_id, type, row_number() OVER (PARTITION BY entity_id
+                                                        ORDER BY year DESC) AS rn FROM base)
+           WHERE rn = 1 AND type IS NOT NULL),
+lim AS (SELECT DISTINCT type, year, limit_co2_per_km FROM co2_limits),
+yrs AS (SELECT f.entity_id, l.type, f.a, f.b, f.last_year + h AS year
+        FROM fits f JOIN latest l USING (entity_id), range(1, 11) t(h)),
+over AS (SELECT y.entity_id, y.type, y.year, y.a + y.b * y.year AS forecast,
+                m.limit_co2_per_km
+         FROM yrs y JOIN lim m USING (type, year)
+         WHERE y.a + y.b * y.year > m.limit_co2_per_km)
+SELECT entity_id, type, CAST(min(year) AS INTEGER) AS first_year,
+       arg_min(forecast, year) AS forecast, arg_min(limit_co2_per_km, year) AS limit_co2_per_km
+FROM over GROUP BY entity_id, type
+"""

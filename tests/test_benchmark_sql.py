@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetlens.plans import benchmark as B
+from fleetlens.plans import forecasts as FC
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -29,6 +30,8 @@ CASES = [
     (B.peer_anomaly, B.PEER_ANOMALY_SQL),
     (B.nearest_peers, B.NEAREST_PEERS_SQL),
     (B.peer_fallback, B.PEER_FALLBACK_SQL),
+    (B.cluster_benchmark, B.CLUSTER_BENCHMARK_SQL),
+    (FC.threshold_crossing, FC.THRESHOLD_CROSSING_SQL),
 ]
 
 
