@@ -10,6 +10,7 @@ number of regressors) reaches the driver, where it is inverted.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -26,7 +27,11 @@ KEY = ["entity_id", "year"]
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
-    return panel.analysis_base(load(spark, root, "entity_year"))
+    """Kept rows with intensities. Model jobs read them several times (fits,
+    scalars for the driver, projections), so they are computed once and kept,
+    spilling to disk when large."""
+    return panel.analysis_base(load(spark, root, "entity_year")).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def _t_lookup(dfs: list[int], p: float = 0.975) -> Column:

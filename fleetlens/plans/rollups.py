@@ -7,6 +7,7 @@ operators and years rather than the number of vehicle-years.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,11 @@ OP_YEAR = ["operator_id", "year"]
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
-    return panel.analysis_base(load(spark, root, "entity_year"))
+    """Kept rows with intensities. Rollups read them in several branches
+    (group sizes, stability, boards, comparisons), so they are computed once
+    and kept, spilling to disk when large."""
+    return panel.analysis_base(load(spark, root, "entity_year")).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def _with_operator(df: DataFrame) -> DataFrame:
@@ -114,7 +119,8 @@ def operator_vs_fleet_frame(scored: DataFrame) -> DataFrame:
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     ey = load(spark, root, "entity_year")
     banded = features.with_age_bucket(features.with_size_bucket(panel.analysis_base(ey)))
-    return peers.with_peer_scores(banded, n_splits=rank_splits(spark, ey))
+    return peers.with_peer_scores(banded, n_splits=rank_splits(spark, ey)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 def operator_vs_fleet(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@ refreshes, panel merges and appends, and JSON payloads for other systems."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,7 +188,8 @@ def entity_payload(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per vehicle about its latest benchmarked year:
     percentile, peer group, combined anomaly flag and trend forecasts."""
     ey = load(spark, root, "entity_year")
-    base = panel.analysis_base(ey)
+    # Read by the anomaly flags and the trend fits: computed once and kept.
+    base = panel.analysis_base(ey).persist(StorageLevel.MEMORY_AND_DISK)
     banded = features.with_age_bucket(features.with_size_bucket(base))
     flagged = benchmark.anomaly_frame(banded, rank_splits(spark, ey))
     latest = flagged.groupBy("entity_id").agg(F.max(F.struct(
