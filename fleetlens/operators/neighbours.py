@@ -10,9 +10,9 @@ point with every member of its group:
    share their neighbour list, apart from excluding themselves.
 3. Each query looks at candidates in grid cells around its own, within a
    ring of ``r`` cells. If its ``k + 1``-th best distance is at most
-   ``r * cell`` (everything that close lies inside the ring), or the ring held
-   every candidate of the group, the answer is final; otherwise the query
-   moves to the next round with a ring twice as wide.
+   ``r * cell`` (everything that close lies inside the ring), or the ring
+   spans the group's whole cell range, the answer is final; otherwise the
+   query moves to the next round with a ring twice as wide.
 
 Windows use ``row_number() <= k + 1`` so Spark keeps only the best rows per
 query in each task before shuffling.
@@ -47,7 +47,11 @@ def nearest(points: DataFrame, groups: list[str], coords: list[str], ident: str,
                        .where(F.col("_rn") <= k + 1)
                        .select(*groups, *[F.col(c).alias(f"_c_{c}") for c in coords],
                                F.col(ident).alias("_peer"), *cells))
-    sizes = cand.groupBy(*groups).agg(F.count(F.lit(1)).alias("_group_n"))
+    dims = range(len(coords))
+    sizes = cand.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_group_n"),
+        *[F.min(f"_g{i}").alias(f"_lo{i}") for i in dims],
+        *[F.max(f"_g{i}").alias(f"_hi{i}") for i in dims])
     queries = pts.select(*groups, *coords).distinct().select(
         *groups, *coords, *[F.floor(F.col(c) / F.lit(cell)).cast("long").alias(f"_q{i}")
                             for i, c in enumerate(coords)])
@@ -60,23 +64,29 @@ def nearest(points: DataFrame, groups: list[str], coords: list[str], ident: str,
             break
         offs = F.explode(F.array(*[F.array(*[F.lit(v) for v in o])
                                    for o in _offsets(len(coords), radius)]))
-        probe = pending.withColumn("_off", offs).select(
-            *qkey, "_group_n",
-            *[(F.col(f"_q{i}") + F.col("_off")[i]).alias(f"_g{i}") for i in range(len(coords))])
+        # A ring that spans the group's whole cell range has seen every candidate.
+        covered = F.lit(True)
+        for i in dims:
+            covered = covered & (F.col(f"_q{i}") - radius <= F.col(f"_lo{i}")) & (
+                F.col(f"_q{i}") + radius >= F.col(f"_hi{i}"))
+        probe = pending.withColumn("_covered", covered).withColumn("_off", offs).select(
+            *qkey, "_group_n", "_covered",
+            *[(F.col(f"_q{i}") + F.col("_off")[i]).alias(f"_g{i}") for i in dims])
         pairs = probe.join(cand, groups + [f"_g{i}" for i in range(len(coords))])
         sq = None
         for c in coords:
             term = (F.col(c) - F.col(f"_c_{c}")) * (F.col(c) - F.col(f"_c_{c}"))
             sq = term if sq is None else sq + term
         best = Window.partitionBy(*qkey).orderBy("_dist", "_peer")
-        top = (pairs.select(*qkey, "_group_n", "_peer", F.sqrt(sq).alias("_dist"))
+        top = (pairs.select(*qkey, "_group_n", "_covered", "_peer", F.sqrt(sq).alias("_dist"))
                .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k + 1))
         summary = top.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_found"),
                                          F.max("_dist").alias("_kth"),
-                                         F.first("_group_n").alias("_group_n"))
+                                         F.first("_group_n").alias("_group_n"),
+                                         F.first("_covered").alias("_covered"))
         done_keys = summary.where(
             ((F.col("_found") >= k + 1) & (F.col("_kth") <= F.lit(radius * cell)))
-            | (F.col("_found") >= F.col("_group_n"))).select(*qkey)
+            | (F.col("_found") >= F.col("_group_n")) | F.col("_covered")).select(*qkey)
         done = materialize(top.join(done_keys, qkey, "left_semi")
                            .select(*qkey, "_peer", "_dist", "_r"))
         found = done if found is None else materialize(found.unionByName(done))
