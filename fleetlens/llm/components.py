@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.storage import stored
 
 LINKS = "high long, low long"
+#: Links that one task holds in its union-find.
+TASK_LINKS = 500_000
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,15 +68,15 @@ def connected(links: DataFrame) -> DataFrame:
     Null ids link nothing; an empty table has no components.
     """
     a, b = links.columns[:2]
-    trees = links.select(F.greatest(a, b).cast("long").alias("high"),
-                         F.least(a, b).cast("long").alias("low")).where(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    trees = stored(trees.mapInArrow(_forest, LINKS).distinct(), "components")
-    before = None
-    while True:
-        state = trees.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")),
-                          F.count_distinct("high")).first()
-        if tuple(state) == before or not state[0]:
-            return trees.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        before = tuple(state)
-        trees = stored(_star(_star(trees, upward=True), upward=False), "components")
+    trees = stored(links.select(F.greatest(a, b).cast("long").alias("high"),
+                                F.least(a, b).cast("long").alias("low")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))), "links")
+    tasks = trees.count() // TASK_LINKS + 1
+    trees = stored(trees.coalesce(tasks).mapInArrow(_forest, LINKS), "trees")
+    before, state = None, tasks > 1  # the forest of a single task is complete
+    while state != before and state:
+        before = state
+        trees = stored(_star(_star(trees, upward=True), upward=False), "trees")
+        state = tuple(trees.agg(
+            F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+    return trees.select(F.col("high").alias("node"), F.col("low").alias("component"))

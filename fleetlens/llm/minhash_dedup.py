@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import rows_of, stored
 from fleetlens.llm.texts import mix, shingle_sets, text_chunks
 from fleetlens.sources.tables import read_table
 
@@ -178,11 +178,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = pairs.join(tried, ["hub", "member"], "left_anti")
         pairs = stored(pairs, "pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
+        members = rows_of(source, "id", pairs.select("member")).select(
+            F.col("id").alias("member"), "text")
+        hubs = rows_of(source, "id", pairs.select("hub").distinct()).select(
+            F.col("id").alias("hub"), F.col("text").alias("hub_text"))
         found = stored(
-            pairs.join(source.select(F.col("id").alias("member"), "text"), "member")
-            .join(source.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+            pairs.join(members, "member").join(hubs, "hub")
             .select("hub", "member", "hub_text", "text")
-            .mapInArrow(_confirmed(words, percent), "hub long, member long").distinct(), "links")
+            .mapInArrow(_confirmed(words, percent), "hub long, member long"), "links")
         turn = turn.select("bucket", "node", "size", "weight", "open", "hub", "component")
         if found.isEmpty():
             idle += 1
