@@ -63,11 +63,12 @@ def _lloyd_pass(points: DataFrame, centres: list[tuple[float, ...]], dim: int):
 
 
 def fit_centres(df: DataFrame, k: int = 6, features: list[str] | None = None, seed: int = 42,
-                max_iter: int = 300, refine_passes: int = 100) -> list[dict]:
+                max_iter: int = 300) -> list[dict]:
     """Fit k-means and return ``[{'cluster', 'centre', 'n_points'}]`` sorted by centre.
 
     The weighted distinct points are cached for the iterations; only centres
-    and counts (k rows) reach the driver.
+    and counts (k rows) reach the driver. Passes go on until no centre moves by
+    more than rounding, which the order of a shuffle can change.
     """
     features = features or ["size", "age"]
     dim = len(features)
@@ -78,12 +79,12 @@ def fit_centres(df: DataFrame, k: int = 6, features: list[str] | None = None, se
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, weightCol="_w",
                        featuresCol="features").fit(assembled)
         centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-        summary = {}
-        for _ in range(refine_passes):
+        moved = True
+        while moved:
             summary = _lloyd_pass(points, centres, dim)
             updated = [summary[i][0] if i in summary else centres[i] for i in range(len(centres))]
-            if updated == centres:
-                break
+            moved = any(abs(a - b) > 1e-9 * (1 + abs(b)) for new, old in zip(updated, centres)
+                        for a, b in zip(new, old))
             centres = updated
         order = sorted(range(len(centres)), key=lambda i: centres[i])
         return [{"cluster": rank, "centre": centres[i],

@@ -28,12 +28,20 @@ from pyspark.sql import functions as F
 from fleetlens.session import materialize
 
 
-def _offsets(dim: int, radius: int) -> list[list[int]]:
-    return [list(o) for o in itertools.product(range(-radius, radius + 1), repeat=dim)]
+GRID_COLUMNS = 3
+
+
+def _grid_columns(points: DataFrame, coords: list[str]) -> list[str]:
+    """The coordinates that the cells are cut by: those that vary most, three at
+    most. Leaving some out only makes cells larger, never wrong."""
+    if len(coords) <= GRID_COLUMNS:
+        return coords
+    spread = points.agg(*[F.stddev_pop(c).alias(c) for c in coords]).first()
+    return sorted(coords, key=lambda c: -(spread[c] or 0.0))[:GRID_COLUMNS]
 
 
 def nearest(points: DataFrame, groups: list[str], coords: list[str], ident: str, k: int,
-            cell: float, max_rounds: int = 16) -> DataFrame:
+            cell: float) -> DataFrame:
     """``groups..., ident, peer_rank, peer_id, distance`` for the ``k`` nearest
     other points of each point (Euclidean over ``coords``; ties by id)."""
     present = F.lit(True)
@@ -41,38 +49,35 @@ def nearest(points: DataFrame, groups: list[str], coords: list[str], ident: str,
         present = present & F.col(c).isNotNull()
     pts = points.select(*groups, *coords, ident).where(present)
     by_pos = Window.partitionBy(*groups, *coords).orderBy(ident)
-    cells = [F.floor(F.col(c) / F.lit(cell)).cast("long").alias(f"_g{i}")
-             for i, c in enumerate(coords)]
     cand = materialize(pts.withColumn("_rn", F.row_number().over(by_pos))
                        .where(F.col("_rn") <= k + 1)
                        .select(*groups, *[F.col(c).alias(f"_c_{c}") for c in coords],
-                               F.col(ident).alias("_peer"), *cells))
-    dims = range(len(coords))
+                               F.col(ident).alias("_peer")))
+    grid = _grid_columns(pts, coords)
     sizes = cand.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_group_n"),
-        *[F.min(f"_g{i}").alias(f"_lo{i}") for i in dims],
-        *[F.max(f"_g{i}").alias(f"_hi{i}") for i in dims])
-    queries = pts.select(*groups, *coords).distinct().select(
-        *groups, *coords, *[F.floor(F.col(c) / F.lit(cell)).cast("long").alias(f"_q{i}")
-                            for i, c in enumerate(coords)])
-    pending = materialize(queries.join(sizes, groups))
+        *[F.min(f"_c_{c}").alias(f"_lo_{c}") for c in grid],
+        *[F.max(f"_c_{c}").alias(f"_hi_{c}") for c in grid])
+    pending = materialize(pts.select(*groups, *coords).distinct().join(sizes, groups))
     qkey = groups + coords
     found = None
-    radius = 1
-    for _ in range(max_rounds):
-        if pending.limit(1).count() == 0:
-            break
-        offs = F.explode(F.array(*[F.array(*[F.lit(v) for v in o])
-                                   for o in _offsets(len(coords), radius)]))
-        # A ring that spans the group's whole cell range has seen every candidate.
+    # Each round looks at a point's cell and those next to it; points without
+    # enough near neighbours go on with cells twice as wide.
+    steps = F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((-1, 0, 1),
+                                                                         repeat=len(grid))])
+    while not pending.isEmpty():
+        def at(column: str, width: float = cell):
+            return F.floor(F.col(column) / F.lit(width)).cast("long")
+
+        # Neighbouring cells that span the group's range have every candidate.
         covered = F.lit(True)
-        for i in dims:
-            covered = covered & (F.col(f"_q{i}") - radius <= F.col(f"_lo{i}")) & (
-                F.col(f"_q{i}") + radius >= F.col(f"_hi{i}"))
-        probe = pending.withColumn("_covered", covered).withColumn("_off", offs).select(
+        for c in grid:
+            covered = covered & (at(c) - 1 <= at(f"_lo_{c}")) & (at(c) + 1 >= at(f"_hi_{c}"))
+        probe = pending.withColumn("_covered", covered).withColumn("_off", F.explode(steps)).select(
             *qkey, "_group_n", "_covered",
-            *[(F.col(f"_q{i}") + F.col("_off")[i]).alias(f"_g{i}") for i in dims])
-        pairs = probe.join(cand, groups + [f"_g{i}" for i in range(len(coords))])
+            *[(at(c) + F.col("_off")[i]).alias(f"_g{i}") for i, c in enumerate(grid)])
+        placed = cand.select("*", *[at(f"_c_{c}").alias(f"_g{i}") for i, c in enumerate(grid)])
+        pairs = probe.join(placed, groups + [f"_g{i}" for i in range(len(grid))])
         sq = None
         for c in coords:
             term = (F.col(c) - F.col(f"_c_{c}")) * (F.col(c) - F.col(f"_c_{c}"))
@@ -85,13 +90,13 @@ def nearest(points: DataFrame, groups: list[str], coords: list[str], ident: str,
                                          F.first("_group_n").alias("_group_n"),
                                          F.first("_covered").alias("_covered"))
         done_keys = summary.where(
-            ((F.col("_found") >= k + 1) & (F.col("_kth") <= F.lit(radius * cell)))
+            ((F.col("_found") >= k + 1) & (F.col("_kth") <= F.lit(cell)))
             | (F.col("_found") >= F.col("_group_n")) | F.col("_covered")).select(*qkey)
         done = materialize(top.join(done_keys, qkey, "left_semi")
                            .select(*qkey, "_peer", "_dist", "_r"))
         found = done if found is None else materialize(found.unionByName(done))
         pending = materialize(pending.join(done_keys, qkey, "left_anti"))
-        radius *= 2
+        cell *= 2
     if found is None:
         found = cand.sparkSession.createDataFrame([], pts.select(*qkey).schema.add(
             "_peer", points.schema[ident].dataType).add("_dist", "double").add("_r", "int"))

@@ -186,24 +186,44 @@ def long_cells(rows: DataFrame, layout: SheetLayout, columns: list[int] | None =
                            "c.number")
 
 
+def table_names(layout: SheetLayout) -> dict[int, str]:
+    """Column names for a table, where two names may not differ in case alone:
+    a later one gets a number. Each is the sheet's own name otherwise."""
+    names: dict[int, str] = {}
+    taken = {layout.name(i).lower() for i in layout.kept}
+    used: set[str] = set()
+    for i in layout.kept:
+        name, n = layout.name(i), 1
+        while name.lower() in used or (n > 1 and name.lower() in taken):
+            n += 1
+            name = f"{layout.name(i)} ({n})"
+        used.add(name.lower())
+        names[i] = name
+    return names
+
+
 def wide_cells(rows: DataFrame, layout: SheetLayout, kind: str = "value") -> DataFrame:
-    """One column per kept column, named by its unique name.
+    """One column per kept column, named by ``table_names``; the column's
+    metadata has the sheet's own name.
 
     ``kind`` is ``raw`` (cell text), ``value`` (normalised text) or ``clean``
     (the coerced number for numeric columns, normalised text otherwise).
     Normalising and coercing are separate projections, so each stays small
     enough for whole-stage code generation.
     """
-    kept = layout.kept
+    kept, names = layout.kept, table_names(layout)
+    own = {i: {"sheet_name": layout.name(i)} for i in kept}
     raw = rows.select("row_idx", *[_cell(i).alias(f"r{i}") for i in kept])
     if kind == "raw":
-        return raw.select("row_idx", *[F.col(f"r{i}").alias(layout.name(i)) for i in kept])
+        return raw.select("row_idx", *[F.col(f"r{i}").alias(names[i], metadata=own[i])
+                                       for i in kept])
     norm = raw.select("row_idx", *[normalize_missing(F.col(f"r{i}")).alias(f"v{i}") for i in kept])
     if kind != "clean":
-        return norm.select("row_idx", *[F.col(f"v{i}").alias(layout.name(i)) for i in kept])
+        return norm.select("row_idx", *[F.col(f"v{i}").alias(names[i], metadata=own[i])
+                                        for i in kept])
     return norm.select("row_idx", *[
         (coerce_number(F.col(f"v{i}")) if i in layout.numeric else F.col(f"v{i}"))
-        .alias(layout.name(i)) for i in kept])
+        .alias(names[i], metadata=own[i]) for i in kept])
 
 
 def whole_number_text(x: Column) -> Column:

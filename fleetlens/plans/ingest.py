@@ -187,14 +187,15 @@ def _keep(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def resolve_conflicts(file_keys: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def resolve_conflicts(file_keys: DataFrame) -> DataFrame:
     """Accept files in batch order so that no two accepted files share a key.
 
     ``file_keys`` holds distinct ``(_order, _key)`` pairs of candidate files.
     A file is rejected as soon as an earlier accepted file holds one of its
     keys, and accepted once it is the earliest undecided holder of every one
     of its keys and is not rejected. Each round is a few grouped minimums and
-    joins; at least the earliest undecided file is settled per round. Returns
+    joins; at least the earliest undecided file is settled per round, and rounds
+    go on until no file is undecided. Returns
     ``(_order, accepted)`` for every file in ``file_keys``.
     """
     spark = file_keys.sparkSession
@@ -204,9 +205,7 @@ def resolve_conflicts(file_keys: DataFrame, max_rounds: int = 1000) -> DataFrame
     files = file_keys.select("_order").distinct()
     decided = spark.createDataFrame([], f"_order {ORDER_TYPE}, accepted boolean")
     pending = contested
-    for _ in range(max_rounds):
-        if pending.limit(1).count() == 0:
-            break
+    while not pending.isEmpty():
         first_open = pending.groupBy("_key").agg(F.min("_order").alias("_first_open"))
         first_acc = (contested.join(decided.where("accepted"), "_order", "left_semi")
                      .groupBy("_key").agg(F.min("_order").alias("_first_acc")))
@@ -390,14 +389,31 @@ def committed_panel(spark: SparkSession, stored: DataFrame, panel_dir: str,
     return stored.select(*PANEL_COLUMNS).unionByName(visible)
 
 
+def with_earlier_batches(spark: SparkSession, upload_log: DataFrame, stored: DataFrame,
+                         out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger and the panel including what earlier runs committed under
+    ``out_dir``, so that a rerun skips the files that they loaded."""
+    path = f"{out_dir}/upload_log"
+    earlier = read_or_empty(spark, path, T.StructType(
+        UPLOAD_LOG_SCHEMA.fields + [T.StructField("batch_id", T.StringType())]))
+    if earlier.isEmpty():
+        return upload_log, stored
+    # This run appends to the folders that it reads here.
+    ledger = materialize(upload_log.select(*LEDGER_COLUMNS).unionByName(
+        earlier.select(*LEDGER_COLUMNS)))
+    return ledger, materialize(committed_panel(spark, stored, f"{out_dir}/entity_year", path))
+
+
 def ingest_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load all received files into a copy-free extension of the stored panel.
 
     The stored tables in ``root`` are only read; new panel rows and ledger rows
     go under ``out_dir`` (a fresh folder under the checkpoint root by default).
+    Running again with the same folder loads only what is not yet loaded.
     """
     out_dir = out_dir or run_folder(spark, "ingest")
     report_files, sheet_rows, upload_log, stored = _inputs(spark, root)
+    upload_log, stored = with_earlier_batches(spark, upload_log, stored, out_dir)
     results = run_batch(spark, report_files, sheet_rows, upload_log, stored,
                         f"{out_dir}/entity_year", f"{out_dir}/upload_log")
     return results.select(FILE, "file_hash", "status", "rows_parsed", "rows_ingested", "message")
@@ -428,7 +444,8 @@ def upload_ledger(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """The ledger after a batch: earlier rows plus one row per attempted file."""
     out_dir = out_dir or run_folder(spark, "ledger")
     report_files, sheet_rows, upload_log, stored = _inputs(spark, root)
-    run_batch(spark, report_files, sheet_rows, upload_log, stored,
+    known, stored = with_earlier_batches(spark, upload_log, stored, out_dir)
+    run_batch(spark, report_files, sheet_rows, known, stored,
               f"{out_dir}/entity_year", f"{out_dir}/upload_log")
     new = spark.read.parquet(f"{out_dir}/upload_log").select(*LEDGER_COLUMNS)
     return upload_log.select(*LEDGER_COLUMNS).unionByName(new)

@@ -70,15 +70,21 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType())])
 
 
+CSV_OPTIONS = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def report_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Annual CSV reports (header line, UTF-8, empty field for null), one
-    folder per year; returns the rows as read back from the files."""
+    """Annual CSV reports (header line, UTF-8, empty field for null, quotes
+    around empty text), one folder per year; returns the rows as read back from
+    the files, which hold every text unchanged."""
     out_dir = out_dir or run_folder(spark, "reports")
     rows = benchmark.peer_benchmark(spark, root).select(*REPORT_COLUMNS)
     (rows.write.mode("overwrite").partitionBy("year")
-     .option("header", True).option("encoding", "UTF-8").option("nullValue", "")
-     .csv(out_dir))
-    back = (spark.read.schema(REPORT_SCHEMA).option("header", True).option("nullValue", "")
+     .options(header=True, nullValue="", emptyValue='""', **CSV_OPTIONS).csv(out_dir))
+    # An empty field reads as the null value, and only quoted text can be empty.
+    back = (spark.read.schema(REPORT_SCHEMA)
+            .options(header=True, nullValue="\u0001", emptyValue="", multiLine=True, **CSV_OPTIONS)
             .csv(out_dir))
     return back.select(*REPORT_COLUMNS)
 

@@ -68,7 +68,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, state_dir: str, totals_di
     # came from are about to be replaced.
     current = materialize(merged.select(*KEY, *panel.unpack_version(merged)))
     _overwrite_years(current, state_dir)
-    _overwrite_years(totals_of(current), totals_dir)
+    # A row without an operator for each touched year: a year that lost its last
+    # valid row is replaced too.
+    touched = spark.createDataFrame([(y,) for y in years], "year int")
+    _overwrite_years(totals_of(current).unionByName(touched, allowMissingColumns=True), totals_dir)
 
 
 def run_operator_totals(spark: SparkSession, rows: DataFrame, out_dir: str,
@@ -86,4 +89,5 @@ def run_operator_totals(spark: SparkSession, rows: DataFrame, out_dir: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(totals_dir).select(*TOTALS_COLUMNS)
+    return spark.read.parquet(totals_dir).where(
+        F.col("operator_id").isNotNull()).select(*TOTALS_COLUMNS)
