@@ -4,7 +4,7 @@ refreshes, panel merges and appends, and JSON payloads for other systems."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,27 +190,59 @@ def read_panel_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ payloads
 
-def entity_payload(spark: SparkSession, root: str) -> DataFrame:
-    """One JSON document per vehicle about its latest benchmarked year:
-    percentile, peer group, combined anomaly flag and trend forecasts."""
+def _payload_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The kept panel, and what a payload says about each benchmarked year."""
     ey = load(spark, root, "entity_year")
     # Read by the anomaly flags and the trend fits: computed once and kept.
     base = panel.analysis_base(ey).persist(StorageLevel.MEMORY_AND_DISK)
     banded = features.with_age_bucket(features.with_size_bucket(base))
     flagged = benchmark.anomaly_frame(banded, rank_splits(spark, ey))
-    latest = flagged.groupBy("entity_id").agg(F.max(F.struct(
-        "year", F.col("percentile_co2").alias("percentile"),
+    return base, flagged.select(
+        "entity_id", "year", F.col("percentile_co2").alias("percentile"),
         features.peer_group_label().alias("peer_group"),
-        F.coalesce("anomaly_flag", F.lit(False)).alias("anomaly_flag"))).alias("l"))
-    proj = forecasts.projections(forecasts.entity_fits(base))
-    fc = proj.groupBy("entity_id").agg(F.array_sort(F.collect_list(F.struct(
-        "horizon", F.col("target_year").alias("year"), "point", "lower", "upper"))).alias("fc"))
+        F.coalesce("anomaly_flag", F.lit(False)).alias("anomaly_flag"))
+
+
+def _forecast_lists(base: DataFrame) -> DataFrame:
+    """``entity_id, fc``: each vehicle's trend forecasts by ascending horizon."""
+    return forecasts.projections(forecasts.entity_fits(base)).groupBy("entity_id").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "horizon", F.col("target_year").alias("year"), "point", "lower", "upper"))).alias("fc"))
+
+
+def _payload_json() -> Column:
     empty = F.array().cast("array<struct<horizon:int,year:int,point:double,lower:double,"
                            "upper:double>>")
-    doc = F.struct("entity_id", "l.year", "l.percentile", "l.peer_group", "l.anomaly_flag",
-                   F.coalesce("fc", empty).alias("forecast"))
-    return (latest.join(fc, "entity_id", "left")
-            .select("entity_id", F.to_json(doc, JSON_OPTIONS).alias("payload")))
+    return F.to_json(F.struct("entity_id", "year", "percentile", "peer_group", "anomaly_flag",
+                              F.coalesce("fc", empty).alias("forecast")),
+                     JSON_OPTIONS).alias("payload")
+
+
+def entity_payload(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON document per vehicle about its latest benchmarked year:
+    percentile, peer group, combined anomaly flag and trend forecasts."""
+    base, rows = _payload_rows(spark, root)
+    latest = rows.groupBy("entity_id").agg(F.max(F.struct(
+        "year", "percentile", "peer_group", "anomaly_flag")).alias("l")).select("entity_id", "l.*")
+    return latest.join(_forecast_lists(base), "entity_id", "left").select(
+        "entity_id", _payload_json())
+
+
+def rows_up_to_each_year(base: DataFrame) -> DataFrame:
+    """For every vehicle-year the vehicle's rows up to it; the pair of vehicle
+    and year takes the place of the vehicle id."""
+    years = base.select("entity_id", F.col("year").alias("as_of"))
+    return base.join(years, "entity_id").where("year <= as_of").withColumn(
+        "entity_id", F.struct("entity_id", "as_of"))
+
+
+def entity_payload_history(spark: SparkSession, root: str) -> DataFrame:
+    """The payload of every benchmarked year. A year's forecasts come from the
+    vehicle's rows up to that year; peers are those of the whole panel."""
+    base, rows = _payload_rows(spark, root)
+    known = _forecast_lists(rows_up_to_each_year(base)).select("entity_id.*", "fc")
+    return rows.join(known.withColumnRenamed("as_of", "year"), ["entity_id", "year"],
+                     "left").select("entity_id", "year", _payload_json())
 
 
 # --------------------------------------------------------------- fingerprints
