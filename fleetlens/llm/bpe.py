@@ -92,7 +92,7 @@ class TrieEncoder:
         vocabulary's alphabet. Sorted words are the leaves of their trie in
         depth-first order; ``last`` and ``codes`` hold the branch that is being
         walked: the last token and the whole encoding of every prefix."""
-        ids, follows, longest = self.ids, self.follows, self.longest
+        ids, follow, longest = self.ids, self.follows.get, self.longest
         out, last, codes, before = {}, [""], [b""], ""
         for word in sorted(words):
             size, shared = len(word) - 1, 0
@@ -106,8 +106,8 @@ class TrieEncoder:
                 for k in range(max(0, depth - longest), depth):
                     token = word[k:depth] + end
                     if token in ids:
-                        pair = last[k], token
-                        if follows[pair] if pair in follows else self._may_follow(*pair):
+                        whole = follow((last[k], token))
+                        if self._may_follow(last[k], token) if whole is None else whole:
                             break
                 else:
                     raise ValueError(f"the vocabulary cannot spell {word[:depth]!r}")
