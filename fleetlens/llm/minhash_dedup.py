@@ -157,13 +157,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.first("bands").alias("bands"))
     rows = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(rows.join(shared, "bucket"), "buckets")
-    weight = rows.groupBy("node").agg(F.sum("n").alias("weight"))
-    rows = stored(rows.drop("n").join(weight, "node"), "buckets")
+    rows = stored(rows.join(shared, "bucket").groupBy("node", "size").agg(
+        F.sum("n").alias("weight"), F.collect_list("bucket").alias("buckets")).select(
+        "node", "size", "weight", F.explode("buckets").alias("bucket")), "buckets")
 
     waiting = rows.withColumn("component", F.col("node")).withColumn("open", F.lit(True))
     tried, links, groups, idle = None, None, None, 0
-    while idle < IDLE_TURNS:
+    while True:
         hubs = waiting.where("open").groupBy("bucket").agg(F.max(F.struct(
             "weight", (-F.col("node")).alias("order"), "size", "component")).alias("hub"))
         hubs = hubs.select("bucket", (-F.col("hub.order")).alias("hub"),
@@ -189,6 +189,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         turn = turn.select("bucket", "node", "size", "weight", "open", "hub", "component")
         if found.isEmpty():
             idle += 1
+            if idle == IDLE_TURNS:
+                break
         else:
             idle = 0
             links = found if links is None else links.unionByName(found)
