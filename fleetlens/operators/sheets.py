@@ -129,7 +129,29 @@ def first_data_rows(sheet_rows: DataFrame) -> DataFrame:
                        (-F.col("b.neg")).cast("int").alias("max_score"))
 
 
-def layout_and_rows(sheet_rows: DataFrame, report_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def instructed_sheets(catalog: DataFrame, instructions: DataFrame) -> DataFrame:
+    """The data sheet of each file: the one that the sender names, if any. A
+    file without the named sheet has none."""
+    named = instructions.select(FILE, F.col("sheet_name").alias("_named"))
+    fitting = catalog.join(named, FILE, "left").where(
+        F.col("_named").isNull() | (F.col("_named") == F.col("sheet_name")))
+    return select_sheets(fitting.drop("_named"))
+
+
+def instructed_headers(detected: DataFrame, chosen: DataFrame,
+                       instructions: DataFrame) -> DataFrame:
+    """Header row of each chosen sheet: where the sender puts it, else as
+    detected."""
+    told = instructions.where("header_row is not null").select(
+        FILE, (F.coalesce("skip_rows", F.lit(0)) + F.col("header_row")).cast("long").alias("_told"))
+    both = chosen.select(FILE, "sheet_idx").join(detected, [FILE, "sheet_idx"], "left").join(
+        told, FILE, "left")
+    return both.select(FILE, "sheet_idx", F.coalesce("_told", "header_row_idx").alias(
+        "header_row_idx")).where("header_row_idx is not null")
+
+
+def layout_and_rows(sheet_rows: DataFrame, report_files: DataFrame,
+                    instructions: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-file layout and the file's kept data rows.
 
     Returns ``(layout, rows)``. ``layout`` has one row per accepted file with
@@ -138,10 +160,20 @@ def layout_and_rows(sheet_rows: DataFrame, report_files: DataFrame) -> tuple[Dat
     data rows), ``total_rows, columns_found, missing_required, null_counts,
     is_valid, dup_numeric``. ``rows`` holds ``file_path, row_idx, cells`` for
     data rows below the header that are not entirely empty.
+
+    ``instructions`` may hold a sender's choices, one row per file with
+    ``sheet_name``, ``skip_rows`` (rows at the top to ignore) and ``header_row``
+    (position of the header after those); null leaves the choice to this job.
     """
     accepted = scan_files(report_files).where("accepted").select(FILE)
     sr = sheet_rows.join(accepted, FILE, "left_semi")
-    chosen = select_sheets(sheet_catalog(sr.select(FILE, "sheet_idx", "sheet_name")))
+    if instructions is not None:
+        skipped = instructions.where("skip_rows > 0").select(FILE, "skip_rows")
+        sr = sr.join(skipped, FILE, "left").where(
+            F.col("row_idx") >= F.coalesce("skip_rows", F.lit(0))).drop("skip_rows")
+    catalog = sheet_catalog(sr.select(FILE, "sheet_idx", "sheet_name"))
+    chosen = (select_sheets(catalog) if instructions is None
+              else instructed_sheets(catalog, instructions))
     # The chosen sheets' rows are the batch's decoded grid: header detection,
     # header cells, widths and data rows all read them, so they are read from
     # storage once and kept (spilling to disk when large).
@@ -149,7 +181,10 @@ def layout_and_rows(sheet_rows: DataFrame, report_files: DataFrame) -> tuple[Dat
           .persist(StorageLevel.MEMORY_AND_DISK))
     # Per-file metadata is small (a row per file). Caching it keeps the plans
     # that join it back to the rows short and lets every use share one pass.
-    headers = detect_header_rows(sr, chosen).cache()
+    headers = detect_header_rows(sr, chosen)
+    if instructions is not None:
+        headers = instructed_headers(headers, chosen, instructions)
+    headers = headers.cache()
     names = (header_cells(sr, headers)
              .groupBy(FILE).agg(F.sort_array(F.collect_list(
                  F.struct("col_idx", "canonical"))).alias("_h"))

@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.aliases import NUMERIC_COLUMNS
-from fleetlens.operators import sheets
+from fleetlens.operators import panel, sheets
 from fleetlens.plans.common import load
 from fleetlens.session import materialize, run_folder
 from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA, UPLOAD_LOG_SCHEMA, read_or_empty
+from fleetlens.sources.workbooks import decode_workbooks
 
 FILE = "file_path"
 LEDGER_COLUMNS = [f.name for f in UPLOAD_LOG_SCHEMA.fields]
@@ -190,7 +191,9 @@ def _keep(df: DataFrame) -> DataFrame:
 def resolve_conflicts(file_keys: DataFrame) -> DataFrame:
     """Accept files in batch order so that no two accepted files share a key.
 
-    ``file_keys`` holds distinct ``(_order, _key)`` pairs of candidate files.
+    ``file_keys`` holds distinct ``(_order, _key)`` pairs of candidate files. An
+    optional boolean ``_free`` marks keys that the file takes from later files
+    but may itself share with earlier ones.
     A file is rejected as soon as an earlier accepted file holds one of its
     keys, and accepted once it is the earliest undecided holder of every one
     of its keys and is not rejected. Each round is a few grouped minimums and
@@ -199,6 +202,8 @@ def resolve_conflicts(file_keys: DataFrame) -> DataFrame:
     ``(_order, accepted)`` for every file in ``file_keys``.
     """
     spark = file_keys.sparkSession
+    if "_free" not in file_keys.columns:
+        file_keys = file_keys.withColumn("_free", F.lit(False))
     shared = (file_keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_holders"))
               .where(F.col("_holders") > 1).select("_key"))
     contested = materialize(file_keys.join(shared, "_key", "left_semi"))
@@ -211,9 +216,10 @@ def resolve_conflicts(file_keys: DataFrame) -> DataFrame:
                      .groupBy("_key").agg(F.min("_order").alias("_first_acc")))
         decision = (pending.join(first_open, "_key").join(first_acc, "_key", "left")
                    .groupBy("_order").agg(
-                       F.max(F.coalesce(F.col("_first_acc") < F.col("_order"),
-                                        F.lit(False))).alias("_blocked"),
-                       F.min(F.col("_first_open") == F.col("_order")).alias("_earliest")))
+                       F.max(~F.col("_free") & F.coalesce(F.col("_first_acc") < F.col("_order"),
+                                                          F.lit(False))).alias("_blocked"),
+                       F.min(F.col("_free") | (F.col("_first_open") == F.col("_order")))
+                       .alias("_earliest")))
         new = decision.where(F.col("_blocked") | F.col("_earliest")).select(
             "_order", (~F.col("_blocked")).alias("accepted"))
         decided = _keep(decided.unionByName(new))
@@ -232,17 +238,27 @@ def content_key(sha):
 
 
 def plan_batch(report_files: DataFrame, sheet_rows: DataFrame, upload_log: DataFrame,
-               stored: DataFrame, key_digits: int = 12) -> dict[str, DataFrame]:
+               stored: DataFrame, key_digits: int = 12,
+               instructions: DataFrame | None = None) -> dict[str, DataFrame]:
     """Decide every file of a batch and the rows to load.
 
     Returns ``results`` (one row per file), ``conflicts`` (one row per file
     that reached the key check) and ``rows`` (accepted rows to append, with
     their file).
+
+    ``instructions`` holds the sender's choices per file, see
+    ``operators.sheets.layout_and_rows``; ``skip_duplicates`` false loads a file
+    although its content was loaded before.
     """
     ordered = _ordered(report_files).select(FILE, "file_name", "content_sha256", "_order")
+    if instructions is None:
+        ordered = ordered.withColumn("_reload", F.lit(False))
+    else:
+        ordered = ordered.join(instructions.select(
+            FILE, (~F.coalesce("skip_duplicates", F.lit(True))).alias("_reload")), FILE)
     done = ledger_successes(upload_log).withColumn("_ledger_skip", F.lit(True))
     scan = sheets.scan_files(report_files).select(FILE, "accepted", "reason")
-    layout, rows = sheets.layout_and_rows(sheet_rows, report_files)
+    layout, rows = sheets.layout_and_rows(sheet_rows, report_files, instructions)
     layout = materialize(layout)
     valid = layout.where("is_valid AND NOT dup_numeric").select(FILE, "kept")
     # The batch's conformed rows feed several decisions: compute them once and
@@ -256,7 +272,7 @@ def plan_batch(report_files: DataFrame, sheet_rows: DataFrame, upload_log: DataF
              .join(layout.select(FILE, "total_rows", "is_valid", "dup_numeric",
                                  "missing_required"), FILE, "left")
              .join(bad_year, FILE, "left"))
-    ledger_skip = F.coalesce(F.col("_ledger_skip"), F.lit(False))
+    ledger_skip = F.coalesce(F.col("_ledger_skip"), F.lit(False)) & ~F.col("_reload")
     pre = (F.when(ledger_skip, "skipped")
            .when(~F.coalesce(F.col("accepted"), F.lit(False)), "error")
            .when(F.col("total_rows").isNull(), "error")
@@ -284,15 +300,18 @@ def plan_batch(report_files: DataFrame, sheet_rows: DataFrame, upload_log: DataF
                  .select(FILE).distinct())
     candidates = files.where(F.col("_pre").isNull()).join(local_bad, FILE, "left_anti")
     file_keys = (distinct_keys.join(candidates.select(FILE), FILE, "left_semi")
-                 .select("_order", panel_key(F.col("entity_id"), F.col("year")).alias("_key"))
-                 .unionByName(candidates.select("_order",
-                                                content_key(F.col("content_sha256")).alias("_key"))))
+                 .select("_order", panel_key(F.col("entity_id"), F.col("year")).alias("_key"),
+                         F.lit(False).alias("_free"))
+                 .unionByName(candidates.select(
+                     "_order", content_key(F.col("content_sha256")).alias("_key"),
+                     F.col("_reload").alias("_free"))))
     decision = materialize(resolve_conflicts(materialize(file_keys)))
 
     accepted = decision.where("accepted").join(
         files.select("_order", "content_sha256"), "_order")
     first_success = accepted.groupBy("content_sha256").agg(F.min("_order").alias("_first_ok"))
-    batch_skip = F.coalesce(F.col("_order") > F.col("_first_ok"), F.lit(False))
+    batch_skip = (F.coalesce(F.col("_order") > F.col("_first_ok"), F.lit(False))
+                  & ~F.col("_reload"))
     files = (files.join(first_success, "content_sha256", "left")
              .join(decision.withColumnRenamed("accepted", "_ok"), "_order", "left")
              .join(local_bad.withColumn("_local_bad", F.lit(True)), FILE, "left"))
@@ -347,7 +366,15 @@ def plan_batch(report_files: DataFrame, sheet_rows: DataFrame, upload_log: DataF
 def run_batch(spark: SparkSession, report_files: DataFrame, sheet_rows: DataFrame,
               upload_log: DataFrame, stored: DataFrame, panel_dir: str, ledger_dir: str,
               batch_id: str | None = None) -> DataFrame:
-    """Ingest one batch: append accepted rows, then the ledger; return results.
+    """Ingest one batch: append accepted rows, then the ledger; return results."""
+    plan = plan_batch(report_files, sheet_rows, upload_log, stored)
+    return write_batch(plan, upload_log, panel_dir, ledger_dir, batch_id)[0]
+
+
+def write_batch(plan: dict[str, DataFrame], upload_log: DataFrame, panel_dir: str,
+                ledger_dir: str, batch_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write what ``plan_batch`` decided; returns the per-file results and the
+    loaded rows with their file.
 
     ``panel_dir`` receives this batch's rows under ``batch_id=<id>/year=<y>``;
     ``ledger_dir`` receives one ledger row per attempted (not skipped) file,
@@ -355,13 +382,12 @@ def run_batch(spark: SparkSession, report_files: DataFrame, sheet_rows: DataFram
     that both writes and the returned frame agree on every decision.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    plan = plan_batch(report_files, sheet_rows, upload_log, stored)
     results = plan["results"].cache()
     load_time = F.current_timestamp()
-    rows = (plan["rows"].join(results.where(F.col("status") == "success").select(FILE),
-                              FILE, "left_semi")
-            .select(*[F.col(c) for c in ["entity_id", "year", "operator_id", "type", "size",
-                                         "age", "fuel", "co2", "km"]],
+    loaded = plan["rows"].join(results.where(F.col("status") == "success").select(FILE),
+                               FILE, "left_semi").select(FILE, *CONFORMED)
+    rows = (loaded
+            .select(*CONFORMED,
                     F.lit(None).cast("double").alias("voluntary_a"),
                     F.lit(None).cast("double").alias("voluntary_b"),
                     load_time.alias("created_at"), load_time.alias("updated_at")))
@@ -376,7 +402,7 @@ def run_batch(spark: SparkSession, report_files: DataFrame, sheet_rows: DataFram
         "rows_ingested", "status", F.col("message").alias("error_message"),
         stamp.alias("uploaded_at"), F.lit(batch_id).alias("batch_id"))
     ledger_rows.write.mode("append").parquet(ledger_dir)
-    return results
+    return results, loaded
 
 
 def committed_panel(spark: SparkSession, stored: DataFrame, panel_dir: str,
@@ -419,6 +445,89 @@ def ingest_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     return results.select(FILE, "file_hash", "status", "rows_parsed", "rows_ingested", "message")
 
 
+def ingest_workbooks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the delivered workbooks of ``workbook_files``, bytes and the sender's
+    instructions, and return the rows that the panel gained, with their file."""
+    return load_workbooks(spark, load(spark, root, "workbook_files"),
+                          load(spark, root, "upload_log"), load(spark, root, "entity_year"),
+                          out_dir or run_folder(spark, "workbooks"))
+
+
+def workbooks_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a shared folder as ``load_workbooks`` takes them, without
+    instructions."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(
+        F.col("path").alias(FILE), F.col("modificationTime").alias("received_at"), "content",
+        F.lit(None).cast("string").alias("sheet_name"), F.lit(None).cast("int").alias("skip_rows"),
+        F.lit(None).cast("int").alias("header_row"),
+        F.lit(None).cast("boolean").alias("skip_duplicates"))
+
+
+def load_workbooks(spark: SparkSession, files: DataFrame, upload_log: DataFrame,
+                   stored: DataFrame, out_dir: str) -> DataFrame:
+    """Decode workbooks and load them as one batch, exactly once.
+
+    ``files`` has ``file_path, received_at, content`` and the sender's choices
+    ``sheet_name, skip_rows, header_row, skip_duplicates``, null where this job
+    decides. A file that cannot be read in whole, or lacks the named sheet, is an
+    error in the ledger; one whose header is not where it should be fails
+    validation. Rows and ledger go under ``out_dir``, the ledger last. Running
+    again with the same folder loads no row twice.
+    """
+    upload_log, stored = with_earlier_batches(spark, upload_log, stored, out_dir)
+    content = F.coalesce("content", F.lit(b""))
+    report_files = files.select(
+        FILE, F.substring_index(FILE, "/", -1).alias("file_name"), "received_at",
+        F.length(content).cast("long").alias("size_bytes"),
+        F.sha2(content, 256).alias("content_sha256"))
+    instructions = files.select(FILE, "sheet_name", "skip_rows", "header_row", "skip_duplicates")
+    # The bytes are read once; everything later uses these small tables.
+    report_files, instructions = materialize(report_files), materialize(instructions)
+    grid = materialize(decode_workbooks(
+        files.select(F.col(FILE).alias("path"), content.alias("content")), keep_errors=False))
+    damaged = grid.where("error is not null").select(FILE).distinct()
+    grid = grid.drop("error").join(damaged, FILE, "left_anti")
+    plan = plan_batch(report_files, grid, upload_log, stored, instructions=instructions)
+    return write_batch(plan, upload_log, f"{out_dir}/entity_year", f"{out_dir}/upload_log")[1]
+
+
+def panel_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Load every received report afresh into an empty panel with an empty
+    ledger, for instance after a change of loading rules. Both tables begin in a
+    new folder, so readers keep the old ones until they switch. Returns the rows
+    of the rebuilt panel with their file."""
+    out_dir = run_folder(spark, "rebuild")
+    ledger = spark.createDataFrame([], UPLOAD_LOG_SCHEMA)
+    plan = plan_batch(load(spark, root, "report_files"), load(spark, root, "sheet_rows"), ledger,
+                      spark.createDataFrame([], ENTITY_YEAR_SCHEMA))
+    return write_batch(plan, ledger, f"{out_dir}/entity_year", f"{out_dir}/upload_log")[1]
+
+
+def panel_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle-years of the stored panel beside those of all received reports:
+    how often each is stored and reported, and the smallest difference between
+    the current stored CO2 and distance and any reported ones."""
+    key = ["entity_id", "year"]
+    layout, rows = _layout(spark, root)
+    conf = conformed_rows(layout, rows)
+    reported = conf.where(sheets.complete(conf)).select(FILE, *key, "co2", "km")
+    stored = load(spark, root, "entity_year")
+
+    def number(column: str):
+        return F.when(~F.isnan(column), F.col(column)).alias(f"_{column}")
+
+    current = panel.current_panel(stored).select(*key, number("co2"), number("km"))
+    reported = reported.join(current, key, "left").groupBy(key).agg(
+        F.count_distinct(FILE).alias("n_files"),
+        F.min(F.abs(F.col("co2") - F.col("_co2"))).alias("co2_gap"),
+        F.min(F.abs(F.col("km") - F.col("_km"))).alias("km_gap"))
+    counted = stored.groupBy(key).agg(F.count(F.lit(1)).alias("n_stored"))
+    return counted.join(reported, key, "full").select(
+        *key, F.coalesce("n_stored", F.lit(0)).alias("n_stored"),
+        F.coalesce("n_files", F.lit(0)).alias("n_files"), "co2_gap", "km_gap")
+
+
 def batch_status(results: DataFrame) -> DataFrame:
     """Counts of a batch's outcomes."""
     return results.agg(

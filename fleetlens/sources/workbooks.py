@@ -50,8 +50,10 @@ def column_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    """Concatenated text of all <t> descendants (plain or rich text runs)."""
-    return "".join(t.text or "" for t in elem.iter(_M + "t"))
+    """Text of a string item: its own <t>, or those of its rich text runs.
+    Phonetic hints beside them are not part of the text."""
+    parts = [elem, *elem.findall(_M + "r")]
+    return "".join(t.text or "" for part in parts for t in part.findall(_M + "t"))
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -81,8 +83,10 @@ def _sheets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return [(s.get("name"), rels[s.get("{%s}id" % REL_NS)]) for s in root.iter(_M + "sheet")]
 
 
-def _cell_text(c, shared: list[str]) -> str | None:
+def _cell_text(c, shared: list[str], keep_errors: bool) -> str | None:
     kind = c.get("t")
+    if kind == "e" and not keep_errors:
+        return None
     if kind == "inlineStr":
         is_ = c.find(_M + "is")
         return _text_of(is_) if is_ is not None else None
@@ -96,8 +100,10 @@ def _cell_text(c, shared: list[str]) -> str | None:
     return v.text
 
 
-def decode_xlsx(path: str, content: bytes) -> Iterator[tuple]:
-    """Rows ``(file_path, sheet_idx, sheet_name, row_idx, cells, error)``."""
+def decode_xlsx(path: str, content: bytes, keep_errors: bool = True) -> Iterator[tuple]:
+    """Rows ``(file_path, sheet_idx, sheet_name, row_idx, cells, error)``. A row
+    or cell without a reference follows the one before it. Error values are
+    texts, or null without ``keep_errors``."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         shared = _shared_strings(zf)
@@ -108,15 +114,17 @@ def decode_xlsx(path: str, content: bytes) -> Iterator[tuple]:
     for sheet_idx, (name, member) in enumerate(sheets):
         try:
             with zf.open(member) as fh:
+                row_idx = -1
                 for _, elem in ET.iterparse(fh, events=("end",)):
                     if elem.tag != _M + "row":
                         continue
                     cells: dict[int, str | None] = {}
-                    for pos, c in enumerate(elem.iter(_M + "c")):
+                    col = -1
+                    for c in elem.iter(_M + "c"):
                         ref = c.get("r")
-                        col = column_index(ref) if ref else pos
-                        cells[col] = _cell_text(c, shared)
-                    row_idx = int(elem.get("r")) - 1 if elem.get("r") else None
+                        col = column_index(ref) if ref else col + 1
+                        cells[col] = _cell_text(c, shared, keep_errors)
+                    row_idx = int(elem.get("r")) - 1 if elem.get("r") else row_idx + 1
                     elem.clear()
                     if not cells:
                         continue
@@ -127,12 +135,13 @@ def decode_xlsx(path: str, content: bytes) -> Iterator[tuple]:
             yield (path, sheet_idx, name, None, None, f"{type(exc).__name__}: {exc}")
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame], batch_rows: int = 5000):
+def _decode_batches(batches: Iterator[pd.DataFrame], keep_errors: bool = True,
+                    batch_rows: int = 5000):
     columns = [f.name for f in GRID_SCHEMA.fields]
     for pdf in batches:
         buf = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            for row in decode_xlsx(path, content):
+            for row in decode_xlsx(path, content, keep_errors):
                 buf.append(row)
                 if len(buf) >= batch_rows:
                     yield pd.DataFrame(buf, columns=columns)
@@ -151,10 +160,11 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, keep_errors: bool = True) -> DataFrame:
     """Decode a ``binaryFile`` frame (``path``, ``content``) into sheet rows."""
     _ship_by_value()
-    return files.select("path", "content").mapInPandas(_decode_batches, GRID_SCHEMA)
+    return files.select("path", "content").mapInPandas(
+        lambda batches: _decode_batches(batches, keep_errors), GRID_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.[xX][lL][sS][xX]",
