@@ -30,31 +30,35 @@ def _words(text: Column) -> Column:
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domain: str,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      id_col: str = "doc_id", text_col: str = "text",
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """``id, tokens, posteriors``: words of each whole text, and the probability
     of each domain 0, 1, ... of the labels' column ``domain``. Without labels
-    of two domains, all documents belong to domain 0."""
+    of two domains, all documents belong to domain 0. The columns ``carry``
+    come along."""
     known = labels.where(F.col(domain).isNotNull() & (F.col(domain) >= 0)).select(
         F.col(id_col).alias("id"), F.col(domain).cast("double").alias("domain")).orderBy(
         F.xxhash64(id_col), id_col).limit(TRAINING_ROWS)
-    words = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
+    words = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"),
+                        *carry)
     counts = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features", binary=True)
-    sample = stored(words.join(F.broadcast(known), "id"), "labelled")
+    sample = stored(words.drop(*carry).join(F.broadcast(known), "id"), "labelled")
     tokens = F.size("words").cast("long").alias("tokens")
     if sample.select("domain").distinct().count() < 2:
-        return words.select("id", tokens, F.array(F.lit(1.0)).alias("posteriors"))
+        return words.select("id", tokens, F.array(F.lit(1.0)).alias("posteriors"), *carry)
     model = LogisticRegression(labelCol="domain", regParam=0.01, maxIter=30).fit(
         counts.transform(sample))
     return model.transform(counts.transform(words)).select(
-        "id", tokens, vector_to_array("probability").alias("posteriors"))
+        "id", tokens, vector_to_array("probability").alias("posteriors"), *carry)
 
 
-def fitted_rates(members: DataFrame, targets: dict[int, float]) -> DataFrame:
+def fitted_rates(members: DataFrame, targets: dict[int, float],
+                 least: float = 0.0) -> DataFrame:
     """Add ``rate`` to ``id, tokens, posteriors``. ``targets`` scales a domain's
     present expected tokens; a domain that it leaves out keeps its total.
 
     Each step moves a document's rate against its domains' relative errors and
-    cuts it at zero, so documents with equal memberships get equal rates. Steps
+    raises it to ``least`` where it falls below, so documents with equal memberships get equal rates. Steps
     end when every domain is within ``TOLERANCE`` of its target, or when they
     no longer come closer (targets can contradict each other)."""
     size = members.select(F.size("posteriors")).first()
@@ -74,7 +78,7 @@ def fitted_rates(members: DataFrame, targets: dict[int, float]) -> DataFrame:
     while True:
         rate = F.aggregate(
             F.array(*[F.array(*map(F.lit, m)) for m in moves]), F.lit(1.0),
-            lambda r, m: F.greatest(F.lit(0.0), r - sum(
+            lambda r, m: F.greatest(F.lit(float(least)), r - sum(
                 (F.col("posteriors")[d] * m[d] for d in domains), F.lit(0.0)))
         ) if moves else F.lit(1.0)
         error = [(t - w) / p if p else 0.0
@@ -89,20 +93,21 @@ def fitted_rates(members: DataFrame, targets: dict[int, float]) -> DataFrame:
 
 def mixed(docs: DataFrame, labels: DataFrame, targets: dict[int, float],
           domain: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-          seed: int = 23) -> DataFrame:
+          seed: int = 23, least: float = 0.0, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``id_col``, ``tokens``, ``posteriors``, ``rate`` and
     ``copies``, a whole number of copies whose expectation is the rate, drawn by
-    a seeded hash of the id.
+    a seeded hash of the id. No rate is below ``least``: from one on, every
+    document has a copy. The columns ``carry`` come along.
 
     Null and empty texts have no tokens; their rate follows from their features
     alone. A null id draws like any other value, and rows that repeat an id draw
     the same. Other columns are ignored; an empty table gives an empty result.
     """
-    members = stored(domain_posteriors(docs, labels, domain, id_col, text_col), "members")
+    members = stored(domain_posteriors(docs, labels, domain, id_col, text_col, carry), "members")
     draw = F.xxhash64(F.lit(seed), F.col("id")) / F.lit(2.0 ** 64) + 0.5
-    return fitted_rates(members, targets).select(
+    return fitted_rates(members, targets, least).select(
         F.col("id").alias(id_col), "tokens", "posteriors", "rate",
-        F.floor(F.col("rate") + draw).cast("int").alias("copies"))
+        F.floor(F.col("rate") + draw).cast("int").alias("copies"), *carry)
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:
