@@ -1,7 +1,8 @@
 """Licence notices in documents: a trained paragraph classifier.
 
 A logistic regression over hashed word n-grams names the licence family of each
-paragraph (a line of text). It is trained on variations of the templates below
+paragraph: a run of lines up to one without words, and each line by itself. It
+is trained on variations of the templates below
 and, as the unknown class, on paragraphs of the corpus. Its probabilities are
 calibrated on variations that it has not seen, and a prediction stands only if
 the paragraph also shares enough word pairs with a template of that family.
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import mix, text_chunks, word_hashes
+from fleetlens.llm.texts import SPACES, mix, text_chunks, word_hashes
 from fleetlens.sources.tables import read_table
 
 BINS = 1 << 16
@@ -78,6 +79,17 @@ _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[ord(c) for c in "!\"#$%&'()*+,-/:;<=>?@[\\]^_`{|}~."]] = True
 
 
+def paragraph_leads(data: np.ndarray, cuts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The first line of each paragraph. ``cuts`` bounds the lines, and ``firsts``
+    are the first lines of the texts. Comment signs alone are no words."""
+    solid = np.concatenate([[0], np.cumsum(~(_PUNCTUATION | SPACES)[data])])
+    bare = solid[cuts[1:]] == solid[cuts[:-1]]
+    leads = bare.copy()
+    leads[1:] |= bare[:-1]
+    leads[firsts] = True
+    return np.flatnonzero(leads)
+
+
 def _ngrams(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode(), np.uint8)
     return np.unique(paragraph_ngrams(data, np.array([0, len(data)]))[0])
@@ -161,7 +173,8 @@ class LicenceModel:
 def licence_notices(docs: DataFrame, least: float = 0.5, overlap: float = 0.6,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``families`` (sorted, distinct) and
-    ``notices``: line number from 0, family and calibrated probability.
+    ``notices``: line number from 0, family and calibrated probability. A notice
+    that is wrapped over lines has the number of its paragraph's first line.
 
     A notice needs a probability of ``least``, and a template of its family of
     which it has the share ``overlap`` of words and word pairs. Null and empty
@@ -186,7 +199,14 @@ def licence_notices(docs: DataFrame, least: float = 0.5, overlap: float = 0.6,
                 begins = np.concatenate([[0], np.cumsum(
                     np.diff(np.searchsorted(breaks, offsets)) + 1)])
                 found: list[list[dict]] = [[] for _ in range(last - first)]
-                for line, family, score in shared.value.notices(data, cuts, least, overlap):
+                hits = shared.value.notices(data, cuts, least, overlap)
+                leads = paragraph_leads(data, cuts, begins[:-1])
+                ends = np.append(leads[1:], len(cuts) - 1)
+                for k, family, score in shared.value.notices(
+                        data, np.append(cuts[leads], cuts[-1]), least, overlap):
+                    if not any(f == family and leads[k] <= at < ends[k] for at, f, _ in hits):
+                        hits.append((int(leads[k]), family, score))
+                for line, family, score in sorted(hits):
                     text = int(np.searchsorted(begins, line, "right")) - 1
                     found[text].append({"line": line - int(begins[text]),
                                         "family": FAMILIES[family], "score": score})

@@ -114,3 +114,19 @@ def test_licence_notices(spark):
     got = {r.doc_id: (r.families, [n.line for n in r.notices])
            for r in licenses.licence_notices(df).collect()}
     assert got == {0: (["mit"], [1]), 1: ([], []), 2: ([], []), 3: (["cc-by"], [0]), 4: ([], [])}
+
+
+def test_wrapped_licence_notices(spark):
+    # Usual headers, wrapped over lines, in made-up documents.
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    texts = [f"A first line.\n\n{gpl}\n#\n# More words.", f"/*\n{bsd}\n */", "One line.\nTwo lines."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(n.line, n.family) for n in r.notices]
+           for r in licenses.licence_notices(df).collect()}
+    assert got == {0: [(2, "gpl")], 1: [(1, "bsd")], 2: []}
