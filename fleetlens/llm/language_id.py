@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import crc_mod
@@ -150,15 +150,19 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def train(docs: DataFrame, held_out: Column | None = None,
           rows: int = TRAINING_ROWS) -> LanguageModel | None:
     """Fit on texts with a known ``lang`` outside ``held_out``: at most ``rows``
-    documents, those whose hashed ids come first. None if there are none."""
+    documents, dealt to the languages in turn, so that rare ones are learnt too.
+    In a language, hashed ids say which come first. None if there are none."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
                        & F.col("doc_id").isNotNull())
     if held_out is not None:
         known = known.where(~held_out)
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(rows)
+    order = [F.xxhash64("doc_id", F.lit(7)), F.col("doc_id")]
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    chosen = known.select("doc_id", "lang").withColumn("turn", turn).where(
+        F.col("turn") <= rows).orderBy("turn", *order).limit(rows)
     found = known.select("doc_id", "text", "lang").join(
-        F.broadcast(chosen.distinct()), "doc_id").toPandas()
-    found = found.sort_values(["doc_id", "text", "lang"]).head(rows)
+        F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).toPandas()
+    found = found.sort_values(["doc_id", "lang", "text"]).drop_duplicates(["doc_id", "lang"])
     found = found[found["text"].str.contains(_LETTER)]
     if not len(found):
         return None

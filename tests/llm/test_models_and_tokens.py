@@ -130,3 +130,11 @@ def test_wrapped_licence_notices(spark):
     got = {r.doc_id: [(n.line, n.family) for n in r.notices]
            for r in licenses.licence_notices(df).collect()}
     assert got == {0: [(2, "gpl")], 1: [(1, "bsd")], 2: []}
+
+
+def test_rare_languages_are_learnt(spark):
+    # Made-up texts: one document in 200 is in another language.
+    rows = [(i, "the cat sat on the mat", "en") if i % 200 else (i, "kissa istui matolla", "fi")
+            for i in range(1, 801)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train(df, rows=10).languages == ["en", "fi"]
