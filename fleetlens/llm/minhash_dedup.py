@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected
@@ -31,7 +31,8 @@ ROWS, BANDS = 6, 41
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _INVERSE = np.array([0] + [pow(b, -1, SLOTS) for b in range(1, SLOTS)])
 _FIRST_LEVELS = 12
-IDLE_TURNS = 1
+#: A block holds about so many sets, and fewer if they are large.
+BLOCK_SETS, BLOCK_SHINGLES = 250, 1_000_000
 
 
 def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -101,30 +102,76 @@ def _sketches(words: int):
     return run
 
 
-def _confirmed(words: int, percent: int):
-    """Keep the pairs whose whole shingle sets are similar enough."""
-    def one(text: pa.Array) -> np.ndarray:
-        (_, _, data, offsets), = text_chunks(text)
-        return shingle_sets(data, offsets, words)[0]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, hub_set = None, None
-        for batch in batches:
-            hubs, keep = batch.column(0).to_pylist(), np.zeros(batch.num_rows, bool)
-            hub_texts, texts = batch.column(2), batch.column(3)
-            for i, at in enumerate(hubs):
-                text = hub_texts[i].as_buffer() if hub_texts[i].is_valid else None
-                if (at, text) != hub:
-                    hub, hub_set = (at, text), one(hub_texts.slice(i, 1))
-                other = one(texts.slice(i, 1))
-                both = len(np.intersect1d(hub_set, other, assume_unique=True))
-                either = len(hub_set) + len(other) - both
-                keep[i] = both > 0 and 100 * both >= percent * either
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(k).filter(pa.array(keep)) for k in (0, 1)], ["hub", "member"])
+def _linked(words: int, percent: int):
+    """Compare two blocks of sets (or one with itself): confirmed links that join
+    all sets which are connected inside the blocks."""
+    def run(group: pa.Table) -> pa.Table:
+        left, right = group["low"][0].as_py(), group["high"][0].as_py()
+        nodes, block = group["node"].to_numpy(), group["block"].to_numpy()
+        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        parts = [shingle_sets(data, offsets, words)
+                 for _, _, data, offsets in text_chunks(group["text"].combine_chunks())]
+        sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        names, places = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
+        sets = np.split(places, np.cumsum(sizes)[:-1])
+        marked, tree = np.zeros(len(names), bool), np.arange(len(nodes))
+        others, links = np.flatnonzero(block == right), []
+        for i in np.flatnonzero(block == left).tolist():
+            # Sets that are connected already need no comparison.
+            near = others[(tree[others] != tree[i])
+                          & (100 * np.minimum(sizes[others], sizes[i])
+                             >= percent * np.maximum(sizes[others], sizes[i]))]
+            near = near[(bands[near] == bands[i]).any(axis=1)]
+            if not len(near):
+                continue
+            marked[sets[i]] = True
+            both = np.array([np.count_nonzero(marked[sets[k]]) for k in near])
+            marked[sets[i]] = False
+            near = near[(both > 0) & (100 * both >= percent * (sizes[i] + sizes[near] - both))]
+            if len(near):
+                trees, first = np.unique(tree[near], return_index=True)
+                links += [(nodes[i], nodes[k]) for k in near[first]]
+                tree[np.isin(tree, trees)] = tree[i]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"node": pairs[:, 0], "other": pairs[:, 1]})
     return run
 
 
+def _blocks(sets: str, shingles: str) -> Column:
+    """The number of blocks for so many sets with so many shingles in all."""
+    return F.ceil(F.greatest(F.col(sets) / BLOCK_SETS, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def compared(nodes: DataFrame) -> DataFrame:
+    """``node, part, bucket, block, low, high``: the groups in which nodes meet.
+    Any two nodes that share a bucket are together in at least one group."""
+    rows = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(
+        F.min("node").alias("first"), F.count("*").alias("n"),
+        F.sum("size").alias("shingles")).where("n > 1")
+    rows = stored(rows.join(shared, "bucket").select(
+        "node", "size", "first", F.struct("bucket", _blocks("n", "shingles").alias("blocks"))
+        .alias("unit")), "buckets")
+    parts = connected(rows.select("node", "first").distinct())
+    placed = stored(rows.groupBy("node").agg(
+        F.first("size").alias("size"), F.collect_list("unit").alias("units"),
+        F.sum("unit.blocks").alias("apart")).join(parts, "node", "left").withColumn(
+        "part", F.coalesce("component", "node")).drop("component"), "parts")
+    # A part is compared as a whole or bucket by bucket, whichever moves less.
+    totals = placed.groupBy("part").agg(
+        F.count("*").alias("n"), F.sum("size").alias("shingles"), F.sum("apart").alias("apart"))
+    totals = totals.withColumn("blocks", _blocks("n", "shingles")).select(
+        "part", "blocks", (F.col("n") * F.col("blocks") <= F.col("apart")).alias("whole"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("bucket"), "blocks"))
+    met = placed.join(totals, "part").select(
+        "node", "part", F.explode(F.when(F.col("whole"), whole).otherwise(F.col("units")))
+        .alias("unit")).select("node", "part", "unit.*")
+    met = met.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.select("node", "part", "bucket", "block", F.least("block", "other").alias("low"),
+                      F.greatest("block", "other").alias("high"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``id_col``, ``n_shingles`` (size of its set),
@@ -132,12 +179,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and ``kept`` (it is that smallest id).
 
     Documents with equal sets are grouped first and stand for one node, so
-    exact copies cost nothing more. A signature's bands put nodes into buckets;
-    in each bucket the node that shares most buckets with others is compared
-    with every member, on whole sets. Groups found so far are then left out and
-    the next such node takes its turn, until ``IDLE_TURNS`` turns in a row find
-    no further link. The
-    pairs compared grow with the rows of a bucket, not with their square.
+    exact copies cost nothing more. A signature's bands put nodes into buckets,
+    and every two nodes that share a bucket are compared on whole sets, unless
+    their sizes rule a link out or other links connect them already. Many nodes
+    are cut into blocks, and each pair of blocks is a group of its own, so no
+    task holds a whole family of near copies.
 
     At similarity 0.8 two nodes share no band with a probability of 4e-6.
 
@@ -152,74 +198,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketch = stored(source.mapInArrow(
         _sketches(words), "id long, n_shingles long, set_a long, set_b long, bands array<long>"),
         "sketches")
-    nodes = sketch.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("size"),
-        F.first("bands").alias("bands"))
-    rows = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(rows.join(shared, "bucket").groupBy("node", "size").agg(
-        F.sum("n").alias("weight"), F.collect_list("bucket").alias("buckets")).select(
-        "node", "size", "weight", F.explode("buckets").alias("bucket")), "buckets")
-
-    waiting = rows.withColumn("component", F.col("node")).withColumn("open", F.lit(True))
-    tried, links, groups, idle = None, None, None, 0
-    while True:
-        hubs = waiting.where("open").groupBy("bucket").agg(F.max(F.struct(
-            "weight", (-F.col("node")).alias("order"), "size", "component")).alias("hub"))
-        hubs = hubs.select("bucket", (-F.col("hub.order")).alias("hub"),
-                           F.col("hub.size").alias("hub_size"),
-                           F.col("hub.component").alias("hub_component"))
-        turn = waiting.join(hubs, "bucket")
-        pairs = turn.where((F.col("component") != F.col("hub_component"))
-                           & (100 * F.least("size", "hub_size")
-                              >= percent * F.greatest("size", "hub_size"))
-                           ).select("hub", F.col("node").alias("member")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["hub", "member"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        members = rows_of(source, "id", pairs.select("member")).select(
-            F.col("id").alias("member"), "text")
-        hubs = rows_of(source, "id", pairs.select("hub").distinct()).select(
-            F.col("id").alias("hub"), F.col("text").alias("hub_text"))
-        found = stored(
-            pairs.join(members, "member").join(hubs, "hub")
-            .select("hub", "member", "hub_text", "text")
-            .mapInArrow(_confirmed(words, percent), "hub long, member long"), "links")
-        turn = turn.select("bucket", "node", "size", "weight", "open", "hub", "component")
-        if found.isEmpty():
-            idle += 1
-            if idle == IDLE_TURNS:
-                break
-        else:
-            idle = 0
-            links = found if links is None else links.unionByName(found)
-            groups = connected(links)
-            turn = turn.drop("component").join(
-                groups.select("node", "component"), "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-        if groups is None:
-            turn = turn.withColumn("hub_component", F.col("hub"))
-        else:
-            turn = turn.join(groups.select(F.col("node").alias("hub"),
-                                           F.col("component").alias("hub_component")),
-                             "hub", "left").withColumn(
-                "hub_component", F.coalesce("hub_component", "hub"))
-        # A bucket is settled when the groups of its hubs hold all of it.
-        turn = turn.withColumn("open", F.col("open")
-                               & (F.col("component") != F.col("hub_component")))
-        left = turn.where("open").select("bucket").distinct()
-        waiting = stored(turn.select("bucket", "node", "size", "weight", "component", "open")
-                         .join(left, "bucket", "left_semi"), "buckets")
-        if waiting.isEmpty():
-            break
+    nodes = stored(sketch.where("n_shingles > 0 and id is not null").groupBy(
+        "set_a", "set_b").agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"),
+                              F.first("bands").alias("bands")).drop("set_a", "set_b"), "nodes")
+    met = stored(compared(nodes), "blocks")
+    texts = rows_of(source, "id", met.select("node").distinct()).select(
+        F.col("id").alias("node"), "text")
+    found = met.join(nodes.select("node", "bands"), "node").join(texts, "node").groupBy(
+        "part", "bucket", "low", "high").applyInArrow(
+        _linked(words, percent), "node long, other long")
+    groups = connected(found)
 
     ids = sketch.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("node"))
-    if groups is not None:
-        ids = ids.join(groups, "node", "left")
-    else:
-        ids = ids.withColumn("component", F.lit(None).cast("long"))
-    ids = ids.select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"),
+    ids = ids.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"),
                      F.lit(True).alias("full"))
     out = sketch.select("id", "n_shingles", "set_a", "set_b",
                         (F.col("n_shingles") > 0).alias("full")).join(

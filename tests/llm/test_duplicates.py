@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 
+from fleetlens.llm import minhash_dedup
 from fleetlens.llm.components import connected
 from fleetlens.llm.embedding_dedup import near_vectors
 from fleetlens.llm.exact_dedup import FuseFilter, exact_duplicates
@@ -69,6 +70,25 @@ def test_near_duplicates(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_nodes_of_a_bucket_all_meet(spark, monkeypatch):
+    draw = random.Random(8)
+    # One large bucket, and a long chain that is cheaper bucket by bucket.
+    bands = {i: [1, 1000 + i] for i in range(25)}
+    bands |= {i: [i, i + 1] + [2000 + draw.randrange(20)] * (i % 9 == 0) for i in range(100, 200)}
+    df = spark.createDataFrame([(i, 10, b) for i, b in bands.items()],
+                               "node long, size int, bands array<long>")
+    monkeypatch.setattr(minhash_dedup, "BLOCK_SETS", 4)
+    groups = {}
+    for r in minhash_dedup.compared(df).collect():
+        groups.setdefault((r.part, r.bucket, r.low, r.high), []).append((r.node, r.block))
+    met = {(a, b) for (_, _, low, high), rows in groups.items()
+           for a, i in rows for b, j in rows if (i, j) == (low, high)}
+    for a in bands:
+        for b in bands:
+            if a < b and set(bands[a]) & set(bands[b]):
+                assert (a, b) in met or (b, a) in met
+
+
 def test_exact_duplicates(spark):
     texts = [*_texts(), "a b", "ab ", "a  b", "\xa0", "\xa0"]
     df = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], DOCS)
