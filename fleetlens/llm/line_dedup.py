@@ -22,7 +22,7 @@ from fleetlens.llm.storage import stored
 from fleetlens.llm.texts import mix, text_chunks, word_hashes
 from fleetlens.sources.tables import read_table
 
-_LINES = "row long, doc long, lines array<long>, words array<int>"
+_LINES = "row long, doc long, lines array<long>, words array<int>, text string"
 
 
 def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,8 +43,9 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[rows], batch.column(1)[rows],
                  pa.ListArray.from_arrays(ends, pa.array(names.view(np.int64))),
-                 pa.ListArray.from_arrays(ends, pa.array(sizes.astype(np.int32)))],
-                ["row", "doc", "lines", "words"])
+                 pa.ListArray.from_arrays(ends, pa.array(sizes.astype(np.int32))),
+                 batch.column(2)[rows]],
+                ["row", "doc", "lines", "words", "text"])
 
 
 def _suffix_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,14 +91,15 @@ def copied_lines(starts: list[int], levels: list[int], words: np.ndarray,
 def repeated_lines(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``n_lines``, ``copied`` (positions from
-    0 of the lines inside later copies of a run) and ``copied_words``.
+    0 of the lines inside later copies of a run), ``copied_words`` and
+    ``cleaned``, the text without those lines.
 
     A run is one or more whole lines, compared word by word in lower case, with
     ``least_words`` words or more in all; its copy in the smallest id, at the
     first position, is the original. Where copies overlap inside a document,
     only the lines before the second copy are sure to stay.
 
-    Null and empty texts have one empty line. Rows that repeat an id are
+    Null and empty texts have one empty line and stay as they are. Rows that repeat an id are
     documents of their own; a null id counts as the smallest. Other columns are
     ignored; an empty table gives an empty result.
     """
@@ -115,20 +117,22 @@ def repeated_lines(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts = [], []
-            for words, starts, levels in zip(*(c.to_pylist() for c in batch.columns[1:]),
+            for words, starts, levels in zip(*(c.to_pylist() for c in batch.columns[1:4]),
                                              strict=True):
                 gone = copied_lines(starts or [], levels or [], np.array(words), least_words)
                 found.append(gone)
                 counts.append(int(np.array(words)[gone].sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(w) for w in batch.column(1)], pa.int32()),
-                 pa.array(found, pa.list_(pa.int32())), pa.array(counts, pa.int64())],
-                ["doc", "n_lines", "copied", "copied_words"])
+                 pa.array(found, pa.list_(pa.int32())), pa.array(counts, pa.int64()),
+                 batch.column(4)],
+                ["doc", "n_lines", "copied", "copied_words", "text"])
 
-    return lines.select("row", "doc", "words").join(copies, "row", "left").select(
-        "doc", "words", "starts", "levels").mapInArrow(
-        run, "doc long, n_lines int, copied array<int>, copied_words long").withColumnRenamed(
-        "doc", id_col)
+    return lines.select("row", "doc", "words", "text").join(copies, "row", "left").select(
+        "doc", "words", "starts", "levels", "text").mapInArrow(
+        run, "doc long, n_lines int, copied array<int>, copied_words long, text string").select(
+        F.col("doc").alias(id_col), "n_lines", "copied", "copied_words",
+        without_lines(F.col("text"), F.col("copied")).alias("cleaned"))
 
 
 def without_lines(text: Column, copied: Column) -> Column:
@@ -140,5 +144,5 @@ def without_lines(text: Column, copied: Column) -> Column:
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the stored documents that repeat a run of another one."""
+    """The stored documents without the lines that repeat a run of another one."""
     return repeated_lines(read_table(spark, root, "documents"))

@@ -157,4 +157,6 @@ def test_repeated_lines(spark):
     got = {r.doc_id: r for r in repeated_lines(df).collect()}
     assert [got[i].copied for i in range(8)] == [[], [0, 1, 2], [], [], [1], [], [], []]
     assert [got[i].n_lines for i in range(8)] == [5, 4, 3, 1, 2, 1, 1, 1]
+    assert [got[i].cleaned for i in range(8)] == [
+        texts[0], "OTHER", texts[2], long_line, "y", None, "", "y"]
     assert repeated_lines(df.limit(0)).count() == 0
