@@ -227,8 +227,10 @@ def write_warc(archives: DataFrame, folder: str, first: Column | None = None,
                            ["payload_digest"], "n", size[0] // 1000)
     revisits = revisits.where((F.col("archive") != F.col("original.archive"))
                               | (F.col("place") != F.col("original.place")))
-    notes = revisits.groupBy(F.col("archive").alias("path")).agg(F.collect_list(F.struct(
-        "place", "original.record_id", "original.uri", "original.date")).alias("revisits"))
+    # A stored table has a known size: Spark broadcasts a small one, and the archives stay put.
+    notes = stored(revisits.groupBy(F.col("archive").alias("path")).agg(F.collect_list(F.struct(
+        "place", "original.record_id", "original.uri", "original.date")).alias("revisits")),
+        "revisits")
     records = archives.join(notes, "path", "left").mapInArrow(_converted, "record binary")
     per_file = max(1, FILE_BYTES * size[0] // (size[1] + 500 * size[0] + 1))
     records.select(F.col("record").cast("string")).write.option("lineSep", END).option(
