@@ -43,8 +43,8 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest
 # A WARC file is read as one value, so files are cut at about this size.
 FILE_BYTES = 32 << 20
 BATCH_BYTES = 16 << 20
-HEADS = ("archive string, place long, record_id string, type string, uri string, date string, "
-         "head string, payload_bytes long, payload_digest string, truncated boolean")
+HEADS = ("archive string, place long, type string, uri string, date string, head string, "
+         "payload_bytes long, payload_digest string, truncated boolean")
 RECORDS = ("record_id string, type string, uri string, date string, head string, "
            "payload_bytes long, payload_digest string, refers_to string, intact boolean, "
            "payload binary")
@@ -155,10 +155,10 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
                 for place, record in enumerate(arc_records(content.as_py() or b"")):
                     head, payload = _parted(record.body)
-                    yield (archive, place, _record_id(archive, place), _type(record, head),
-                           record.uri, record.date, head.decode("utf-8", "replace"),
-                           len(payload), _digest(payload), record.truncated)
-    yield from _batches(rows(), _arrow(HEADS), 6)
+                    yield (archive, place, _type(record, head), record.uri, record.date,
+                           head.decode("utf-8", "replace"), len(payload), _digest(payload),
+                           record.truncated)
+    yield from _batches(rows(), _arrow(HEADS), 5)
 
 
 def _header(lines: dict[str, str | None]) -> bytes:
@@ -191,7 +191,7 @@ def _converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             None if kind == "warcinfo" else f"sha1:{_digest(payload)}",
                         "WARC-Truncated": "unspecified" if record.truncated else None,
                         "WARC-Profile": SAME_PAYLOAD if first else None,
-                        "WARC-Refers-To": first and f"<{first['record_id']}>",
+                        "WARC-Refers-To": first and f"<{_record_id(first['archive'], first['first'])}>",
                         "WARC-Refers-To-Target-URI": first and first["uri"],
                         "WARC-Refers-To-Date": first and first["date"],
                         "Content-Type": media,
@@ -217,20 +217,23 @@ def write_warc(archives: DataFrame, folder: str, first: Column | None = None,
     heads = stored(archives.mapInArrow(_heads, HEADS), "arc-heads")
     able = heads.where((F.col("type") == "response") & ~F.col("truncated")
                        & (F.col("payload_bytes") >= least_bytes))
-    able = able.select("payload_digest", "archive", "place", F.struct(
-        (F.col("date") if first is None else first).alias("first"), "archive", "place",
-        "record_id", "uri", "date").alias("own"))
-    groups = able.groupBy("payload_digest").agg(
-        F.min("own").alias("original"), F.count("*").alias("n")).where("n > 1")
+    keys = able.select("payload_digest", "archive", "place",
+                       (F.col("date") if first is None else first).alias("order"))
+    # Stored tables have a known size: Spark broadcasts small ones, and the rest stays put.
+    groups = stored(keys.groupBy("payload_digest").agg(
+        F.min(F.struct("order", "archive", "place")).alias("original"),
+        F.count("*").alias("n")).where("n > 1"), "payloads")
+    originals = groups.select("payload_digest", "n", "original.archive", "original.place").join(
+        heads.select("archive", "place", "uri", "date").distinct(), ["archive", "place"]).select(
+        "payload_digest", "n", F.struct("archive", F.col("place").alias("first"), "uri",
+                                        "date").alias("original"))
     size = heads.agg(F.count("*"), F.coalesce(F.sum("payload_bytes"), F.lit(0))).first()
-    revisits = join_groups(able.select("payload_digest", "archive", "place"), groups,
+    revisits = join_groups(keys.drop("order"), stored(originals, "originals"),
                            ["payload_digest"], "n", size[0] // 1000)
     revisits = revisits.where((F.col("archive") != F.col("original.archive"))
-                              | (F.col("place") != F.col("original.place")))
-    # A stored table has a known size: Spark broadcasts a small one, and the archives stay put.
-    notes = stored(revisits.groupBy(F.col("archive").alias("path")).agg(F.collect_list(F.struct(
-        "place", "original.record_id", "original.uri", "original.date")).alias("revisits")),
-        "revisits")
+                              | (F.col("place") != F.col("original.first")))
+    notes = stored(revisits.groupBy(F.col("archive").alias("path")).agg(F.collect_list(
+        F.struct("place", "original.*")).alias("revisits")), "revisits")
     records = archives.join(notes, "path", "left").mapInArrow(_converted, "record binary")
     per_file = max(1, FILE_BYTES * size[0] // (size[1] + 500 * size[0] + 1))
     records.select(F.col("record").cast("string")).write.option("lineSep", END).option(
@@ -274,12 +277,12 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = False) -> DataF
 
     files = spark.read.format("binaryFile").load(folder).select("content")
     records = stored(files.mapInArrow(parsed, RECORDS), "warc-records")
-    wanted = records.where("refers_to is not null").groupBy("refers_to").agg(
-        F.count("*").alias("n"))
+    wanted = stored(records.where("refers_to is not null").groupBy("refers_to").agg(
+        F.count("*").alias("n")), "referred")
     originals = records.select(
         F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("first_bytes"),
         F.col("payload").alias("first_payload"), F.col("head").alias("first_head"))
-    found = join_groups(records, wanted.join(originals, "refers_to"), ["refers_to"], "n",
-                        records.count() // 1000)
+    originals = stored(wanted.join(originals, "refers_to"), "originals")
+    found = join_groups(records, originals, ["refers_to"], "n", records.count() // 1000)
     return found.withColumn("payload_bytes", F.coalesce("payload_bytes", "first_bytes")).withColumn(
         "payload", F.coalesce("payload", "first_payload")).drop("n", "first_bytes", "first_payload")
