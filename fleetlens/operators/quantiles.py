@@ -1,126 +1,62 @@
-"""Exact quantiles without gathering a group's values in one place.
+"""Exact quantiles from counted values.
 
-Spark's exact ``percentile`` keeps one count per distinct value of a group in
-a single aggregation buffer; for a continuous column of a very large table
-that buffer is the whole column. ``exact_quantiles`` instead selects:
-
-1. a quantile sketch (``percentile_approx``) brackets each wanted rank with a
-   narrow value window, whose width in rows is a small multiple of
-   ``n / accuracy``;
-2. one pass counts the rows below each window and keeps only the rows inside;
-3. the few rows inside are ranked, and the order statistics around the wanted
-   position are interpolated linearly, exactly as ``percentile`` does.
-
-If a sketch window ever misses its rank (it should not), the job falls back
-to Spark's exact ``percentile`` for the whole computation.
+Equal values are counted first, so a value that fills half a table is one row. The
+counts are then added up in value order, range by range, and the order statistics
+around each wanted position are read off and interpolated linearly, as Spark's
+``percentile`` does. No task holds a whole group.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize
+from fleetlens.operators.order import join_groups, running_total
 
 
-def exact_quantiles(df: DataFrame, value: str, qs: list[float], groups: list[str],
-                    accuracy: int = 100_000, out: str = "quantiles") -> DataFrame:
-    """One row per group with ``out``: the exact, linearly interpolated
-    quantiles of the non-null ``value`` at ``qs``."""
-    v = F.col(value)
-    # The values are read by several passes below; compute them once.
-    rows = materialize(df.where(v.isNotNull()).select(*groups, v.cast("double").alias("_v")))
-    margin = 3.0 / accuracy
-    fractions = []
-    for q in qs:
-        fractions += [max(0.0, q - margin), min(1.0, q + margin)]
-    stats = rows.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", fractions, accuracy).alias("_b"))
-    # Position of each quantile: (n - 1) * q, 0-based; ranks below are 1-based.
-    per_q = stats.select(
-        *groups, "_n", F.explode(F.arrays_zip(
-            F.array(*[F.lit(i) for i in range(len(qs))]).alias("i"),
-            F.array(*[F.lit(q) for q in qs]).alias("q"),
-            F.array(*[F.col("_b")[2 * i] for i in range(len(qs))]).alias("lo"),
-            F.array(*[F.col("_b")[2 * i + 1] for i in range(len(qs))]).alias("hi"))).alias("z"))
-    per_q = per_q.select(*groups, "_n", "z.i", "z.q", "z.lo", "z.hi").withColumn(
-        "_pos", (F.col("_n") - 1) * F.col("q")).withColumn(
-        "_r_lo", F.floor("_pos").cast("long") + 1).withColumn(
-        "_r_hi", F.ceil("_pos").cast("long") + 1)
-    # Each row meets its group's |qs| windows: a fixed, small fan-out.
-    joined = rows.join(per_q, groups)
-    below = joined.groupBy(*groups, "i").agg(
-        F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("_below"),
-        F.count(F.when((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")), 1))
-        .alias("_inside"))
-    inside = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    order = Window.partitionBy(*groups, "i").orderBy("_v")
-    ranked = inside.withColumn("_rn", F.row_number().over(order)).join(below, groups + ["i"])
-    rank = F.col("_below") + F.col("_rn")
-    picks = ranked.groupBy(*groups, "i").agg(
-        F.max(F.when(rank == F.col("_r_lo"), F.col("_v"))).alias("_v_lo"),
-        F.max(F.when(rank == F.col("_r_hi"), F.col("_v"))).alias("_v_hi"))
-    check = per_q.join(below, groups + ["i"], "left")
-    missed = check.where(F.coalesce(F.col("_below"), F.lit(0)) + 1 > F.col("_r_lo")) \
-        .union(check.where(F.coalesce(F.col("_below"), F.lit(0))
-                           + F.coalesce(F.col("_inside"), F.lit(0)) < F.col("_r_hi")))
-    if missed.limit(1).count() > 0:
-        exact = rows.groupBy(*groups).agg(F.percentile("_v", qs).alias(out))
-        return stats.select(*groups).join(exact, groups, "left")
-    values = per_q.join(picks, groups + ["i"], "left").withColumn(
-        "_x", F.col("_v_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v_hi") - F.col("_v_lo")))
-    result = values.groupBy(*groups).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "_x"))),
-                    lambda s: s["_x"]).alias(out))
-    return stats.select(*groups).join(result, groups, "left")
+def _counted(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    """Each distinct value with its count ``n`` and the ``before`` lower ones."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(
+        *groups, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("n"))
+    return running_total(counts, groups, ["_v"], "n")
 
 
-def exact_quantiles_of_column(df: DataFrame, value: str, qs: list[float],
-                              accuracy: int = 100_000) -> list[float] | None:
-    """Exact quantiles of a whole column as driver-side scalars (None when the
-    column has no value); same selection as ``exact_quantiles``."""
-    v = F.col(value).cast("double")
-    rows = df.where(F.col(value).isNotNull()).select(v.alias("_v"))
-    margin = 3.0 / accuracy
-    fractions = []
-    for q in qs:
-        fractions += [max(0.0, q - margin), min(1.0, q + margin)]
-    head = rows.agg(F.count(F.lit(1)).alias("n"),
-                    F.percentile_approx("_v", fractions, accuracy).alias("b")).first()
-    n = head["n"]
-    if not n:
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], groups: list[str],
+                    out: str = "quantiles") -> DataFrame:
+    """One row per group with ``out``: the exact, linearly interpolated quantiles of
+    the non-null ``value`` at ``qs``. Groups must not be null."""
+    counted = _counted(df, value, groups)
+    upto = F.col("before") + F.col("n")
+    sizes = counted.groupBy(*groups).agg(F.max(upto).alias("_size"))
+    placed = join_groups(counted, sizes, groups, "_size")
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("before") <= position) & (position < upto), F.col("_v")))
+
+    places = [(F.col("_size") - 1) * F.lit(q) for q in qs]
+    picked = placed.groupBy(*groups, "_size").agg(
+        *[at(F.floor(place)).alias(f"_lo{i}") for i, place in enumerate(places)],
+        *[at(F.ceil(place)).alias(f"_hi{i}") for i, place in enumerate(places)])
+    return picked.select(*groups, F.array(*[
+        F.col(f"_lo{i}") + (place - F.floor(place)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+        for i, place in enumerate(places)]).alias(out))
+
+
+def exact_quantiles_of_column(df: DataFrame, value: str, qs: list[float]) -> list[float] | None:
+    """Exact quantiles of a whole column as driver-side scalars, or None when the
+    column has no value."""
+    counted = _counted(df, value, [])
+    upto = F.col("before") + F.col("n")
+    size = counted.agg(F.max(upto)).first()[0]
+    if not size:
         return None
-    bounds = [(head["b"][2 * i], head["b"][2 * i + 1]) for i in range(len(qs))]
-    counts = rows.agg(*[F.count(F.when(F.col("_v") < lo, 1)).alias(f"below{i}")
-                        for i, (lo, _) in enumerate(bounds)],
-                      *[F.count(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), 1))
-                        .alias(f"inside{i}") for i, (lo, hi) in enumerate(bounds)]).first()
-    wanted = []
-    for i, q in enumerate(qs):
-        pos = (n - 1) * q
-        r_lo, r_hi = math.floor(pos) + 1, math.ceil(pos) + 1
-        below, inside = counts[f"below{i}"], counts[f"inside{i}"]
-        if below + 1 > r_lo or below + inside < r_hi:
-            exact = rows.agg(F.percentile("_v", qs).alias("e")).first()["e"]
-            return list(exact)
-        wanted.append((i, pos, below, r_lo, r_hi))
-    windows = F.filter(F.array(*[
-        F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.lit(i))
-        for i, (lo, hi) in enumerate(bounds)]), lambda x: x.isNotNull())
-    inside_rows = rows.select("_v", F.explode(windows).alias("i"))
-    order = Window.partitionBy("i").orderBy("_v")
-    ranked = inside_rows.withColumn("_rn", F.row_number().over(order))
-    cond = F.lit(False)
-    for i, _, below, r_lo, r_hi in wanted:
-        cond = cond | ((F.col("i") == i) & F.col("_rn").isin(r_lo - below, r_hi - below))
-    below_of = {w[0]: w[2] for w in wanted}
-    picks = {(r["i"], below_of[r["i"]] + r["_rn"]): r["_v"] for r in ranked.where(cond).collect()}
-    out = []
-    for i, pos, below, r_lo, r_hi in wanted:
-        lo_v, hi_v = picks[(i, r_lo)], picks[(i, r_hi)]
-        out.append(lo_v + (pos - math.floor(pos)) * (hi_v - lo_v))
-    return out
-
+    places = [(size - 1) * q for q in qs]
+    wanted = sorted({f(place) for place in places for f in (math.floor, math.ceil)})
+    found = counted.agg(*[F.max(F.when((F.col("before") <= w) & (upto > w), F.col("_v")))
+                          for w in wanted]).first()
+    value_at = dict(zip(wanted, found, strict=True))
+    return [value_at[math.floor(p)] + (p - math.floor(p)) * (value_at[math.ceil(p)]
+                                                              - value_at[math.floor(p)])
+            for p in places]

@@ -1,119 +1,92 @@
-"""Exact ranks and group statistics that survive skewed groups.
+"""Exact ranks and group statistics in groups of any size.
 
-Peer statistics rank a metric inside groups such as ``(type, year)`` or just
-``year``. A window partitioned by such a key sends a whole group to one task;
-with a handful of years that is a handful of tasks for the whole panel, and a
-hot group can hold a third of all rows.
+A window partitioned by a group such as ``(type, year)`` or just ``year`` sends the
+whole group to one task. ``with_group_ranks`` instead deals all rows to ranges of
+the metric, ranks them within ``(range, group)``, and shifts these ranks by the
+group's rows in lower ranges. Rows with equal values may lie in several ranges, so
+neither a huge group nor a huge tie meets in one task; how many equal values lie in
+the neighbouring ranges is then counted in. The ranges are those of Spark's range
+shuffle, at every size.
 
-``group_rank_stats`` therefore has two plans:
-
-* ``n_splits <= 1``: one window partitioned by the group key (cheapest when
-  the panel is small enough for a group to fit one task).
-* ``n_splits > 1``: each group is cut into value ranges at approximate
-  quantiles. Rows are ranked inside ``(group, range)`` and shifted by the
-  count of rows in lower ranges of the group. The cut points only decide
-  where rows go; equal values always share a range, so ranks stay exact.
-  Group size, mean and standard deviation come from a grouped aggregate that
-  Spark pre-aggregates on the map side.
-
-Either plan adds these columns:
+Several groupings of the same metric share one range shuffle. For each prefix ``p``
+these columns are added:
 
 * ``{p}n``    -- count of non-null metric values in the row's group,
 * ``{p}mean`` -- their mean, ``{p}sd`` their population standard deviation,
 * ``{p}rank`` -- 1 + number of group values strictly below the row's value,
 * ``{p}le``   -- number of group values less than or equal to the row's value.
 
-Rows with a null group part get nulls everywhere; rows with a null metric get
-the group's statistics but null ranks. Rows whose results are null are spread
-over partitions by a hash of the row, so they cannot form a hot partition.
+Rows with a null group part get nulls everywhere; rows with a null metric get the
+group's statistics but null ranks.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-ROWS_PER_SPLIT = 2_000_000
-# Buckets over which rows with null results are spread.
-SPREAD = 4096
-
-
-def splits_for_rows(n_rows: int, rows_per_split: int = ROWS_PER_SPLIT) -> int:
-    """Number of value ranges per group so that a range fits one task."""
-    return max(1, math.ceil(n_rows / rows_per_split))
-
-
-def _keys_present(keys: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
-
-
-def _spread(df: DataFrame, keep: Column) -> Column:
-    """0 for rows that belong to their group's partition; otherwise one of
-    ``SPREAD`` buckets from a hash of the whole row, so that rows whose
-    results are null anyway (null group part, null metric) never pile up in a
-    single partition."""
-    return F.when(keep, F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPREAD)) + 1)
-
-
-def group_rank_stats(df: DataFrame, keys: list[str], metric: str, prefix: str = "_g",
-                     n_splits: int = 1, with_moments: bool = True,
-                     accuracy: int | None = None) -> DataFrame:
-    """Add exact rank and group statistics of ``metric`` within ``keys``.
-
-    One pass over ``df``: rows with a null group part are spread over
-    partitions and masked instead of being split off and unioned back.
-    """
-    n_col, mean_col, sd_col = f"{prefix}n", f"{prefix}mean", f"{prefix}sd"
-    rank_col, le_col = f"{prefix}rank", f"{prefix}le"
+from pyspark.sql import types as T
+
+from fleetlens.session import materialize
+
+
+def _present(keys: list[str]) -> Column:
+    return reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+
+
+def _pieces(ranked: DataFrame, keys: list[str], m: Column, p: str) -> DataFrame:
+    """One row per range and group in it: the group's statistics, and what lower and
+    higher ranges add to the ranks found inside the range."""
+    rank = F.when(m.isNotNull(), F.col(f"{p}rank"))
+    le = F.when(m.isNotNull(), F.col(f"{p}le"))
+    pieces = ranked.where(_present(keys)).groupBy("_range", *keys).agg(
+        F.count(m).alias("n"), F.min(m).alias("lo"), F.max(m).alias("hi"),
+        F.min(le).alias("n_lo"), (F.max(le) - F.max(rank) + 1).alias("n_hi"),
+        F.avg(m).alias("mean"), F.var_pop(m).alias("var"))
+    whole = Window.partitionBy(*keys)
+    order = whole.orderBy("_range")
+    before = (Window.unboundedPreceding, -1)
+    # Equal values at the end of earlier pieces, and at the start of later ones.
+    ending = F.sum("n_hi").over(Window.partitionBy(*keys, "hi").orderBy("_range"))
+    starting = F.sum("n_lo").over(Window.partitionBy(*keys, "lo").orderBy(F.desc("_range")))
+    pieces = pieces.withColumn("ending", ending).withColumn("starting", starting).select(
+        "_range", *keys, "lo", "hi",
+        F.coalesce(F.sum("n").over(order.rowsBetween(*before)), F.lit(0)).alias("below"),
+        F.when(F.lag("hi").over(order) == F.col("lo"), F.lag("ending").over(order)).alias("tie_lo"),
+        F.when(F.lead("lo").over(order) == F.col("hi"),
+               F.lead("starting").over(order)).alias("tie_hi"),
+        F.sum("n").over(whole).alias(f"{p}n"), "n", "mean", "var",
+        F.when(F.min("lo").over(whole) == F.max("hi").over(whole), 0.0).alias("flat"))
+    mean = F.try_divide(F.sum(F.col("n") * F.col("mean")).over(whole), F.col(f"{p}n"))
+    pieces = pieces.withColumn(f"{p}mean", mean)
+    square = F.col("n") * (F.col("var") + F.pow(F.col("mean") - F.col(f"{p}mean"), 2))
+    spread = F.sqrt(F.try_divide(F.sum(square).over(whole), F.col(f"{p}n")))
+    return pieces.withColumn(f"{p}sd", F.coalesce("flat", spread)).drop("n", "mean", "var", "flat")
+
+
+def with_group_ranks(df: DataFrame, metric: str, groupings: dict[str, list[str]]) -> DataFrame:
+    """Add the rank and group columns of ``metric`` for each ``prefix: keys``."""
     m = F.col(metric)
-    present = _keys_present(keys)
-    valued = present & m.isNotNull()
-
-    if n_splits <= 1:
-        d = df.withColumn("_nk", _spread(df, present))
-        group = Window.partitionBy(*keys, "_nk")
-        ordered = group.orderBy(m.asc_nulls_last())
-        out = d.withColumn(n_col, F.when(present, F.count(m).over(group)))
-        if with_moments:
-            out = (out.withColumn(mean_col, F.when(present, F.avg(m).over(group)))
-                      .withColumn(sd_col, F.when(present, F.stddev_pop(m).over(group))))
-        out = (out.withColumn(rank_col, F.when(valued, F.rank().over(ordered)).cast("long"))
-                  .withColumn(le_col, F.when(valued, F.count(m).over(ordered))))
-        return out.drop("_nk")
-
-    fractions = [i / n_splits for i in range(1, n_splits)]
-    acc = accuracy or max(10_000, 20 * n_splits)
-    aggs = [F.count(m).alias(n_col),
-            F.percentile_approx(m, fractions, acc).alias("_cuts")]
-    if with_moments:
-        aggs += [F.avg(m).alias(mean_col), F.stddev_pop(m).alias(sd_col)]
-    stats = df.where(present).groupBy(*keys).agg(*aggs)
-    # Null group parts never match in the equi-join, so those rows get nulls.
-    joined = df.join(stats, keys, "left")
-    joined = (joined
-              .withColumn("_range", F.when(valued, F.size(F.filter(
-                  F.array_distinct("_cuts"), lambda c: c < m)))).drop("_cuts")
-              .withColumn("_nk", _spread(joined.drop("_cuts"), valued)))
-    counts = (joined.where(valued).groupBy(*keys, "_range")
-              .agg(F.count(F.lit(1)).alias("_cnt")))
-    below = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_range",
-                            F.coalesce(F.sum("_cnt").over(below), F.lit(0)).alias("_offset"))
-    in_range = Window.partitionBy(*keys, "_range", "_nk").orderBy(m.asc_nulls_last())
-    ranked = (joined
-              .withColumn("_r", F.rank().over(in_range))
-              .withColumn("_c", F.count(m).over(in_range))
-              .join(offsets, keys + ["_range"], "left")
-              .withColumn(rank_col, F.when(valued, F.col("_offset") + F.col("_r")).cast("long"))
-              .withColumn(le_col, F.when(valued, F.col("_offset") + F.col("_c")).cast("long")))
-    return ranked.drop("_r", "_c", "_offset", "_range", "_nk")
+    first, *others = groupings.values()
+    shared = [k for k in first if all(k in keys for keys in others)]
+    hashed = F.xxhash64(*[f.name for f in df.schema if not isinstance(f.dataType, T.MapType)])
+    ranked = df.repartitionByRange(*shared, m, hashed).withColumn(
+        "_range", F.spark_partition_id()).repartition("_range")
+    for p, keys in groupings.items():
+        local = Window.partitionBy("_range", *keys).orderBy(m.asc_nulls_last())
+        ranked = ranked.withColumn(f"{p}rank", F.rank().over(local).cast("long")).withColumn(
+            f"{p}le", F.count(m).over(local))
+    ranked = out = materialize(ranked)
+    for p, keys in groupings.items():
+        valued = m.isNotNull() & _present(keys)
+        lower = F.when(m == F.col("lo"), F.coalesce("tie_lo", F.lit(0))).otherwise(0)
+        upper = F.when(m == F.col("hi"), F.coalesce("tie_hi", F.lit(0))).otherwise(0)
+        out = out.join(_pieces(ranked, keys, m, p), ["_range", *keys], "left").withColumn(
+            f"{p}rank", F.when(valued, F.col("below") + F.col(f"{p}rank") - lower)).withColumn(
+            f"{p}le", F.when(valued, F.col("below") + F.col(f"{p}le") + upper)).drop(
+            "lo", "hi", "below", "tie_lo", "tie_hi")
+    return out.drop("_range")
 
 
 def average_rank_fraction(prefix: str = "_g") -> Column:

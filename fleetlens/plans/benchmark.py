@@ -7,12 +7,12 @@ z-score -> ranks. The smaller jobs expose each step on the same kept rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import clustering, features, neighbours, panel, peers
-from fleetlens.plans.common import load, rank_splits
+from fleetlens.plans.common import load
+from fleetlens.session import materialize
 
 KEY = ["entity_id", "year"]
 
@@ -107,8 +107,7 @@ def cluster_assign(spark: SparkSession, root: str,
 def cluster_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """Percentile and z-score within (cluster, year) instead of structural peers."""
     base = clustering.assign_clusters(_base(spark, root))
-    scored = peers.with_peer_scores(base, keys=["cluster", "year"],
-                                    n_splits=rank_splits(spark, _entity_year(spark, root)))
+    scored = peers.with_peer_scores(base, keys=["cluster", "year"])
     return scored.select(*KEY, "cluster", "percentile_co2", "zscore_co2")
 
 
@@ -116,29 +115,25 @@ def cluster_benchmark(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Average-rank percentile of CO2 per km among structural peers."""
-    banded = _banded(spark, root)
-    out = peers.with_peer_scores(banded, n_splits=rank_splits(spark, _entity_year(spark, root)))
+    out = peers.with_peer_scores(_banded(spark, root))
     return out.select(*KEY, "percentile_co2")
 
 
 def peer_zscore(spark: SparkSession, root: str) -> DataFrame:
     """Population z-score of CO2 per km among structural peers."""
-    banded = _banded(spark, root)
-    out = peers.with_peer_scores(banded, n_splits=rank_splits(spark, _entity_year(spark, root)))
+    out = peers.with_peer_scores(_banded(spark, root))
     return out.select(*KEY, "zscore_co2")
 
 
 def rank_in_type(spark: SparkSession, root: str) -> DataFrame:
     """Rank of CO2 per km within (type, year), lowest first."""
-    out = peers.with_rank_in_type(_base(spark, root, ["type"]),
-                                  n_splits=rank_splits(spark, _entity_year(spark, root)))
+    out = peers.with_rank_in_type(_base(spark, root, ["type"]))
     return out.select(*KEY, "rank_in_type")
 
 
 def rank_global(spark: SparkSession, root: str) -> DataFrame:
     """Rank of CO2 per km within the year, lowest first."""
-    out = peers.with_rank_global(_base(spark, root, MEASURES_ONLY),
-                                 n_splits=rank_splits(spark, _entity_year(spark, root)))
+    out = peers.with_rank_global(_base(spark, root, MEASURES_ONLY))
     return out.select(*KEY, "rank_global")
 
 
@@ -149,8 +144,7 @@ def peer_group_label(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_fallback(spark: SparkSession, root: str, min_group: int = 5) -> DataFrame:
     """Scores against a widened age pool for rows of small peer groups."""
-    out = peers.with_peer_fallback(_banded(spark, root), min_group=min_group,
-                                   n_splits=rank_splits(spark, _entity_year(spark, root)))
+    out = peers.with_peer_fallback(_banded(spark, root), min_group=min_group)
     return out.select(*KEY, "widened", "pool_size", "percentile_co2", "zscore_co2")
 
 
@@ -160,26 +154,29 @@ BENCHMARK_COLUMNS = ["entity_id", "year", "operator_id", "type", "size", "age",
                      "rank_in_type", "rank_global"]
 
 
-def benchmark_frame(entity_year: DataFrame, n_splits: int = 1,
+def benchmark_frame(entity_year: DataFrame,
                     centres: list[tuple[float, float]] | None = None) -> DataFrame:
     """All peer analytics columns for every kept vehicle-year."""
-    # The kept panel feeds the size edges, the k-means fit and the final plan:
-    # compute it once and keep it (spilling to disk when large).
-    base = panel.analysis_base(entity_year).persist(StorageLevel.MEMORY_AND_DISK)
-    banded = features.with_age_bucket(features.with_size_bucket(base))
-    lagged = features.with_lag(banded)
+    # The kept panel feeds the size edges, the k-means fit and the ranks.
+    base = materialize(panel.analysis_base(entity_year))
     if centres is None:
         centres = [c["centre"] for c in _fitted(base)]
-    clustered = clustering.assign_clusters(lagged, centres)
-    scored = peers.with_peer_scores(clustered, n_splits=n_splits)
-    ranked = peers.with_rank_global(peers.with_rank_in_type(scored, n_splits), n_splits)
-    return ranked.select(*BENCHMARK_COLUMNS)
+    scored = score_frame(features.with_lag(base))
+    return clustering.assign_clusters(scored, centres).select(*BENCHMARK_COLUMNS)
+
+
+def score_frame(base: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    """Bands, peer scores and ranks of kept rows, or of those of some ``years``
+    only: size bands compare all years, peers and ranks stay within one."""
+    banded = features.with_age_bucket(features.with_size_bucket(base))
+    if years is not None:
+        banded = banded.join(years, "year", "left_semi")
+    return peers.with_scores_and_ranks(banded)
 
 
 def peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """The whole peer analytics run, one row per kept vehicle-year."""
-    ey = _entity_year(spark, root)
-    return benchmark_frame(ey, n_splits=rank_splits(spark, ey))
+    return benchmark_frame(_entity_year(spark, root))
 
 
 def nearest_peers(spark: SparkSession, root: str, k: int = 5, cell: float = 2.0) -> DataFrame:
@@ -221,14 +218,13 @@ def self_anomaly(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
 
 def peer_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Extreme percentile within a peer group of at least five."""
-    out = peers.with_peer_anomaly(_banded(spark, root),
-                                  n_splits=rank_splits(spark, _entity_year(spark, root)))
+    out = peers.with_peer_anomaly(_banded(spark, root))
     return out.select(*KEY, "group_size", "peer_flag")
 
 
-def anomaly_frame(banded: DataFrame, n_splits: int = 1) -> DataFrame:
+def anomaly_frame(banded: DataFrame) -> DataFrame:
     """Self, peer and combined flags on banded rows."""
-    flagged = peers.with_peer_anomaly(features.with_self_baseline(banded), n_splits=n_splits)
+    flagged = peers.with_peer_anomaly(features.with_self_baseline(banded))
     return flagged.withColumn(
         "anomaly_flag",
         F.coalesce(F.col("self_flag"), F.lit(False)) & F.coalesce(F.col("peer_flag"), F.lit(False)))
@@ -236,7 +232,7 @@ def anomaly_frame(banded: DataFrame, n_splits: int = 1) -> DataFrame:
 
 def combined_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Anomalous against both the vehicle's history and its peers."""
-    out = anomaly_frame(_banded(spark, root), rank_splits(spark, _entity_year(spark, root)))
+    out = anomaly_frame(_banded(spark, root))
     return out.select(*KEY, "anomaly_flag")
 
 

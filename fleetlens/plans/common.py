@@ -1,14 +1,11 @@
-"""Shared loading and sizing for the jobs."""
+"""Shared loading of stored tables for the jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators.ranking import splits_for_rows
 from fleetlens.sources.tables import read_table
 
-SPLITS_CONF = "fleetlens.rank.splits"
-
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored table, spread over the cluster's cores when the files
@@ -20,16 +17,3 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
-
-
-def rank_splits(spark: SparkSession, source: DataFrame) -> int:
-    """Value ranges per group for exact ranking (see ``operators.ranking``).
-
-    Taken from the session setting ``fleetlens.rank.splits`` when present,
-    else sized from the source row count (a metadata-light count of the
-    scanned table) so that one range stays within one task.
-    """
-    configured = spark.conf.get(SPLITS_CONF, None)
-    if configured:
-        return max(1, int(configured))
-    return splits_for_rows(source.count())

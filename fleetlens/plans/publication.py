@@ -305,8 +305,7 @@ def parquet_snapshot(spark: SparkSession, root: str, file_path: str = PUBLICATIO
     return union.groupBy("table", "path").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def publication_peer_benchmark(spark: SparkSession, root: str, file_path: str = PUBLICATION,
-                               n_splits: int = 1) -> DataFrame:
+def publication_peer_benchmark(spark: SparkSession, root: str, file_path: str = PUBLICATION) -> DataFrame:
     """Ships of the publication against their peers: CO2 per distance
     percentile, z-score and rank within ship type and reporting period.
 
@@ -319,7 +318,7 @@ def publication_peer_benchmark(spark: SparkSession, root: str, file_path: str =
     panel = panel_frame(_pub(spark, root, file_path))
     kept = panel.where((F.col("km") > 0) & (F.col("fuel") > 0)).withColumn(
         "co2_per_km", F.try_divide(F.col("co2"), F.col("km")))
-    scored = peers.with_peer_scores(kept, keys=["type", "year"], n_splits=n_splits)
-    ranked = peers.with_rank(scored, ["type", "year"], "rank_in_type", n_splits=n_splits)
-    return ranked.select("entity_id", "year", "type", "operator_id", "co2_per_km",
+    scored = peers.with_peer_scores(kept, keys=["type", "year"],
+                                    rank_out="rank_in_type")
+    return scored.select("entity_id", "year", "type", "operator_id", "co2_per_km",
                          "percentile_co2", "zscore_co2", "rank_in_type")

@@ -7,14 +7,13 @@ operators and years rather than the number of vehicle-years.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import features, neighbours, panel, peers
 from fleetlens.plans.benchmark import KEPT_PANEL_SQL
-from fleetlens.plans.common import load, rank_splits
-from fleetlens.session import run_folder
+from fleetlens.plans.common import load
+from fleetlens.session import materialize, run_folder
 from fleetlens.sources.tables import write_table
 
 OP_YEAR = ["operator_id", "year"]
@@ -22,10 +21,8 @@ OP_YEAR = ["operator_id", "year"]
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows with intensities. Rollups read them in several branches
-    (group sizes, stability, boards, comparisons), so they are computed once
-    and kept, spilling to disk when large."""
-    return panel.analysis_base(load(spark, root, "entity_year")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    (group sizes, stability, boards, comparisons), so they are computed once."""
+    return materialize(panel.analysis_base(load(spark, root, "entity_year")))
 
 
 def _with_operator(df: DataFrame) -> DataFrame:
@@ -117,10 +114,8 @@ def operator_vs_fleet_frame(scored: DataFrame) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    ey = load(spark, root, "entity_year")
-    banded = features.with_age_bucket(features.with_size_bucket(panel.analysis_base(ey)))
-    return peers.with_peer_scores(banded, n_splits=rank_splits(spark, ey)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    banded = features.with_age_bucket(features.with_size_bucket(_base(spark, root)))
+    return peers.with_peer_scores(banded)
 
 
 def operator_vs_fleet(spark: SparkSession, root: str) -> DataFrame:

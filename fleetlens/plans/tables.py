@@ -3,14 +3,13 @@ refreshes, panel merges and appends, and JSON payloads for other systems."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators import clustering, features, panel, peers
 from fleetlens.plans import benchmark, forecasts
-from fleetlens.plans.common import load, rank_splits
+from fleetlens.plans.common import load
 from fleetlens.session import materialize, run_folder
 from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA
 
@@ -25,18 +24,18 @@ FEATURE_COLUMNS = ["entity_id", "year", "co2_per_km", "fuel_per_km", "zscore_co2
                    "trend_co2_3y", "peer_group", "cluster_id", "created_at"]
 
 
-def features_frame(entity_year: DataFrame, n_splits: int = 1) -> DataFrame:
+def features_frame(entity_year: DataFrame) -> DataFrame:
     """Per kept vehicle-year features under the feature table's names.
 
     The per-vehicle time features share one window (partitioned by vehicle,
     ordered by year), so they cost a single shuffle together.
     """
-    base = panel.analysis_base(entity_year)
+    base = materialize(panel.analysis_base(entity_year))
     banded = features.with_age_bucket(features.with_size_bucket(base))
     timed = features.with_trends(features.with_previous_year(banded), out_all=None)
     centres = [c["centre"] for c in clustering.fit_centres(base)]
     clustered = clustering.assign_clusters(timed, centres)
-    scored = peers.with_peer_scores(clustered, n_splits=n_splits)
+    scored = peers.with_peer_scores(clustered)
     m = F.col("co2_per_km")
     return scored.select(
         *KEY, "co2_per_km", "fuel_per_km",
@@ -53,7 +52,7 @@ def features_table(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Fill the feature table (replacing its contents) and return it as read."""
     out_dir = out_dir or run_folder(spark, "features_entity_year")
     ey = load(spark, root, "entity_year")
-    features_frame(ey, rank_splits(spark, ey)).write.mode("overwrite").partitionBy(
+    features_frame(ey).write.mode("overwrite").partitionBy(
         "year").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*FEATURE_COLUMNS)
 
@@ -79,7 +78,8 @@ def report_export(spark: SparkSession, root: str, out_dir: str | None = None) ->
     around empty text), one folder per year; returns the rows as read back from
     the files, which hold every text unchanged."""
     out_dir = out_dir or run_folder(spark, "reports")
-    rows = benchmark.peer_benchmark(spark, root).select(*REPORT_COLUMNS)
+    base = materialize(panel.analysis_base(load(spark, root, "entity_year")))
+    rows = benchmark.score_frame(base).select(*REPORT_COLUMNS)
     (rows.write.mode("overwrite").partitionBy("year")
      .options(header=True, nullValue="", emptyValue='""', **CSV_OPTIONS).csv(out_dir))
     # An empty field reads as the null value, and only quoted text can be empty.
@@ -110,15 +110,13 @@ def late_restatement_refresh(spark: SparkSession, root: str, cutoff: str = DEFAU
     """Recompute peer results for the years touched by rows loaded at or after
     ``cutoff`` and overwrite only those year partitions of the results table.
 
-    Peer windows are partitioned by year or finer, so the year filter is
-    pushed below them and untouched years are not ranked at all.
+    Peers and ranks stay within a year, so untouched years are not ranked at all.
     """
     results_dir = results_dir or run_folder(spark, "peer_results")
     ey = load(spark, root, "entity_year")
     affected = (ey.where(F.col("created_at") >= cutoff_literal(cutoff))
                 .select("year").distinct())
-    frame = benchmark.benchmark_frame(ey, rank_splits(spark, ey))
-    out = frame.join(affected, "year", "left_semi").select(
+    out = benchmark.score_frame(materialize(panel.analysis_base(ey)), affected).select(
         "entity_id", "year", "percentile_co2", "zscore_co2", "rank_in_type", "rank_global")
     out = materialize(out)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -193,10 +191,10 @@ def read_panel_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def _payload_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The kept panel, and what a payload says about each benchmarked year."""
     ey = load(spark, root, "entity_year")
-    # Read by the anomaly flags and the trend fits: computed once and kept.
-    base = panel.analysis_base(ey).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read by the anomaly flags and the trend fits: computed once.
+    base = materialize(panel.analysis_base(ey))
     banded = features.with_age_bucket(features.with_size_bucket(base))
-    flagged = benchmark.anomaly_frame(banded, rank_splits(spark, ey))
+    flagged = benchmark.anomaly_frame(banded)
     return base, flagged.select(
         "entity_id", "year", F.col("percentile_co2").alias("percentile"),
         features.peer_group_label().alias("peer_group"),

@@ -1,14 +1,14 @@
-"""Edge vectors for bands, ranks and percentiles, and the split ranking plan."""
+"""Edge vectors for bands, ranks and percentiles, ranks in huge groups, and quantiles."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import features, peers
-from fleetlens.operators.ranking import group_rank_stats
-from fleetlens.plans import benchmark as B
-from tests.conftest import data_dir
+from fleetlens.operators.quantiles import exact_quantiles, exact_quantiles_of_column
+from fleetlens.operators.ranking import with_group_ranks
 
 
 def test_size_bucket_quartiles(spark):
@@ -36,14 +36,13 @@ def test_lag_previous_year_and_trend(spark):
     assert rows[2].trend_co2_3y == pytest.approx(3.0)
 
 
-@pytest.mark.parametrize("n_splits", [1, 3])
-def test_percentile_zscore_rank_vector(spark, n_splits):
+def test_percentile_zscore_rank_vector(spark):
     # 1, 2, 2, 5 and a null in one group, plus a lone member in another group.
     rows = [("a", 1, 1.0), ("b", 1, 2.0), ("c", 1, 2.0), ("d", 1, 5.0), ("e", 1, None),
             ("f", 2, 3.0), ("g", None, 4.0)]
     df = spark.createDataFrame(rows, "entity_id string, year int, co2_per_km double")
-    scored = peers.with_peer_scores(df, keys=["year"], n_splits=n_splits)
-    ranked = peers.with_rank(scored, ["year"], "rank", n_splits=n_splits)
+    scored = peers.with_peer_scores(df, keys=["year"])
+    ranked = peers.with_rank(scored, ["year"], "rank")
     got = {r.entity_id: r for r in ranked.collect()}
     assert [got[k].percentile_co2 for k in "abcd"] == [0.25, 0.625, 0.625, 1.0]
     assert [got[k].zscore_co2 for k in "abcd"] == pytest.approx([-1, -1 / 3, -1 / 3, 5 / 3])
@@ -53,15 +52,55 @@ def test_percentile_zscore_rank_vector(spark, n_splits):
     assert got["g"].percentile_co2 is None and got["g"].rank is None
 
 
-@pytest.mark.parametrize("n_splits", [2, 7])
-def test_split_plan_equals_single_window(spark, n_splits):
-    base = B._base(spark, data_dir("sf0.01"))
-    # Coarse metric values make many ties across the cut points.
-    base = base.withColumn("m", F.round(F.col("co2_per_km") * 1e4, 1))
-    keys = ["type", "year"]
-    one = group_rank_stats(base, keys, "m", n_splits=1).select(
-        "entity_id", "year", "_gn", "_grank", "_gle", F.round("_gmean", 9), F.round("_gsd", 9))
-    many = group_rank_stats(base, keys, "m", n_splits=n_splits).select(
-        "entity_id", "year", "_gn", "_grank", "_gle", F.round("_gmean", 9), F.round("_gsd", 9))
-    assert one.count() == many.count()
-    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+def _window_ranks(df, keys):
+    """The same statistics from one window for each group."""
+    group = Window.partitionBy(*keys)
+    order = group.orderBy(F.col("m").asc_nulls_last())
+    present, valued = F.lit(True), F.col("m").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.select("id", *[F.when(present & ok, x).alias(name) for name, ok, x in (
+        ("n", F.lit(True), F.count("m").over(group)),
+        ("rank", valued, F.rank().over(order).cast("long")),
+        ("le", valued, F.count("m").over(order)),
+        ("mean", F.lit(True), F.round(F.avg("m").over(group), 6)),
+        ("sd", F.lit(True), F.round(F.stddev_pop("m").over(group), 6)))])
+
+
+def test_huge_group_and_huge_tie_over_many_ranges(spark):
+    # Made up: one year and type hold most rows, and half of these share one value.
+    df = spark.range(40_000).select("id", F.when(F.col("id") % 50 > 1, 2020).when(
+        F.col("id") % 50 == 1, F.col("id") % 9).cast("int").alias("year"), F.when(
+        F.col("id") % 7 != 3, F.when(F.col("id") % 11 == 0, "b").otherwise("a")).alias("type"),
+        F.when(F.col("id") % 13 != 5, F.when(F.col("id") % 2 == 0, 7.25).otherwise(
+            F.pmod(F.xxhash64("id"), F.lit(300)) / 20)).alias("m"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = with_group_ranks(df, "m", {"_t": ["type", "year"], "_y": ["year"]})
+        spread = got.select("_yrank", F.spark_partition_id().alias("p")).where(
+            "_yrank is not null").select("p").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spread > 3
+    for p, keys in (("_t", ["type", "year"]), ("_y", ["year"])):
+        mine = got.select("id", *[F.col(p + c).alias(c) for c in ("n", "rank", "le")],
+                          *[F.round(p + c, 6).alias(c) for c in ("mean", "sd")])
+        want = _window_ranks(df, keys)
+        assert mine.count() == 40_000
+        assert mine.exceptAll(want).count() == 0 and want.exceptAll(mine).count() == 0
+
+
+def test_quantiles_equal_percentile(spark):
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("g"),
+        F.when(F.col("id") % 17 != 0, F.when(F.col("id") % 3 == 0, 5.0).otherwise(
+            F.pmod(F.xxhash64("id"), F.lit(10**6)) / 7e4)).alias("v"))
+    qs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r.quantiles for r in exact_quantiles(df, "v", qs, ["g"]).collect()}
+    want = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", qs).alias("p")).collect()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert got[g] == pytest.approx(want[g], rel=1e-12)
+    whole = df.agg(F.percentile("v", qs)).first()[0]
+    assert exact_quantiles_of_column(df, "v", qs) == pytest.approx(whole, rel=1e-12)
+    assert exact_quantiles_of_column(df.where("v is null"), "v", qs) is None
