@@ -1,107 +1,123 @@
-"""Exact k nearest neighbours within groups, without pairing whole groups.
-
-Points are ``(group..., coordinates..., id)``. The search never compares a
-point with every member of its group:
-
-1. Candidates are thinned per distinct position: among points at the same
-   coordinates only the ``k + 1`` smallest ids can ever be chosen (ties go to
-   the smaller id, and one of them may be the query itself).
-2. Queries are the distinct positions, not the rows: rows at one position
-   share their neighbour list, apart from excluding themselves.
-3. Each query looks at candidates in grid cells around its own, within a
-   ring of ``r`` cells. If its ``k + 1``-th best distance is at most
-   ``r * cell`` (everything that close lies inside the ring), or the ring
-   spans the group's whole cell range, the answer is final; otherwise the
-   query moves to the next round with a ring twice as wide.
-
-Windows use ``row_number() <= k + 1`` so Spark keeps only the best rows per
-query in each task before shuffling.
+"""Exact nearest neighbours within groups, without pairing whole groups.
+
+1. Points at one position share their neighbours, so positions are compared. Of the
+   points at a position only the ``k + 1`` smallest ids can be chosen: ties go to the
+   smaller id, and one of them may be the point itself.
+2. The positions are put in Z-order. The ``k``-th smallest distance to those just
+   before and after a position bounds the distance of its ``k``-th neighbour: the
+   denser the place, the smaller the bound.
+3. Each position meets the candidates in the grid cells that its bound reaches. Cells
+   are two to four bounds wide, so a position looks into two cells per coordinate at
+   most, and a dense place has small cells.
+
+The work follows the number of points, not the square of a group's or a cell's size.
 """
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.order import join_groups
 from fleetlens.session import materialize
 
-
+# Coordinates that the cells are cut by. More would multiply the cells to look into;
+# leaving some out makes cells larger, never wrong.
 GRID_COLUMNS = 3
+Z_BITS = 60
+# Squares this close may have the same root, which then ties.
+ROUNDING = 1 + 1e-12
+
+
+def _z_order(coords: list[str], low: list[float], high: list[float]) -> Column:
+    """The coordinates' bits, the highest of each first."""
+    bits, code = Z_BITS // len(coords), F.lit(0).cast("long")
+    for j, (c, lo, hi) in enumerate(zip(coords, low, high, strict=True)):
+        step = F.floor((F.col(c) - lo) / ((hi - lo) or 1.0) * (2**bits - 1)).cast("long")
+        for i in range(bits):
+            code = code + F.shiftleft(F.shiftright(step, i).bitwiseAND(F.lit(1)),
+                                      i * len(coords) + j)
+    return code
+
+
+def _square(a: list[Column], b: list[Column]) -> Column:
+    return reduce(Column.__add__, [(x - y) * (x - y) for x, y in zip(a, b, strict=True)])
+
+
+def near_points(points: DataFrame, groups: list[str], coords: list[str], ident: str, k: int,
+                margin: float = 0.0) -> DataFrame:
+    """``groups..., ident, near`` for each point whose columns are not null.
+
+    ``near`` lists the other points as ``(square, peer_id)``, by squared Euclidean
+    distance and id: all up to the distance of the ``k``-th within rounding, plus
+    ``margin`` on the square. Of points at one position, only the ``k + 1`` smallest ids are listed.
+    """
+    present = reduce(Column.__and__, [F.col(c).isNotNull() for c in [*groups, *coords, ident]])
+    pts = materialize(points.select(*groups, *coords, ident).where(present))
+    place = [*groups, *coords]
+    # A limit per position applies in each task, before the shuffle.
+    first = Window.partitionBy(*place).orderBy(ident)
+    peers = pts.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= k + 1)
+    peers = peers.groupBy(*place).agg(F.collect_list(ident).alias("_peers"))
 
+    ends = pts.agg(*[f(c) for f in (F.min, F.max, F.stddev_pop) for c in coords]).first()
+    low, high, spread = (list(ends[i:i + len(coords)]) for i in range(0, 3 * len(coords),
+                                                                      len(coords)))
+    if low[0] is None:
+        return pts.select(*groups, ident, F.array().cast(
+            f"array<struct<square:double,peer_id:{pts.schema[ident].dataType.simpleString()}>>"
+        ).alias("near"))
+    around = Window.partitionBy("_range", *groups).orderBy("_z").rowsBetween(-2 * k, 2 * k)
+    here = [F.col(c) for c in coords]
+    distances = F.array_sort(F.transform(F.collect_list(F.struct(*coords)).over(around),
+                                         lambda p: _square([p[c] for c in coords], here)))
+    widest = sum((hi - lo) ** 2 for lo, hi in zip(low, high, strict=True)) + 1e-9
+    placed = peers.withColumn("_z", _z_order(coords, low, high)).repartitionByRange(
+        *groups, "_z").withColumn("_range", F.spark_partition_id())
+    bound = F.coalesce(F.get(distances, F.lit(k)), F.lit(widest)) * ROUNDING + margin
+    placed = placed.withColumn("_bound", bound).withColumn(
+        "_reach", F.greatest(F.sqrt("_bound") * (1 + 1e-9), F.lit(1e-100)))
+    placed = materialize(placed.withColumn(
+        "_level", F.ceil(F.log2(F.col("_reach") * 2)).cast("int")).drop("_range", "_z"))
 
-def _grid_columns(points: DataFrame, coords: list[str]) -> list[str]:
-    """The coordinates that the cells are cut by: those that vary most, three at
-    most. Leaving some out only makes cells larger, never wrong."""
-    if len(coords) <= GRID_COLUMNS:
-        return coords
-    spread = points.agg(*[F.stddev_pop(c).alias(c) for c in coords]).first()
-    return sorted(coords, key=lambda c: -(spread[c] or 0.0))[:GRID_COLUMNS]
+    grid = [coords[i] for i in sorted(range(len(coords)), key=lambda i: -(spread[i] or 0.0))]
+    grid = grid[:GRID_COLUMNS]
+    width = F.pow(F.lit(2.0), F.col("_level"))
+    probes = placed.select(*place, "_bound", "_reach", "_level")
+    for i, c in enumerate(grid):
+        probes = probes.withColumn(f"_g{i}", F.explode(F.sequence(
+            F.floor((F.col(c) - F.col("_reach")) / width),
+            F.floor((F.col(c) + F.col("_reach")) / width))))
+    # Widths are powers of two, so there are few however many rows.
+    levels = [r[0] for r in placed.select("_level").distinct().collect()]
+    others = placed.select(*groups, *[F.col(c).alias(f"_c_{c}") for c in coords], "_peers",
+                           F.explode(F.array(*map(F.lit, levels))).alias("_level"))
+    for i, c in enumerate(grid):
+        others = others.withColumn(f"_g{i}", F.floor(F.col(f"_c_{c}") / width))
+    pairs = probes.join(others, [*groups, "_level", *[f"_g{i}" for i in range(len(grid))]])
+    pairs = pairs.withColumn("_sq", _square(here, [F.col(f"_c_{c}") for c in coords])).where(
+        F.col("_sq") <= F.col("_bound"))
+    found = pairs.groupBy(*place).agg(F.array_sort(F.flatten(F.collect_list(F.transform(
+        "_peers", lambda p: F.struct(F.col("_sq").alias("square"), p.alias("peer_id")))))
+    ).alias("near"))
+    last = F.coalesce(F.get("near", F.lit(k))["square"], F.lit(float("inf"))) * ROUNDING + margin
+    found = found.withColumn("_last", last).withColumn("near", F.filter(
+        "near", lambda x: x["square"] <= F.col("_last"))).drop("_last")
+    sizes = pts.groupBy(*place).agg(F.count("*").alias("_n"))
+    met = join_groups(pts, found.join(sizes, place), place, "_n")
+    return met.select(*groups, ident, F.filter(
+        "near", lambda x: x["peer_id"] != F.col(ident)).alias("near"))
 
 
-def nearest(points: DataFrame, groups: list[str], coords: list[str], ident: str, k: int,
-            cell: float) -> DataFrame:
+def nearest(points: DataFrame, groups: list[str], coords: list[str], ident: str,
+            k: int) -> DataFrame:
     """``groups..., ident, peer_rank, peer_id, distance`` for the ``k`` nearest
     other points of each point (Euclidean over ``coords``; ties by id)."""
-    present = F.lit(True)
-    for c in [*groups, *coords, ident]:
-        present = present & F.col(c).isNotNull()
-    pts = points.select(*groups, *coords, ident).where(present)
-    by_pos = Window.partitionBy(*groups, *coords).orderBy(ident)
-    cand = materialize(pts.withColumn("_rn", F.row_number().over(by_pos))
-                       .where(F.col("_rn") <= k + 1)
-                       .select(*groups, *[F.col(c).alias(f"_c_{c}") for c in coords],
-                               F.col(ident).alias("_peer")))
-    grid = _grid_columns(pts, coords)
-    sizes = cand.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_group_n"),
-        *[F.min(f"_c_{c}").alias(f"_lo_{c}") for c in grid],
-        *[F.max(f"_c_{c}").alias(f"_hi_{c}") for c in grid])
-    pending = materialize(pts.select(*groups, *coords).distinct().join(sizes, groups))
-    qkey = groups + coords
-    found = None
-    # Each round looks at a point's cell and those next to it; points without
-    # enough near neighbours go on with cells twice as wide.
-    steps = F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((-1, 0, 1),
-                                                                         repeat=len(grid))])
-    while not pending.isEmpty():
-        def at(column: str, width: float = cell):
-            return F.floor(F.col(column) / F.lit(width)).cast("long")
-
-        # Neighbouring cells that span the group's range have every candidate.
-        covered = F.lit(True)
-        for c in grid:
-            covered = covered & (at(c) - 1 <= at(f"_lo_{c}")) & (at(c) + 1 >= at(f"_hi_{c}"))
-        probe = pending.withColumn("_covered", covered).withColumn("_off", F.explode(steps)).select(
-            *qkey, "_group_n", "_covered",
-            *[(at(c) + F.col("_off")[i]).alias(f"_g{i}") for i, c in enumerate(grid)])
-        placed = cand.select("*", *[at(f"_c_{c}").alias(f"_g{i}") for i, c in enumerate(grid)])
-        pairs = probe.join(placed, groups + [f"_g{i}" for i in range(len(grid))])
-        sq = None
-        for c in coords:
-            term = (F.col(c) - F.col(f"_c_{c}")) * (F.col(c) - F.col(f"_c_{c}"))
-            sq = term if sq is None else sq + term
-        best = Window.partitionBy(*qkey).orderBy("_dist", "_peer")
-        top = (pairs.select(*qkey, "_group_n", "_covered", "_peer", F.sqrt(sq).alias("_dist"))
-               .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k + 1))
-        summary = top.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_found"),
-                                         F.max("_dist").alias("_kth"),
-                                         F.first("_group_n").alias("_group_n"),
-                                         F.first("_covered").alias("_covered"))
-        done_keys = summary.where(
-            ((F.col("_found") >= k + 1) & (F.col("_kth") <= F.lit(cell)))
-            | (F.col("_found") >= F.col("_group_n")) | F.col("_covered")).select(*qkey)
-        done = materialize(top.join(done_keys, qkey, "left_semi")
-                           .select(*qkey, "_peer", "_dist", "_r"))
-        found = done if found is None else materialize(found.unionByName(done))
-        pending = materialize(pending.join(done_keys, qkey, "left_anti"))
-        cell *= 2
-    if found is None:
-        found = cand.sparkSession.createDataFrame([], pts.select(*qkey).schema.add(
-            "_peer", points.schema[ident].dataType).add("_dist", "double").add("_r", "int"))
-    rows = pts.join(found, qkey).where(F.col("_peer") != F.col(ident))
-    rank = Window.partitionBy(*groups, ident).orderBy("_dist", "_peer")
-    return (rows.withColumn("peer_rank", F.row_number().over(rank)).where(F.col("peer_rank") <= k)
-            .select(*groups, ident, F.col("peer_rank").cast("int"),
-                    F.col("_peer").alias("peer_id"), F.col("_dist").alias("distance")))
+    # Squares that differ can have one root, so ties are settled on the distances.
+    near = F.array_sort(F.transform("near", lambda x: F.struct(
+        F.sqrt(x["square"]).alias("distance"), x["peer_id"].alias("peer_id"))))
+    return near_points(points, groups, coords, ident, k).select(
+        *groups, ident, F.posexplode(F.slice(near, 1, k)).alias("_at", "_near")).select(
+        *groups, ident, (F.col("_at") + 1).alias("peer_rank"), "_near.peer_id", "_near.distance")

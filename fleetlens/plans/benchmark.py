@@ -179,11 +179,11 @@ def peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return benchmark_frame(_entity_year(spark, root))
 
 
-def nearest_peers(spark: SparkSession, root: str, k: int = 5, cell: float = 2.0) -> DataFrame:
+def nearest_peers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest vehicles of the same type and year by (size, age)."""
     base = _base(spark, root).where(F.col("type").isNotNull())
     pts = base.select("type", "year", "entity_id", "size", F.col("age").cast("double").alias("age"))
-    out = neighbours.nearest(pts, ["type", "year"], ["size", "age"], "entity_id", k, cell)
+    out = neighbours.nearest(pts, ["type", "year"], ["size", "age"], "entity_id", k)
     return out.select("entity_id", "year", "peer_rank",
                       F.col("peer_id").alias("peer_entity_id"), "distance")
 

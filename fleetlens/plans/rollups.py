@@ -202,27 +202,31 @@ def operator_payload(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------- similar operators
 
-def operator_vs_similar_frame(base: DataFrame, k: int = 5, slack: int = 3,
-                              cell: float = 0.5) -> DataFrame:
+# Cosines are compared on 12 decimals; a squared distance is twice 1 - cosine.
+COSINE_MARGIN = 4e-12
+
+
+def operator_vs_similar_frame(base: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` operators of the same year with the most similar type mix.
 
     Cosine similarity of share vectors ranks like Euclidean distance between
-    the vectors scaled to unit length, so candidates come from the exact
-    nearest-neighbour search on unit vectors (``k + slack`` of them); the
-    final order uses the cosine itself, ties by operator id.
+    the vectors scaled to unit length. The search returns every operator up to
+    the distance of the ``k``-th, with a margin for rounding; the final order
+    uses the cosine itself, ties by operator id.
     """
-    comp = fleet_composition_frame(features.with_size_bucket(base)).where(
-        F.col("dimension") == "type")
+    comp = materialize(fleet_composition_frame(features.with_size_bucket(base)).where(
+        F.col("dimension") == "type"))
     types = sorted(r["value"] for r in comp.select("value").distinct().collect())
     vec = comp.groupBy(*OP_YEAR).agg(*[
         F.coalesce(F.sum(F.when(F.col("value") == t, F.col("share"))), F.lit(0.0)).alias(f"_s{i}")
         for i, t in enumerate(types)])
     norm = F.sqrt(sum((F.col(f"_s{i}") * F.col(f"_s{i}") for i in range(len(types))), F.lit(0.0)))
-    unit = vec.withColumn("_norm", norm).where(F.col("_norm") > 0).select(
+    unit = materialize(vec.withColumn("_norm", norm).where(F.col("_norm") > 0).select(
         *OP_YEAR, *[(F.col(f"_s{i}") / F.col("_norm")).alias(f"_u{i}") for i in range(len(types))],
-        *[F.col(f"_s{i}") for i in range(len(types))], "_norm")
-    near = neighbours.nearest(unit, ["year"], [f"_u{i}" for i in range(len(types))],
-                              "operator_id", k + slack, cell)
+        *[F.col(f"_s{i}") for i in range(len(types))], "_norm"))
+    near = neighbours.near_points(
+        unit, ["year"], [f"_u{i}" for i in range(len(types))], "operator_id", k,
+        margin=COSINE_MARGIN).select(*OP_YEAR, F.explode("near.peer_id").alias("peer_id"))
     other = unit.select(F.col("operator_id").alias("peer_id"), "year",
                         *[F.col(f"_s{i}").alias(f"_o{i}") for i in range(len(types))],
                         F.col("_norm").alias("_onorm"))

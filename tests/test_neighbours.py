@@ -40,7 +40,7 @@ def test_grid_search_with_ties_and_odd_rows(spark):
         ("h", "solo", 0.0, 0.0), (None, "e", 1.0, 1.0)]
     df = spark.createDataFrame(rows, "grp string, id string, x double, y double")
     got = {(r.id, r.peer_rank): (r.peer_id, r.distance)
-           for r in neighbours.nearest(df, ["grp"], ["x", "y"], "id", 3, cell=0.5).collect()}
+           for r in neighbours.nearest(df, ["grp"], ["x", "y"], "id", 3).collect()}
     pts = pd.DataFrame([r for r in rows if r[0] == "g" and r[2] is not None],
                        columns=["grp", "id", "x", "y"])
     for _, q in pts.iterrows():
@@ -51,6 +51,35 @@ def test_grid_search_with_ties_and_odd_rows(spark):
     assert not any(k[0] in ("solo", "e", "d") for k in got)
 
 
+def test_dense_and_thin_places_match_all_pairs(spark):
+    # Made-up points: one place a million times denser than the rest, and a group
+    # whose points lie on a line.
+    draw = np.random.default_rng(4)
+    dense = draw.normal(size=(300, 2)) * 1e-6 + 3
+    thin = draw.uniform(-1000, 1000, size=(200, 2))
+    line = np.column_stack([np.arange(60) % 40, np.zeros(60)])
+    rows = [("a", i, *map(float, p)) for i, p in enumerate([*dense, *thin])] + [
+        ("b", i, *map(float, p)) for i, p in enumerate(line)]
+    df = spark.createDataFrame(rows, "grp string, id int, x double, y double")
+    got = {}
+    for r in neighbours.nearest(df, ["grp"], ["x", "y"], "id", 4).collect():
+        got.setdefault((r.grp, r.id), {})[r.peer_rank] = (r.distance, r.peer_id)
+    for grp, pts in (("a", np.array([r[2:] for r in rows if r[0] == "a"])), ("b", line)):
+        for i, p in enumerate(pts):
+            d = np.sqrt(((pts - p) ** 2).sum(axis=1))
+            want = sorted((float(x), j) for j, x in enumerate(d) if j != i)[:4]
+            assert [got[(grp, i)][rank] for rank in (1, 2, 3, 4)] == want
+
+
+def test_all_ties_at_the_limit_are_found(spark):
+    # Made-up points on a circle around one: all as near as the last one wanted.
+    rows = [("g", 0, 0.0, 0.0)] + [("g", i, x, y) for i, (x, y) in enumerate(
+        [(3.0, 4.0), (4.0, 3.0), (-3.0, 4.0), (5.0, 0.0), (0.0, -5.0), (-5.0, 0.0), (4.0, -3.0)], 1)]
+    df = spark.createDataFrame(rows, "grp string, id int, x double, y double")
+    near = neighbours.near_points(df, ["grp"], ["x", "y"], "id", 2).where("id = 0").first().near
+    assert [(x.square, x.peer_id) for x in near] == [(25.0, i) for i in range(1, 8)]
+
+
 def test_usage_clusters_are_converged(spark):
     root = data_dir("sf0.001")
     out = FC.usage_clusters(spark, root).toPandas()
