@@ -248,6 +248,13 @@ def entity_key(name: Column, digits: int = 12) -> Column:
     return F.when(name.isNotNull(), F.substring(F.md5(name), 1, digits))
 
 
+def entity_id(name: Column, own: Column, digits: int = 12) -> Column:
+    """The vehicle id: in a file with an id column that column's value, null
+    included, else the key of the name (needs ``kept``)."""
+    return F.when(F.array_contains("kept", "entity_id"), own).otherwise(
+        entity_key(name, digits)).alias("entity_id")
+
+
 def blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -260,19 +267,18 @@ def conform(rows_with_layout: DataFrame, key_digits: int = 12) -> DataFrame:
     projections so that each cell lookup and number parse happens once.
     """
     texts = rows_with_layout.select(
-        FILE, "row_idx",
+        FILE, "row_idx", "kept",
         *[cell_of(c).alias(f"_t_{c}") for c in
           ("entity_name", "entity_id", "year", "age", "operator_id", "type", "size", "fuel",
            "co2", "km")])
     nums = texts.select(
-        FILE, "row_idx", "_t_entity_name", "_t_entity_id", "_t_operator_id", "_t_type",
+        FILE, "row_idx", "kept", "_t_entity_name", "_t_entity_id", "_t_operator_id", "_t_type",
         *[decimal_number(f"_t_{c}").alias(c) for c in ("year", "age", "size", "fuel", "co2",
                                                          "km")])
     year = F.col("year")
     return nums.select(
         FILE, "row_idx",
-        F.coalesce(F.col("_t_entity_id"),
-                   entity_key(F.col("_t_entity_name"), key_digits)).alias("entity_id"),
+        entity_id(F.col("_t_entity_name"), F.col("_t_entity_id"), key_digits),
         F.when(year == F.floor(year), year.try_cast("int")).alias("year"),
         blank_to_null(strip_ws("_t_operator_id")).alias("operator_id"),
         blank_to_null(F.lower(strip_ws("_t_type"))).alias("type"),

@@ -2,25 +2,30 @@
 model, limit crossings, residuals and usage clusters.
 
 Least squares is solved Spark-side: per-vehicle fits are grouped regression
-aggregates (``regr_*``), and the pooled model sums the cross-product matrix
-X'X and X'y in one distributed aggregate. Only that p x p matrix (p is the
-number of regressors) reaches the driver, where it is inverted.
+aggregates (``regr_*``), and the pooled model takes a few sums per vehicle type.
+Only these reach the driver, where the normal equations are solved.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.stats import t_quantile
 from fleetlens.operators import clustering, features, panel
+from fleetlens.operators.order import join_groups
+from fleetlens.operators.peers import PEER_KEYS
 from fleetlens.plans.benchmark import KEPT_PANEL_SQL
 from fleetlens.plans.common import load
+from fleetlens.session import materialize
 
 HORIZONS = [3, 5, 10]
 KEY = ["entity_id", "year"]
@@ -28,10 +33,8 @@ KEY = ["entity_id", "year"]
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
     """Kept rows with intensities. Model jobs read them several times (fits,
-    scalars for the driver, projections), so they are computed once and kept,
-    spilling to disk when large."""
-    return panel.analysis_base(load(spark, root, "entity_year")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    scalars for the driver, projections), so they are computed once."""
+    return materialize(panel.analysis_base(load(spark, root, "entity_year")))
 
 
 def _t_lookup(dfs: list[int], p: float = 0.975) -> Column:
@@ -115,46 +118,50 @@ def threshold_crossing(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------- pooled model
 
+NUMBERS = ["age", "size", "year"]
+
+
+@dataclass
 class PooledModel:
-    """Ordinary least squares of ``co2_per_km`` on intercept, age, size,
-    year and one indicator per type (the first type is the base).
+    """Ordinary least squares of ``co2_per_km`` on age, size, year and type.
 
-    Numeric regressors are centred on their training means before the
-    cross products are summed, which keeps X'X well conditioned; the fitted
-    values are unchanged by centring.
+    Every type has its own constant, and the slopes are shared. ``lines`` holds a
+    row per type: the constant and slopes, and the matrix that gives the leverage of
+    a new point. Numbers are centred on their training ``means``, which keeps the
+    normal equations well conditioned and leaves the fitted values unchanged.
     """
 
-    def __init__(self, types, means, beta, xtx_inv, rss, n):
-        self.types, self.means = types, means
-        self.beta, self.xtx_inv = beta, xtx_inv
-        self.rss, self.n = rss, n
-        self.p = len(beta)
-        self.rmse = float(np.sqrt(rss / n)) if n else None
-        dof = n - self.p
-        self.s = float(np.sqrt(rss / dof)) if dof > 0 else None
-        self.t = t_quantile(0.975, dof) if dof > 0 else None
-
-    def regressors(self, age: Column, size: Column, year: Column, vtype: Column) -> list[Column]:
-        cols = [F.lit(1.0),
-                age.cast("double") - F.lit(self.means[0]),
-                size.cast("double") - F.lit(self.means[1]),
-                year.cast("double") - F.lit(self.means[2])]
-        cols += [F.when(vtype == F.lit(t), 1.0).otherwise(0.0) for t in self.types[1:]]
-        return cols
-
-    def predict(self, xs: list[Column]) -> Column:
-        out = F.lit(0.0)
-        for b, x in zip(self.beta, xs):
-            out = out + F.lit(float(b)) * x
-        return out
-
-    def leverage(self, xs: list[Column]) -> Column:
-        """x0' (X'X)^-1 x0 as a column expression."""
-        out = F.lit(0.0)
-        for i, xi in enumerate(xs):
-            for j, xj in enumerate(xs):
-                out = out + F.lit(float(self.xtx_inv[i, j])) * xi * xj
-        return out
+    means: list[float]
+    lines: list[tuple]
+    n: int
+    rss: float = 0.0
+
+    @property
+    def rmse(self) -> float | None:
+        return math.sqrt(self.rss / self.n) if self.n else None
+
+    @property
+    def half_width(self) -> float | None:
+        """Of the 95 % interval, before the leverage; null without spare rows."""
+        spare = self.n - len(self.lines) - len(NUMBERS)
+        return t_quantile(0.975, spare) * math.sqrt(self.rss / spare) if spare > 0 else None
+
+    def applied(self, df: DataFrame, year: str = "year") -> DataFrame:
+        """``df`` with ``fitted`` and ``leverage``, null where an input is null or the
+        type was not trained on."""
+        size = len(NUMBERS) + 1
+        slopes = [f"_b{i}" for i in range(size)]
+        matrix = [f"_q{i}{j}" for i in range(size) for j in range(size)]
+        lines = df.sparkSession.createDataFrame(
+            self.lines, "type string, " + ", ".join(f"{c} double" for c in slopes + matrix))
+        point = [F.lit(1.0)] + [F.col(c).cast("double") - m for c, m in zip(
+            ["age", "size", year], self.means, strict=True)]
+        fitted = sum(F.col(b) * x for b, x in zip(slopes, point, strict=True))
+        leverage = sum(F.col(f"_q{i}{j}") * point[i] * point[j]
+                       for i in range(size) for j in range(size))
+        # One row per vehicle type.
+        return df.join(F.broadcast(lines), "type", "left").withColumn("fitted", fitted).withColumn(
+            "leverage", leverage).drop(*slopes, *matrix)
 
 
 def training_rows(base: DataFrame) -> DataFrame:
@@ -163,29 +170,37 @@ def training_rows(base: DataFrame) -> DataFrame:
 
 
 def fit_pooled(train: DataFrame) -> PooledModel:
-    """Fit the pooled regression with two aggregates over the training rows."""
-    types = sorted(r["type"] for r in train.select("type").distinct().collect())
-    m = train.agg(F.avg("age"), F.avg("size"), F.avg("year")).first()
-    means = [float(m[0]), float(m[1]), float(m[2])]
-    probe = PooledModel(types, means, np.zeros(4 + len(types) - 1), None, 0.0, 0)
-    xs = probe.regressors(F.col("age"), F.col("size"), F.col("year"), F.col("type"))
-    y = F.col("co2_per_km")
-    p = len(xs)
-    sums = [F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}") for i in range(p) for j in range(i, p)]
-    sums += [F.sum(xs[i] * y).alias(f"xy_{i}") for i in range(p)]
-    sums += [F.sum(y * y).alias("yy"), F.count(F.lit(1)).alias("n")]
-    r = train.agg(*sums).first()
-    xtx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = r[f"xx_{i}_{j}"]
-    xty = np.array([r[f"xy_{i}"] for i in range(p)])
-    xtx_inv = np.linalg.pinv(xtx)
-    beta = xtx_inv @ xty
-    model = PooledModel(types, means, beta, xtx_inv, 0.0, int(r["n"]))
-    resid = y - model.predict(xs)
-    rss = train.agg(F.sum(resid * resid)).first()[0] or 0.0
-    return PooledModel(types, means, beta, xtx_inv, float(rss), int(r["n"]))
+    """Fit the pooled regression. Each type contributes fifteen sums, from which the
+    normal equations of all types are put together."""
+    means = [x or 0.0 for x in train.agg(*[F.avg(c) for c in NUMBERS]).first()]
+    terms = [F.lit(1.0)] + [F.col(c).cast("double") - m for c, m in zip(NUMBERS, means, strict=True)]
+    terms.append(F.col("co2_per_km"))
+    pairs = list(itertools.combinations_with_replacement(range(len(terms)), 2))
+    sums = train.groupBy("type").agg(*[F.sum(terms[i] * terms[j]).alias(f"s{i}{j}")
+                                       for i, j in pairs]).orderBy("type").collect()
+    # A constant for each type, then the shared slopes.
+    types, shared = len(sums), len(NUMBERS)
+    xtx, xty, n = np.zeros((types + shared,) * 2), np.zeros(types + shared), 0
+    for t, row in enumerate(sums):
+        place = [t, *range(types, types + shared)]
+        for i, j in pairs:
+            if j <= shared:
+                xtx[place[i], place[j]] += row[f"s{i}{j}"]
+                if i != j:
+                    xtx[place[j], place[i]] += row[f"s{i}{j}"]
+            elif i <= shared:
+                xty[place[i]] += row[f"s{i}{j}"]
+        n += int(row["s00"])
+    inverse = np.linalg.pinv(xtx) if types else xtx
+    beta, lines = inverse @ xty, []
+    for t, row in enumerate(sums):
+        place = [t, *range(types, types + shared)]
+        lines.append((row["type"], *beta[place].tolist(),
+                      *inverse[np.ix_(place, place)].ravel().tolist()))
+    model = PooledModel(means, lines, n)
+    error = F.col("co2_per_km") - F.col("fitted")
+    model.rss = model.applied(train).agg(F.sum(error * error)).first()[0] or 0.0
+    return model
 
 
 def advanced_rows(train: DataFrame, horizons: list[int] | None = None) -> DataFrame:
@@ -198,21 +213,20 @@ def advanced_rows(train: DataFrame, horizons: list[int] | None = None) -> DataFr
             .withColumn("target_year", (F.col("year") + F.col("horizon")).cast("int")))
 
 
-def pooled_forecast_frame(base: DataFrame) -> tuple[DataFrame, PooledModel]:
+def pooled_forecast_frame(base: DataFrame, horizons: list[int] | None = None) -> DataFrame:
+    """``entity_id, type, horizon, target_year`` with the forecast and its interval."""
     train = training_rows(base)
     model = fit_pooled(train)
-    ahead = advanced_rows(train)
-    xs = model.regressors(F.col("age"), F.col("size"), F.col("target_year"), F.col("type"))
-    point = model.predict(xs)
-    half = F.lit(model.t * model.s) * F.sqrt(1 + model.leverage(xs))
-    out = ahead.select("entity_id", "horizon", "target_year", point.alias("point"),
-                       (point - half).alias("lower"), (point + half).alias("upper"))
-    return out, model
+    ahead = model.applied(advanced_rows(train, horizons), "target_year")
+    half = F.lit(model.half_width).cast("double") * F.sqrt(1 + F.col("leverage"))
+    return ahead.select("entity_id", "type", "horizon", "target_year",
+                        F.col("fitted").alias("point"), (F.col("fitted") - half).alias("lower"),
+                        (F.col("fitted") + half).alias("upper"))
 
 
 def pooled_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Pooled regression forecast with a 95% prediction interval."""
-    return pooled_forecast_frame(_base(spark, root))[0]
+    return pooled_forecast_frame(_base(spark, root)).drop("type")
 
 
 def _boost_features(df: DataFrame, year_col: str = "year") -> DataFrame:
@@ -221,12 +235,14 @@ def _boost_features(df: DataFrame, year_col: str = "year") -> DataFrame:
 
 
 def fit_boosted(train: DataFrame, max_iter: int = 40, max_depth: int = 5, seed: int = 42):
-    """Gradient-boosted trees on age, size, year and type (categorical)."""
+    """Gradient-boosted trees on age, size, year and type (categorical, which takes a
+    bin for each type and one for types not seen)."""
+    n_types = train.select("type").distinct().count()
     indexer = StringIndexer(inputCol="type", outputCol="type_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["age_d", "size", "year_d", "type_idx"],
                                 outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="co2_per_km", maxIter=max_iter,
-                       maxDepth=max_depth, seed=seed, maxBins=64)
+                       maxDepth=max_depth, seed=seed, maxBins=max(64, n_types + 1))
     return Pipeline(stages=[indexer, assembler, gbt]).fit(_boost_features(train))
 
 
@@ -255,18 +271,76 @@ def efficiency_residuals(spark: SparkSession, root: str) -> DataFrame:
     base = _base(spark, root)
     banded = features.with_age_bucket(features.with_size_bucket(base))
     model = fit_pooled(training_rows(banded))
-    keys = ["type", "size_bucket", "age_bucket", "year"]
-    keyed = F.lit(True)
-    for k in keys:
-        keyed = keyed & F.col(k).isNotNull()
-    mean = F.avg("co2_per_km").over(Window.partitionBy(*keys))
-    xs = model.regressors(F.col("age"), F.col("size"), F.col("year"), F.col("type"))
-    fitted = F.when(F.col("age").isNotNull() & F.col("size").isNotNull()
-                    & F.col("type").isNotNull(), model.predict(xs))
-    return banded.select(
-        *KEY,
-        F.when(keyed, F.try_divide(F.col("co2_per_km"), mean)).alias("efficiency_ratio"),
-        ((F.col("co2_per_km") - fitted) / F.lit(model.rmse)).alias("residual_z"))
+    means = banded.groupBy(*PEER_KEYS).agg(F.avg("co2_per_km").alias("_mean"),
+                                           F.count("*").alias("_n"))
+    met = model.applied(join_groups(banded, means, PEER_KEYS, "_n"))
+    return met.select(
+        *KEY, F.try_divide(F.col("co2_per_km"), F.col("_mean")).alias("efficiency_ratio"),
+        F.try_divide(F.col("co2_per_km") - F.col("fitted"),
+                     F.lit(model.rmse).cast("double")).alias("residual_z"))
+
+
+# ------------------------------------------------------- outlook and backtest
+
+def operator_outlook_frame(base: DataFrame, limits: DataFrame,
+                           horizons: list[int] | None = None) -> DataFrame:
+    """Each operator's fleet of the latest year, with every vehicle on its own trend.
+
+    One row per operator and horizon: the vehicles with a trend, their mean forecast
+    weighted by annual distance, and how many are over their type's limit. ``limits``
+    has a row per type and year of regulation, so it is broadcast.
+    """
+    latest = base.agg(F.max("year")).first()[0]
+    fleet = base.where((F.col("year") == latest) & F.col("operator_id").isNotNull()).select(
+        "entity_id", "operator_id", "type")
+    lines = entity_fits(base).select("entity_id", "a", "b")
+    usage = features.km_per_year(base).select("entity_id", "km_per_year")
+    ahead = fleet.join(lines, "entity_id").join(usage, "entity_id").withColumn(
+        "horizon", F.explode(F.array(*map(F.lit, horizons or HORIZONS)))).withColumn(
+        "target_year", (F.lit(latest) + F.col("horizon")).cast("int")).withColumn(
+        "forecast", F.col("a") + F.col("b") * F.col("target_year"))
+    lim = limits.dropDuplicates(["type", "year"]).withColumnRenamed("year", "target_year")
+    return ahead.join(F.broadcast(lim), ["type", "target_year"], "left").groupBy(
+        "operator_id", "horizon", "target_year").agg(
+        F.count("*").alias("n_vehicles"),
+        F.try_divide(F.sum(F.col("forecast") * F.col("km_per_year")), F.sum("km_per_year"))
+        .alias("projected_co2_per_km"),
+        F.count_if(F.col("forecast") > F.col("limit_co2_per_km")).alias("n_over_limit"))
+
+
+def operator_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Operators' current fleets 3, 5 and 10 years ahead, against their limits."""
+    return operator_outlook_frame(_base(spark, root), load(spark, root, "co2_limits"))
+
+
+def forecast_backtest_frame(base: DataFrame, horizon: int = 3) -> DataFrame:
+    """How well both forecasts would have predicted years that are known by now.
+
+    Both models see only the years up to ``horizon`` before the latest one, and are
+    judged on the same vehicles and years. One row per model and vehicle type.
+    """
+    known = base.where("co2_per_km is not null")
+    latest = known.agg(F.max("year")).first()[0]
+    past = base.where(F.col("year") <= F.lit(latest) - horizon)
+    pair = ["entity_id", "target_year"]
+    interval = F.struct("point", "lower", "upper")
+    own = projections(entity_fits(past), [horizon]).select(*pair, interval.alias("own_trend"))
+    pooled = pooled_forecast_frame(past, [horizon]).select(*pair, "type", interval.alias("pooled"))
+    actual = known.select("entity_id", F.col("year").alias("target_year"),
+                          F.col("co2_per_km").alias("actual"))
+    judged = own.join(pooled, pair).join(actual, pair).select("type", "actual", F.explode(
+        F.create_map(F.lit("own_trend"), "own_trend", F.lit("pooled"), "pooled")).alias("model", "f"))
+    error = F.col("f.point") - F.col("actual")
+    inside = (F.col("f.lower") <= F.col("actual")) & (F.col("actual") <= F.col("f.upper"))
+    return judged.groupBy("model", "type").agg(
+        F.count("*").alias("n_forecasts"), F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.coalesce(inside, F.lit(False)).cast("double")).alias("coverage"))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the own-trend and the pooled forecast three years ahead, by type."""
+    return forecast_backtest_frame(_base(spark, root))
 
 
 # ---------------------------------------------------------- usage clusters

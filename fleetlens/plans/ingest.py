@@ -8,10 +8,8 @@ required columns, or two columns with one numeric name), ``error`` (a year
 with a fraction, or a key conflict), else ``success``.
 
 Key conflicts are resolved without pairing files: a file is accepted when,
-for every one of its keys, no earlier accepted file holds the key. Rounds of
-grouped minimums over ``(key -> earliest accepted / undecided file)`` settle
-at least the earliest undecided file per round; typical batches settle in
-one or two rounds. Content hashes take part as extra keys, so a later copy
+for every one of its keys, no earlier accepted file holds the key (see
+``resolve_conflicts``); typical batches settle in one or two rounds. Content hashes take part as extra keys, so a later copy
 of an accepted file is recognised as ``skipped`` in the same rounds.
 
 Writes are ordered for crash safety: accepted rows go to a new batch folder
@@ -24,7 +22,9 @@ files again, once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +33,8 @@ from fleetlens.functions.aliases import NUMERIC_COLUMNS
 from fleetlens.operators import panel, sheets
 from fleetlens.plans.common import load
 from fleetlens.session import materialize, run_folder
-from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA, UPLOAD_LOG_SCHEMA, read_or_empty
+from fleetlens.sources.tables import (ENTITY_YEAR_SCHEMA, UPLOAD_LOG_SCHEMA, empty_table,
+                                      read_or_empty, replace_table)
 from fleetlens.sources.workbooks import decode_workbooks
 
 FILE = "file_path"
@@ -119,14 +120,14 @@ def cast_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_key(spark: SparkSession, root: str, digits: int = 12) -> DataFrame:
-    """Vehicle id of each data row from its reported name."""
+    """Vehicle id of each data row: the file's own where it has an id column, else
+    from the reported name."""
     layout, rows = _layout(spark, root)
     named = layout.where(F.array_contains("kept", "entity_name")).select(FILE, "kept")
     joined = rows.join(named, FILE)
     name = sheets.cell_of("entity_name")
     return joined.select(FILE, "row_idx", name.alias("entity_name"),
-                         F.coalesce(sheets.cell_of("entity_id"),
-                                    sheets.entity_key(name, digits)).alias("entity_id"))
+                         sheets.entity_id(name, sheets.cell_of("entity_id"), digits))
 
 
 CONFORMED = ["entity_id", "year", "operator_id", "type", "size", "age", "fuel", "co2", "km"]
@@ -183,47 +184,72 @@ def skip_ingested(spark: SparkSession, root: str) -> DataFrame:
     return skip_decisions(report_files, upload_log)
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """An iteration's state, computed once with its lineage cut."""
-    return materialize(df)
-
-
-def resolve_conflicts(file_keys: DataFrame) -> DataFrame:
+# So many keys of the earliest undecided files are settled in one task.
+BLOCK_KEYS = 200_000
+
+
+def _settled_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide files one after the other. Rows come in file order; the last file
+    may be cut off and stays undecided."""
+    held, keys, current, good = set(), [], None, True
+    orders, accepted, kind = [], [], None
+    for batch in batches:
+        kind = batch.schema.field("_order").type
+        for order, key, free, taken in zip(*(batch[c].to_pylist() for c in (
+                "_order", "_key", "_free", "_taken")), strict=True):
+            if order != current:
+                if current is not None:
+                    orders.append(current)
+                    accepted.append(good)
+                    held.update(keys if good else ())
+                keys, current, good = [], order, True
+            keys.append(key)
+            good = good and (free or not (taken or key in held))
+    if orders:
+        yield pa.RecordBatch.from_arrays([pa.array(orders, kind), pa.array(accepted)],
+                                         ["_order", "accepted"])
+
+
+def resolve_conflicts(file_keys: DataFrame, block_keys: int = BLOCK_KEYS) -> DataFrame:
     """Accept files in batch order so that no two accepted files share a key.
 
     ``file_keys`` holds distinct ``(_order, _key)`` pairs of candidate files. An
     optional boolean ``_free`` marks keys that the file takes from later files
-    but may itself share with earlier ones.
-    A file is rejected as soon as an earlier accepted file holds one of its
-    keys, and accepted once it is the earliest undecided holder of every one
-    of its keys and is not rejected. Each round is a few grouped minimums and
-    joins; at least the earliest undecided file is settled per round, and rounds
-    go on until no file is undecided. Returns
-    ``(_order, accepted)`` for every file in ``file_keys``.
+    but may itself share with earlier ones. Returns ``(_order, accepted)`` for
+    every file in ``file_keys``.
+
+    Only files that share a key take part. Each round decides the earliest of
+    them in order, ``block_keys`` keys in one task, so a chain of conflicts is
+    followed to its end at once. At the same time all others are rejected that
+    share a key with an earlier accepted file, and accepted where they are the
+    earliest undecided holder of all their keys. Rounds go on until no file is
+    undecided.
     """
     spark = file_keys.sparkSession
     if "_free" not in file_keys.columns:
         file_keys = file_keys.withColumn("_free", F.lit(False))
     shared = (file_keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_holders"))
               .where(F.col("_holders") > 1).select("_key"))
-    contested = materialize(file_keys.join(shared, "_key", "left_semi"))
+    pending = contested = materialize(file_keys.join(shared, "_key", "left_semi"))
     files = file_keys.select("_order").distinct()
     decided = spark.createDataFrame([], f"_order {ORDER_TYPE}, accepted boolean")
-    pending = contested
     while not pending.isEmpty():
         first_open = pending.groupBy("_key").agg(F.min("_order").alias("_first_open"))
         first_acc = (contested.join(decided.where("accepted"), "_order", "left_semi")
                      .groupBy("_key").agg(F.min("_order").alias("_first_acc")))
-        decision = (pending.join(first_open, "_key").join(first_acc, "_key", "left")
-                   .groupBy("_order").agg(
-                       F.max(~F.col("_free") & F.coalesce(F.col("_first_acc") < F.col("_order"),
-                                                          F.lit(False))).alias("_blocked"),
-                       F.min(F.col("_free") | (F.col("_first_open") == F.col("_order")))
-                       .alias("_earliest")))
-        new = decision.where(F.col("_blocked") | F.col("_earliest")).select(
+        state = pending.join(first_open, "_key").join(first_acc, "_key", "left").select(
+            "_order", "_key", "_free", (F.col("_first_open") == F.col("_order")).alias("_first"),
+            F.coalesce(F.col("_first_acc") < F.col("_order"), F.lit(False)).alias("_taken"))
+        state = materialize(state)
+        decision = state.groupBy("_order").agg(
+            F.max(~F.col("_free") & F.col("_taken")).alias("_blocked"),
+            F.min(F.col("_free") | F.col("_first")).alias("_earliest"))
+        new = decision.where("_blocked or _earliest").select(
             "_order", (~F.col("_blocked")).alias("accepted"))
-        decided = _keep(decided.unionByName(new))
-        pending = _keep(pending.join(decided, "_order", "left_anti"))
+        head = state.orderBy("_order").limit(block_keys).repartition(1).sortWithinPartitions(
+            "_order").mapInArrow(_settled_in_order, decided.schema)
+        decided = materialize(decided.unionByName(new.unionByName(head).distinct()))
+        pending = materialize(pending.join(decided, "_order", "left_anti"))
     # Files without a shared key conflict with nobody.
     return files.join(decided, "_order", "left").select(
         "_order", F.coalesce("accepted", F.lit(True)).alias("accepted"))
@@ -492,16 +518,24 @@ def load_workbooks(spark: SparkSession, files: DataFrame, upload_log: DataFrame,
     return write_batch(plan, upload_log, f"{out_dir}/entity_year", f"{out_dir}/upload_log")[1]
 
 
-def panel_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Load every received report afresh into an empty panel with an empty
-    ledger, for instance after a change of loading rules. Both tables begin in a
-    new folder, so readers keep the old ones until they switch. Returns the rows
-    of the rebuilt panel with their file."""
+def panel_rebuild(spark: SparkSession, root: str, panel_table: str = "entity_year",
+                  ledger_table: str = "upload_log") -> DataFrame:
+    """Load every received report afresh into an emptied panel and ledger, for
+    instance after a change of loading rules.
+
+    Both tables are created where they are missing, and cleared before anything is
+    loaded, so their earlier rows have no effect. The panel is filled first and the
+    ledger last. Returns the rows of the rebuilt panel with their file.
+    """
+    stored = empty_table(spark, panel_table, ENTITY_YEAR_SCHEMA)
+    ledger = empty_table(spark, ledger_table, UPLOAD_LOG_SCHEMA)
+    plan = plan_batch(load(spark, root, "report_files"), load(spark, root, "sheet_rows"),
+                      ledger, stored)
     out_dir = run_folder(spark, "rebuild")
-    ledger = spark.createDataFrame([], UPLOAD_LOG_SCHEMA)
-    plan = plan_batch(load(spark, root, "report_files"), load(spark, root, "sheet_rows"), ledger,
-                      spark.createDataFrame([], ENTITY_YEAR_SCHEMA))
-    return write_batch(plan, ledger, f"{out_dir}/entity_year", f"{out_dir}/upload_log")[1]
+    loaded = write_batch(plan, ledger, f"{out_dir}/entity_year", f"{out_dir}/upload_log")[1]
+    replace_table(spark.read.parquet(f"{out_dir}/entity_year").select(*PANEL_COLUMNS), panel_table)
+    replace_table(spark.read.parquet(f"{out_dir}/upload_log").select(*LEDGER_COLUMNS), ledger_table)
+    return loaded
 
 
 def panel_reconciliation(spark: SparkSession, root: str) -> DataFrame:

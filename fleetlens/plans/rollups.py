@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import features, neighbours, panel, peers
 from fleetlens.plans.benchmark import KEPT_PANEL_SQL
 from fleetlens.plans.common import load
-from fleetlens.session import materialize, run_folder
-from fleetlens.sources.tables import write_table
+from fleetlens.session import materialize
+from fleetlens.sources.tables import replace_table
 
 OP_YEAR = ["operator_id", "year"]
 
@@ -63,12 +63,9 @@ def operator_year_frame(base: DataFrame) -> DataFrame:
                        F.coalesce("composition_vector", empty).alias("composition_vector")))
 
 
-def operator_year(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Operator-year rollup, written as the ``operator_year`` table (replacing
-    earlier contents) and returned as read back."""
-    out_dir = out_dir or run_folder(spark, "operator_year")
-    write_table(operator_year_frame(_base(spark, root)), out_dir, mode="overwrite")
-    return spark.read.parquet(out_dir)
+def operator_year(spark: SparkSession, root: str, table: str = "operator_year") -> DataFrame:
+    """Operator-year rollup: replaces the rows of ``table`` and returns it."""
+    return replace_table(operator_year_frame(_base(spark, root)), table)
 
 
 def fleet_composition_frame(banded: DataFrame) -> DataFrame:

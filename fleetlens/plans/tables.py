@@ -11,7 +11,7 @@ from fleetlens.operators import clustering, features, panel, peers
 from fleetlens.plans import benchmark, forecasts
 from fleetlens.plans.common import load
 from fleetlens.session import materialize, run_folder
-from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA
+from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA, replace_table
 
 KEY = ["entity_id", "year"]
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -19,11 +19,6 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 # ------------------------------------------------------------ feature table
 
-FEATURE_COLUMNS = ["entity_id", "year", "co2_per_km", "fuel_per_km", "zscore_co2_peer",
-                   "percentile_co2_peer", "age_bucket", "size_bucket", "co2_prev_1y",
-                   "trend_co2_3y", "peer_group", "cluster_id", "created_at"]
-
-
 def features_frame(entity_year: DataFrame) -> DataFrame:
     """Per kept vehicle-year features under the feature table's names.
 
@@ -48,13 +43,10 @@ def features_frame(entity_year: DataFrame) -> DataFrame:
         F.col("cluster").alias("cluster_id"), F.current_timestamp().alias("created_at"))
 
 
-def features_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Fill the feature table (replacing its contents) and return it as read."""
-    out_dir = out_dir or run_folder(spark, "features_entity_year")
-    ey = load(spark, root, "entity_year")
-    features_frame(ey).write.mode("overwrite").partitionBy(
-        "year").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*FEATURE_COLUMNS)
+def features_table(spark: SparkSession, root: str,
+                   table: str = "features_entity_year") -> DataFrame:
+    """Per-vehicle-year features: replaces the rows of ``table`` and returns it."""
+    return replace_table(features_frame(load(spark, root, "entity_year")), table)
 
 
 # --------------------------------------------------------------- CSV export
@@ -74,12 +66,16 @@ CSV_OPTIONS = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": Fa
 
 
 def report_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Annual CSV reports (header line, UTF-8, empty field for null, quotes
-    around empty text), one folder per year; returns the rows as read back from
-    the files, which hold every text unchanged."""
-    out_dir = out_dir or run_folder(spark, "reports")
+    """Annual CSV reports of the benchmark results, as read back from the files."""
     base = materialize(panel.analysis_base(load(spark, root, "entity_year")))
-    rows = benchmark.score_frame(base).select(*REPORT_COLUMNS)
+    return write_reports(benchmark.score_frame(base), out_dir or run_folder(spark, "reports"))
+
+
+def write_reports(results: DataFrame, out_dir: str) -> DataFrame:
+    """CSV reports (header line, UTF-8, empty field for null, quotes around
+    empty text), one folder per year; returns the rows as read back from the
+    files, which hold every text unchanged."""
+    spark, rows = results.sparkSession, results.select(*REPORT_COLUMNS)
     (rows.write.mode("overwrite").partitionBy("year")
      .options(header=True, nullValue="", emptyValue='""', **CSV_OPTIONS).csv(out_dir))
     # An empty field reads as the null value, and only quoted text can be empty.

@@ -1,8 +1,11 @@
 """Reading and writing the stored tables as Parquet.
 
 Every table lives in one folder as ``<root>/<name>.parquet`` (a file or a
-folder of part files). Writers partition the panel by ``year`` so that
-year filters prune whole folders.
+folder of part files). Tables that jobs fill are named in the session's catalogue:
+``replace_table`` writes the new rows to a folder of their own and then points the
+name to it. Readers see the old rows or the new ones, never a mixture, and a failed
+run changes nothing. Earlier folders stay until the operator of the cluster clears
+them.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetlens.session import run_folder
+
 ENTITY_YEAR_SCHEMA = T.StructType([
     T.StructField("entity_id", T.StringType()),
     T.StructField("year", T.IntegerType()),
@@ -79,3 +84,30 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_table(rows: DataFrame, name: str) -> DataFrame:
+    """Make the catalogue table ``name`` exactly these rows, creating it if need be,
+    and return it. A table that keeps its own files is refused: it is not one of
+    these, and dropping it would delete them."""
+    spark = rows.sparkSession
+    if "." not in name:
+        name = f"{spark.catalog.currentDatabase()}.{name}"
+    known = spark.catalog.tableExists(name)
+    if known and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not a table that jobs replace")
+    folder = run_folder(spark, name)
+    rows.write.parquet(folder)
+    if known and spark.table(name).schema == spark.read.parquet(folder).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        # Only the name goes; the files of an external table stay.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def empty_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """The catalogue table ``name`` without rows, with the columns of ``schema``."""
+    return replace_table(spark.createDataFrame([], schema), name)

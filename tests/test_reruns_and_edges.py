@@ -10,23 +10,59 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import neighbours, publication
-from fleetlens.plans import benchmark, ingest, tables
+from fleetlens.operators import neighbours, publication, sheets
+from fleetlens.plans import ingest, tables
 from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA
 from fleetlens.streaming.operator_totals import TOTALS_COLUMNS, apply_batch
 from tests.conftest import data_dir
 
 
-def test_conflicts_along_a_chain_alternate(spark):
+def _file_keys(spark, keys):
+    """Files in order, each with its keys; a key may be marked as free."""
+    rows = [((dt.datetime(2024, 1, 1), f"f{i:04d}"), str(key), free)
+            for i, held in enumerate(keys) for key, free in held]
+    return spark.createDataFrame(rows, f"_order {ingest.ORDER_TYPE}, _key string, _free boolean")
+
+
+def _accepted_in_order(keys):
+    held, accepted = set(), []
+    for mine in keys:
+        accepted.append(all(free or key not in held for key, free in mine))
+        held.update(key for key, _ in mine if accepted[-1])
+    return accepted
+
+
+def test_a_long_chain_of_conflicts_settles_in_few_rounds(spark, monkeypatch):
     # File i shares one key with file i + 1: every second file is accepted.
-    order = ingest.ORDER_TYPE
-    base = spark.range(7).select(
-        F.struct(F.lit(dt.datetime(2024, 1, 1)), F.format_string("f%02d", "id")).cast(
-            order).alias("_order"), "id")
-    keys = base.select("_order", F.explode(F.array(
-        F.concat(F.lit("k"), "id"), F.concat(F.lit("k"), F.col("id") + 1))).alias("_key"))
-    got = ingest.resolve_conflicts(keys).join(base, "_order").orderBy("id").collect()
-    assert [r.accepted for r in got] == [True, False] * 3 + [True]
+    keys = [[(i, False), (i + 1, False)] for i in range(200)]
+    rounds, keep = [], ingest.materialize
+    monkeypatch.setattr(ingest, "materialize", lambda df: rounds.append(1) or keep(df))
+    got = ingest.resolve_conflicts(_file_keys(spark, keys)).orderBy("_order").collect()
+    assert [r.accepted for r in got] == [True, False] * 100
+    # One table before the rounds, three in each.
+    assert len(rounds) <= 1 + 3 * 2
+
+
+def test_conflicts_equal_deciding_file_by_file(spark):
+    draw = np.random.default_rng(8)
+    keys = [[(int(k), bool(draw.random() < 0.2)) for k in np.unique(draw.integers(0, 60, 2))]
+            for _ in range(80)]
+    want = _accepted_in_order(keys)
+    for block in (1, 25, 10_000):
+        got = ingest.resolve_conflicts(_file_keys(spark, keys), block).orderBy("_order").collect()
+        assert [r.accepted for r in got] == want
+
+
+def test_a_null_id_in_an_id_column_stays_null(spark):
+    rows = spark.createDataFrame(
+        [("a", 1, ["Truck", None, "2024", "1", "2"], ["entity_name", "entity_id", "year", "co2", "km"]),
+         ("a", 2, ["Truck", "t-1", "2024", "1", "2"], ["entity_name", "entity_id", "year", "co2", "km"]),
+         ("b", 1, ["Truck", "x", "2024", "1", "2"], ["entity_name", "operator_id", "year", "co2", "km"])],
+        "file_path string, row_idx long, cells array<string>, kept array<string>")
+    got = sheets.conform(rows)
+    named = spark.range(1).select(sheets.entity_key(F.lit("Truck"))).first()[0]
+    assert [r.entity_id for r in got.collect()] == [None, "t-1", named]
+    assert got.where(sheets.complete(got)).count() == 2
 
 
 def test_a_second_run_loads_nothing_again(spark, scratch):
@@ -50,7 +86,7 @@ def test_totals_of_a_year_that_loses_its_last_row(spark, scratch):
         assert found.select(*TOTALS_COLUMNS).count() == n
 
 
-def test_reports_keep_every_text(spark, scratch, monkeypatch):
+def test_reports_keep_every_text(spark, scratch):
     # Made-up operator names with everything that CSV has to protect.
     odd = [" Op A ", "", None, 'say "x"', "two\nlines", "a,b", "back\\slash", "\r\nend"]
     rows = [(f"e{i}", 2020 + i % 2, name, "bulk", 1.5, None, 0.0, 1, 2)
@@ -58,8 +94,7 @@ def test_reports_keep_every_text(spark, scratch, monkeypatch):
     frame = spark.createDataFrame(rows, "entity_id string, year int, operator_id string, "
                                         "type string, co2_per_km double, percentile_co2 double, "
                                         "zscore_co2 double, rank_in_type int, rank_global int")
-    monkeypatch.setattr(benchmark, "peer_benchmark", lambda spark, root: frame)
-    back = tables.report_export(spark, "", os.path.join(scratch, uuid.uuid4().hex))
+    back = tables.write_reports(frame, os.path.join(scratch, uuid.uuid4().hex))
     assert sorted(map(tuple, back.collect())) == rows
 
 
@@ -84,7 +119,7 @@ def test_neighbours_of_outliers_and_in_many_dimensions(spark, dims):
     df = spark.createDataFrame([("g", f"p{i:02d}", *map(float, p)) for i, p in enumerate(points)],
                                ["grp", "id", *names])
     got: dict = {}
-    for r in neighbours.nearest(df, ["grp"], names, "id", 3, cell=0.5).collect():
+    for r in neighbours.nearest(df, ["grp"], names, "id", 3).collect():
         got.setdefault(r.id, {})[r.peer_rank] = r.peer_id
     for i, p in enumerate(points):
         far = np.sqrt(((points - p) ** 2).sum(axis=1))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import tables as TB
+from fleetlens.plans.benchmark import peer_benchmark
 from fleetlens.plans.common import load
+from fleetlens.plans.ingest import panel_rebuild
 from fleetlens.plans.summaries import quarantine_impossible
-from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA
+from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA, empty_table, replace_table
 from tests.conftest import data_dir
 
 
@@ -88,3 +91,37 @@ def test_csv_reports_read_back(spark, scratch):
     first = sorted(glob.glob(f"{scratch}/reports/{years[0]}/*.csv"))[0]
     with open(first, encoding="utf-8") as fh:
         assert fh.readline().strip().startswith("entity_id,operator_id,type,co2_per_km")
+
+
+def test_tables_are_replaced_in_place(spark):
+    name = "replaced_for_the_test"
+    first = replace_table(_panel_rows(spark), name)
+    again = replace_table(_panel_rows(spark).where("year = 2019"), name)
+    assert (first.count(), again.count(), spark.table(name).count()) == (6, 1, 1)
+    # Other columns, and no rows.
+    assert replace_table(spark.range(3), name).columns == ["id"]
+    empty = empty_table(spark, name, ENTITY_YEAR_SCHEMA)
+    assert (empty.columns, empty.count()) == ([f.name for f in ENTITY_YEAR_SCHEMA.fields], 0)
+
+
+def test_feature_and_panel_jobs_leave_only_the_new_rows(spark):
+    root = data_dir("sf0.001")
+    for _ in range(2):
+        features = TB.features_table(spark, root)
+        rebuilt = panel_rebuild(spark, root)
+    benchmark = {(r.entity_id, r.year): r for r in peer_benchmark(spark, root).collect()}
+    got = {(r.entity_id, r.year): r for r in spark.table("features_entity_year").collect()}
+    assert len(got) == features.count() and got.keys() == benchmark.keys()
+    previous = {(i, y + 1): r.co2_per_km for (i, y), r in benchmark.items()}
+    for key, r in got.items():
+        want = benchmark[key]
+        assert (r.co2_per_km, r.fuel_per_km, r.percentile_co2_peer, r.cluster_id) == (
+            want.co2_per_km, want.fuel_per_km, want.percentile_co2, want.cluster)
+        assert r.zscore_co2_peer == pytest.approx(want.zscore_co2)
+        assert (r.size_bucket, r.age_bucket) == tuple(
+            None if x is None else str(x) for x in (want.size_bucket, want.age_bucket))
+        assert r.co2_prev_1y == previous.get(key)
+    panel = spark.table("spark_catalog.default.entity_year")
+    ledger = spark.table("spark_catalog.default.upload_log")
+    assert panel.count() == rebuilt.count() > 0
+    assert ledger.count() == ledger.select("filepath").distinct().count() > 0
