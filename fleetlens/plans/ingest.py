@@ -471,6 +471,14 @@ def ingest_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     return results.select(FILE, "file_hash", "status", "rows_parsed", "rows_ingested", "message")
 
 
+def workbook_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The cell texts of every sheet row of the delivered workbooks. A file or sheet
+    that cannot be decoded has one row with its ``error``."""
+    files = load(spark, root, "workbook_files")
+    return decode_workbooks(files.select(F.col(FILE).alias("path"),
+                                         F.coalesce("content", F.lit(b"")).alias("content")))
+
+
 def ingest_workbooks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered workbooks of ``workbook_files``, bytes and the sender's
     instructions, and return the rows that the panel gained, with their file."""

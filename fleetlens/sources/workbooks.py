@@ -2,8 +2,8 @@
 
 Workbook files are read with Spark's ``binaryFile`` source (one row per file)
 and decoded by ``mapInPandas``: each task opens its files' bytes as zip
-archives and streams every worksheet's XML with ``iterparse``, yielding rows
-in bounded batches. A workbook cannot be split, so parallelism is across
+archives and streams every worksheet's XML, one row in memory at a time, in
+batches of rows. The texts that a workbook's cells share are held as a list. A workbook cannot be split, so parallelism is across
 files. Cell texts are kept as written: shared and inline strings (rich text
 runs joined), numbers as their stored text, booleans as TRUE/FALSE and error
 values such as ``#DIV/0!`` as their text; a cell element without a value is
@@ -18,6 +18,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -56,16 +57,27 @@ def _text_of(elem) -> str:
     return "".join(t.text or "" for part in parts for t in part.findall(_M + "t"))
 
 
+def _items(fh: IO[bytes], tag: str) -> Iterator[ET.Element]:
+    """The elements of a list one by one. Each is taken out of its parent once it has
+    been used, so the parser holds one at a time however long the list is."""
+    parents = []
+    for event, elem in ET.iterparse(fh, events=("start", "end")):
+        if event == "start":
+            parents.append(elem)
+            continue
+        parents.pop()
+        if elem.tag == tag:
+            yield elem
+            parents[-1].clear()
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     name = "xl/sharedStrings.xml"
     if name not in zf.namelist():
         return []
     out = []
     with zf.open(name) as fh:
-        for _, elem in ET.iterparse(fh, events=("end",)):
-            if elem.tag == _M + "si":
-                out.append(_text_of(elem))
-                elem.clear()
+        out.extend(_text_of(item) for item in _items(fh, _M + "si"))
     return out
 
 
@@ -115,9 +127,7 @@ def decode_xlsx(path: str, content: bytes, keep_errors: bool = True) -> Iterator
         try:
             with zf.open(member) as fh:
                 row_idx = -1
-                for _, elem in ET.iterparse(fh, events=("end",)):
-                    if elem.tag != _M + "row":
-                        continue
+                for elem in _items(fh, _M + "row"):
                     cells: dict[int, str | None] = {}
                     col = -1
                     for c in elem.iter(_M + "c"):
@@ -125,7 +135,6 @@ def decode_xlsx(path: str, content: bytes, keep_errors: bool = True) -> Iterator
                         col = column_index(ref) if ref else col + 1
                         cells[col] = _cell_text(c, shared, keep_errors)
                     row_idx = int(elem.get("r")) - 1 if elem.get("r") else row_idx + 1
-                    elem.clear()
                     if not cells:
                         continue
                     width = max(cells) + 1
@@ -173,119 +182,3 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.[xX][lL][
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", str(recursive).lower()).load(folder))
     return decode_workbooks(files)
-
-
-# ------------------------------------------------------------------ writing
-
-_NUMBER_TEXT = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
-
-
-def column_letters(idx: int) -> str:
-    """'A' for 0, 'Z' for 25, 'AA' for 26."""
-    out = ""
-    idx += 1
-    while idx:
-        idx, rem = divmod(idx - 1, 26)
-        out = chr(65 + rem) + out
-    return out
-
-
-def _esc(text: str) -> str:
-    return (text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
-            .replace('"', "&quot;"))
-
-
-def encode_xlsx(sheets: list[tuple[str, list[tuple[int, list[str | None]]]]]) -> bytes:
-    """A minimal ``.xlsx`` holding ``[(sheet name, [(row_idx, cells)])]``.
-
-    Plain decimal texts are stored as numbers with their text unchanged,
-    everything else as shared strings, and empty cells as value-less cells,
-    so decoding gives back the same rows.
-    """
-    shared: dict[str, int] = {}
-    sheet_xml = []
-    for _, rows in sheets:
-        parts = [f'<worksheet xmlns="{MAIN_NS}"><sheetData>']
-        for row_idx, cells in rows:
-            parts.append(f'<row r="{row_idx + 1}">')
-            for col, text in enumerate(cells):
-                ref = f"{column_letters(col)}{row_idx + 1}"
-                if text is None:
-                    parts.append(f'<c r="{ref}"/>')
-                elif _NUMBER_TEXT.match(text):
-                    parts.append(f'<c r="{ref}"><v>{text}</v></c>')
-                else:
-                    idx = shared.setdefault(text, len(shared))
-                    parts.append(f'<c r="{ref}" t="s"><v>{idx}</v></c>')
-            parts.append("</row>")
-        parts.append("</sheetData></worksheet>")
-        sheet_xml.append("".join(parts))
-    strings = "".join(f'<si><t xml:space="preserve">{_esc(s)}</t></si>' for s in shared)
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        overrides = "".join(
-            f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" ContentType="application/'
-            f'vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            for i in range(len(sheets)))
-        zf.writestr("[Content_Types].xml", (
-            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.'
-            'relationships+xml"/><Default Extension="xml" ContentType="application/xml"/>'
-            '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-'
-            'officedocument.spreadsheetml.sheet.main+xml"/>' + overrides +
-            '<Override PartName="/xl/sharedStrings.xml" ContentType="application/vnd.'
-            'openxmlformats-officedocument.spreadsheetml.sharedStrings+xml"/></Types>'))
-        zf.writestr("_rels/.rels", (
-            f'<Relationships xmlns="{PKG_REL_NS}"><Relationship Id="rId1" Type="http://schemas.'
-            'openxmlformats.org/officeDocument/2006/relationships/officeDocument" '
-            'Target="xl/workbook.xml"/></Relationships>'))
-        sheet_entries = "".join(
-            f'<sheet name="{_esc(name)}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
-            for i, (name, _) in enumerate(sheets))
-        zf.writestr("xl/workbook.xml", (
-            f'<workbook xmlns="{MAIN_NS}" xmlns:r="{REL_NS}"><sheets>{sheet_entries}'
-            '</sheets></workbook>'))
-        rels = "".join(
-            f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/'
-            f'officeDocument/2006/relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
-            for i in range(len(sheets)))
-        rels += (f'<Relationship Id="rId{len(sheets) + 1}" Type="http://schemas.openxmlformats.'
-                 'org/officeDocument/2006/relationships/sharedStrings" '
-                 'Target="sharedStrings.xml"/>')
-        zf.writestr("xl/_rels/workbook.xml.rels",
-                    f'<Relationships xmlns="{PKG_REL_NS}">{rels}</Relationships>')
-        for i, xml in enumerate(sheet_xml):
-            zf.writestr(f"xl/worksheets/sheet{i + 1}.xml", xml)
-        zf.writestr("xl/sharedStrings.xml",
-                    f'<sst xmlns="{MAIN_NS}" count="{len(shared)}" uniqueCount="{len(shared)}">'
-                    f"{strings}</sst>")
-    return buf.getvalue()
-
-
-def write_workbooks(rows: DataFrame, folder: str) -> DataFrame:
-    """Write sheet rows back as one ``.xlsx`` per ``file_path`` under ``folder``
-    (a shared POSIX path); returns ``file_path, size_bytes, sha256`` per file.
-
-    Each file is assembled by one task (a workbook is a single zip archive).
-    """
-    import hashlib
-    import os
-
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        path = pdf["file_path"].iloc[0]
-        sheets = []
-        for (idx, name), part in pdf.sort_values(["sheet_idx", "row_idx"]).groupby(
-                ["sheet_idx", "sheet_name"], sort=True):
-            sheets.append((name, [(int(r), list(c)) for r, c in zip(part["row_idx"],
-                                                                    part["cells"])]))
-        data = encode_xlsx(sheets)
-        target = os.path.join(folder, path)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(target, "wb") as fh:
-            fh.write(data)
-        return pd.DataFrame([(path, len(data), hashlib.sha256(data).hexdigest())],
-                            columns=["file_path", "size_bytes", "sha256"])
-
-    _ship_by_value()
-    return rows.groupBy("file_path").applyInPandas(
-        build, "file_path string, size_bytes long, sha256 string")

@@ -9,8 +9,8 @@ import uuid
 
 from fleetlens.plans import ingest
 from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA, UPLOAD_LOG_SCHEMA
-from fleetlens.sources.workbooks import encode_xlsx
 from tests.conftest import data_dir
+from tests.xlsx import encode_xlsx
 
 HEADER = ["Entity Name", "Year", "CO2", "km"]
 FILES = ("file_path string, received_at timestamp, content binary, sheet_name string, "

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
-from fleetlens.sources.workbooks import column_index, column_letters, decode_xlsx, encode_xlsx
+from fleetlens.plans.ingest import workbook_grid
+from fleetlens.sources.workbooks import column_index, decode_xlsx
+from tests.conftest import data_dir
+from tests.xlsx import column_letters, encode_xlsx
 
 
 def test_column_letters_round_trip():
@@ -44,3 +48,28 @@ def test_inline_strings_booleans_and_damage():
     assert rows == [("g.xlsx", 0, "S", 1, [None, "rich", "TRUE", "#VALUE!"], None)]
     damaged = list(decode_xlsx("h.xlsx", b"PK\x03\x04 truncated"))
     assert len(damaged) == 1 and damaged[0][5] is not None and damaged[0][4] is None
+
+
+def test_long_sheets_decode_in_constant_memory():
+    def peak(rows):
+        content = encode_xlsx([("S", [(i, ["1", "2", "shared"]) for i in range(rows)])])
+        tracemalloc.start()
+        assert sum(1 for _ in decode_xlsx("f.xlsx", content)) == rows
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(60_000) < 1.5 * peak(3_000)
+
+
+def test_delivered_workbooks_decode_or_say_why(spark):
+    root = data_dir("sf0.001")
+    files = {r.file_path: r.content for r in spark.read.parquet(
+        f"{root}/workbook_files.parquet").select("file_path", "content").collect()}
+    found = {}
+    for r in workbook_grid(spark, root).collect():
+        found.setdefault(r.file_path, []).append(r)
+    assert any(r.error for rows in found.values() for r in rows)
+    for path, rows in found.items():
+        want = [tuple(r) for r in decode_xlsx(path, bytes(files[path]))]
+        assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in rows)
