@@ -1,12 +1,13 @@
 """Repeated runs of lines, by prefix doubling over line sequences.
 
-Each document is a sequence of line ids. As in building a suffix array by
-prefix doubling, the suffix at a line is named by its first 1, 2, 4, ... lines,
-a name of a level being made of two names of the level before. Suffixes with
-the same name would stand next to each other in the suffix array, with a common
-prefix of at least that many lines: they are one of its intervals. In every
-interval the first suffix in document order is the original, and the others
-begin later copies. Overlapping copies of one level join into maximal runs.
+Each document is a sequence of line ids. As in building a suffix array by prefix
+doubling, stretches of 1, 2, 4, ... lines are named by two names of the level before,
+and any stretch by the two names that cover it. Suffixes stand together in an interval
+of the suffix array when they have a prefix in common; here the prefix that counts is
+the shortest with enough words, so an interval is all suffixes with that prefix. Its
+first suffix in document order is the original, and the others begin later copies of
+that very stretch. The same from the end of a run backwards finds its last lines, and
+the copies together cover every maximal repeated run.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import rows_of, stored
 from fleetlens.llm.texts import mix, text_chunks, word_hashes
+from fleetlens.operators.order import join_groups
 from fleetlens.sources.tables import read_table
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _LINES = "row long, doc long, lines array<long>, words array<int>, text string"
 
 
@@ -48,44 +51,74 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["row", "doc", "lines", "words", "text"])
 
 
-def _suffix_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The names of all suffixes at every level, doubling the prefix each time."""
-    for batch in batches:
-        lines = batch.column(2)
-        for k in range(0, batch.num_rows, 2000):
-            parts = []
-            for i in range(k, min(k + 2000, batch.num_rows)):
-                names, level = lines[i].values.to_numpy().view(np.uint64), 0
-                while len(names):
-                    parts.append((i, level, names))
-                    span = 1 << level
-                    names = mix(names[:-span] * np.uint64(0x9E3779B97F4A7C15)
-                                + mix(names[span:] + np.uint64(level)))
-                    level += 1
-            sizes = [len(names) for _, _, names in parts]
-            owner = pa.array(np.repeat([i for i, _, _ in parts], sizes).astype(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(owner), batch.column(1).take(owner),
-                 pa.array(np.concatenate([np.arange(n) for n in sizes]), pa.int32()),
-                 pa.array(np.repeat([level for _, level, _ in parts], sizes), pa.int32()),
-                 pa.array(np.concatenate([names for _, _, names in parts]).view(np.int64))],
-                ["row", "doc", "at", "level", "name"])
-
-
-def copied_lines(starts: list[int], levels: list[int], words: np.ndarray,
-                 least_words: int) -> np.ndarray:
-    """The lines inside later copies. Copies of a level that overlap are one
-    run, and a run counts if it has ``least_words`` words or more."""
-    gone = np.zeros(len(words), bool)
+def repeatable_stretches(words: np.ndarray, bounds: np.ndarray,
+                         least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and length of the shortest stretches of ``least_words`` words.
+
+    ``words`` are those of each line, and ``bounds`` says where documents begin and
+    end. There is a stretch from each line onwards, and one up to each line where it is
+    another one. A run of enough words is the union of the stretches inside it.
+    """
     total = np.concatenate([[0], np.cumsum(words)])
-    begin = end = level = -1
-    for k, at in sorted(zip(levels, starts, strict=True)):
-        if k != level or at >= end:
-            begin, level = at, k
-        end = at + (1 << k)
-        if total[end] - total[begin] >= least_words:
-            gone[begin:end] = True
-    return np.flatnonzero(gone)
+    lines, sizes = np.arange(len(words)), np.diff(bounds)
+    first, last = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
+    ends = np.searchsorted(total, total[:-1] + least_words)
+    begins = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    onwards, upto = ends <= last, begins >= first
+    upto[upto] = ends[begins[upto]] != lines[upto] + 1
+    starts = np.concatenate([lines[onwards], begins[upto]])
+    return starts, np.concatenate([ends[onwards], lines[upto] + 1]) - starts
+
+
+def stretch_names(lines: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A name for each stretch of lines, equal for equal lines."""
+    found, names, span = np.zeros(len(starts), np.uint64), lines, 1
+    while span <= sizes.max(initial=0):
+        here = np.flatnonzero((sizes >= span) & (sizes < 2 * span))
+        begin, end = starts[here], starts[here] + sizes[here] - span
+        found[here] = mix(names[begin] * _ODD + mix(names[end] + sizes[here].astype(np.uint64)))
+        names = mix(names[:-span] * _ODD + mix(names[span:] + np.uint64(span)))
+        span *= 2
+    return found
+
+
+def _stretches(least_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch["lines"].flatten().to_numpy().view(np.uint64)
+            sizes = batch["lines"].value_lengths().to_numpy()
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            starts, lengths = repeatable_stretches(
+                batch["words"].flatten().to_numpy(), bounds, least_words)
+            owner = np.searchsorted(bounds, starts, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].take(pa.array(owner)), batch["doc"].take(pa.array(owner)),
+                 pa.array((starts - bounds[owner]).astype(np.int32)),
+                 pa.array(lengths.astype(np.int32)),
+                 pa.array(stretch_names(lines, starts, lengths).view(np.int64)),
+                 # A second name from other line names: together they are 128 bits wide.
+                 pa.array(stretch_names(mix(lines ^ _ODD), starts, lengths).view(np.int64))],
+                ["row", "doc", "at", "size", "name", "check"])
+    return run
+
+
+def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, copied, counts = [], [], []
+        for text, words, stretches in zip(batch["text"], batch["words"], batch["copies"],
+                                          strict=True):
+            gone = np.zeros(len(words), bool)
+            for stretch in stretches.as_py() or []:
+                gone[stretch["at"]:stretch["at"] + stretch["size"]] = True
+            copied.append(np.flatnonzero(gone))
+            counts.append(int(words.values.to_numpy()[gone].sum()) if gone.any() else 0)
+            texts.append("\n".join(line for line, copy in zip(
+                text.as_py().split("\n"), gone, strict=True) if not copy)
+                if gone.any() else text.as_py())
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc"], batch["words"].value_lengths(), pa.array(copied, pa.list_(pa.int32())),
+             pa.array(counts, pa.int64()), pa.array(texts, pa.string())],
+            ["doc", "n_lines", "copied", "copied_words", "cleaned"])
 
 
 def repeated_lines(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id",
@@ -95,52 +128,31 @@ def repeated_lines(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id
     ``cleaned``, the text without those lines.
 
     A run is one or more whole lines, compared word by word in lower case, with
-    ``least_words`` words or more in all; its copy in the smallest id, at the
-    first position, is the original. Where copies overlap inside a document,
-    only the lines before the second copy are sure to stay.
+    ``least_words`` words or more in all. A line goes if it lies in a run that is
+    found whole at an earlier place: in a smaller id, or further up in the document.
+    So every line that goes has a copy that stays.
 
-    Null and empty texts have one empty line and stay as they are. Rows that repeat an id are
-    documents of their own; a null id counts as the smallest. Other columns are
+    Null and empty texts have one empty line and stay as they are. Rows that repeat an
+    id are documents of their own; a null id counts as the smallest. Other columns are
     ignored; an empty table gives an empty result.
     """
     lines = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc"),
         F.col(text_col).cast("string").alias("text")).mapInArrow(_line_ids, _LINES), "lines")
-    names = lines.select("row", "doc", "lines").mapInArrow(
-        _suffix_names, "row long, doc long, at int, level int, name long")
+    stretches = lines.select("row", "doc", "lines", "words").mapInArrow(
+        _stretches(least_words), "row long, doc long, at int, size int, name long, check long")
     place = F.struct("doc", "row", "at")
-    intervals = names.groupBy("level", "name").agg(
-        F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = names.join(intervals, ["level", "name"]).where(place != F.col("original")).groupBy(
-        "row").agg(F.collect_list("at").alias("starts"), F.collect_list("level").alias("levels"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, counts = [], []
-            for words, starts, levels in zip(*(c.to_pylist() for c in batch.columns[1:4]),
-                                             strict=True):
-                gone = copied_lines(starts or [], levels or [], np.array(words), least_words)
-                found.append(gone)
-                counts.append(int(np.array(words)[gone].sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(w) for w in batch.column(1)], pa.int32()),
-                 pa.array(found, pa.list_(pa.int32())), pa.array(counts, pa.int64()),
-                 batch.column(4)],
-                ["doc", "n_lines", "copied", "copied_words", "text"])
-
+    intervals = stored(stretches.groupBy("name", "check").agg(
+        F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1"), "intervals")
+    # Most stretches occur once and are left out before anything is joined.
+    repeated = join_groups(rows_of(stretches, "name", intervals.select("name")), intervals,
+                           ["name", "check"], "n", lines.count() // 1000)
+    copies = stored(repeated.where(place > F.col("original")).groupBy("row").agg(
+        F.collect_list(F.struct("at", "size")).alias("copies")), "copies")
     return lines.select("row", "doc", "words", "text").join(copies, "row", "left").select(
-        "doc", "words", "starts", "levels", "text").mapInArrow(
-        run, "doc long, n_lines int, copied array<int>, copied_words long, text string").select(
-        F.col("doc").alias(id_col), "n_lines", "copied", "copied_words",
-        without_lines(F.col("text"), F.col("copied")).alias("cleaned"))
-
-
-def without_lines(text: Column, copied: Column) -> Column:
-    """The text without the lines at the given positions."""
-    numbered = F.transform(F.split(text, "\n"), lambda line, at: F.struct(
-        at.alias("at"), line.alias("line")))
-    kept = F.filter(numbered, lambda x: ~F.array_contains(copied, x["at"]))
-    return F.array_join(F.transform(kept, lambda x: x["line"]), "\n")
+        "doc", "words", "copies", "text").mapInArrow(
+        _cleaned, "doc long, n_lines int, copied array<int>, copied_words long, cleaned string"
+    ).withColumnRenamed("doc", id_col)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
