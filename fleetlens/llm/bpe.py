@@ -5,7 +5,8 @@ node gets the last token of its prefix's encoding: the one suffix of the
 prefix that is a token and may follow the last token of what comes before it.
 The encoding of a shared prefix is so computed once, and a word's encoding is
 read off its leaf. Two tokens may follow each other when merging their joined
-symbols by rank gives the same two tokens again.
+symbols by rank gives the same two tokens again, which the symbols along their
+border decide.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tokenizers import Tokenizer
 from fleetlens.sources.tables import read_table
 
 KNOWN_PIECES = 500_000
+#: The rank of a merge that does not exist.
+NEVER = 1 << 60
 #: Latin letters and at most one full stop or comma: most pieces of a text.
 _SIMPLE = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
 #: Python splits at these too, the vocabulary's pattern does not.
@@ -57,6 +60,7 @@ class TrieEncoder:
                         for i, b in enumerate(x.encode())}
         self.plain = [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(
             self.library.normalizer.normalize_str("Ab."))] == ["ab", "."]
+        self.edges: dict[str, tuple] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -66,41 +70,87 @@ class TrieEncoder:
             return [*bare[:-1], bare[-1] + self.end]
         return list(token)
 
+    def _next_merge(self, symbols: list[str]) -> tuple[int, int]:
+        return min((self.ranks.get(pair, NEVER), i)
+                   for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)))
+
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain merging by rank, for short runs of symbols."""
         while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 60), i)
-                           for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)))
-            if rank == 1 << 60:
+            rank, at = self._next_merge(symbols)
+            if rank == NEVER:
                 break
             symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2:]]
         return symbols
 
+    def _edges(self, token: str) -> tuple[list, list, bool, bool]:
+        """How a token grows when it is merged by itself: the symbols that its left
+        end has one after the other, each with the rank of the merge that takes it,
+        those of its right end, whether it becomes whole, and whether ranks only rise."""
+        if (known := self.edges.get(token)) is None:
+            symbols, rises, latest = self._symbols(token), True, -1
+            left, right = [[symbols[0], NEVER]], [[symbols[-1], NEVER]]
+            while len(symbols) > 1:
+                rank, at = self._next_merge(symbols)
+                if rank == NEVER:
+                    break
+                rises, latest = rises and rank >= latest, rank
+                for side, end in ((left, 0), (right, len(symbols) - 2)):
+                    if at == end:
+                        side[-1][1] = rank
+                        side.append([symbols[at] + symbols[at + 1], NEVER])
+                symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2:]]
+            known = self.edges[token] = left, right, len(symbols) == 1, rises
+        return known
+
     def _may_follow(self, before: str, token: str) -> bool:
-        """Whether ``token`` stays whole after ``before`` (empty: at the start)."""
+        """Whether ``token`` stays whole after ``before`` (empty: at the start): no two
+        symbols that ever meet at their border merge before one of them is taken by its
+        own side. Of equal ranks the merge further left comes first."""
         known = self.follows.get((before, token))
         if known is None:
-            wanted = [before, token] if before else [token]
+            known = self._stays(before, token)
             if len(self.follows) > 4 * KNOWN_PIECES:
                 self.follows.clear()
-            known = self.follows[before, token] = self._merged(
-                self._symbols(before) + self._symbols(token)) == wanted
+            self.follows[before, token] = known
         return known
 
+    def _stays(self, before: str, token: str) -> bool:
+        ahead, _, whole, steady = self._edges(token)
+        if not before:
+            return whole
+        _, behind, whole_before, steady_before = self._edges(before)
+        if not (steady and steady_before):
+            return self._merged(self._symbols(before) + self._symbols(token)) == [before, token]
+        i = j = 0
+        while whole and whole_before:
+            (a, a_taken), (b, b_taken) = behind[i], ahead[j]
+            joined = self.ranks.get((a, b), NEVER)
+            if joined < a_taken and joined <= b_taken:
+                return False
+            if a_taken == b_taken == NEVER:
+                return True
+            if a_taken <= b_taken:
+                i += 1
+            else:
+                j += 1
+        return False
+
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Token ids, four little-endian bytes each, of words spelt in the
         vocabulary's alphabet. Sorted words are the leaves of their trie in
-        depth-first order; ``last`` and ``codes`` hold the branch that is being
-        walked: the last token and the whole encoding of every prefix."""
+        depth-first order. ``last`` and ``begins`` hold the branch that is being
+        walked: the last token of every prefix and where it begins, from which a
+        word's encoding is read backwards."""
         ids, follow, longest = self.ids, self.follows.get, self.longest
-        out, last, codes, before = {}, [""], [b""], ""
+        out, last, begins, before = {}, [""], [0], ""
         for word in sorted(words):
             size, shared = len(word) - 1, 0
             for one, two in zip(before, word[:-1], strict=False):
                 if one != two:
                     break
                 shared += 1
-            del last[shared + 1:], codes[shared + 1:]
+            del last[shared + 1:], begins[shared + 1:]
             for depth in range(shared + 1, size + 2):
                 end = self.end if depth > size else ""
                 for k in range(max(0, depth - longest), depth):
@@ -111,12 +161,14 @@ class TrieEncoder:
                             break
                 else:
                     raise ValueError(f"the vocabulary cannot spell {word[:depth]!r}")
-                code = codes[k] + ids[token]
-                if depth > size:
-                    out[word] = code
-                else:
+                if depth <= size:
                     last.append(token)
-                    codes.append(code)
+                    begins.append(k)
+            codes = [ids[token]]
+            while k:
+                codes.append(ids[last[k]])
+                k = begins[k]
+            out[word] = b"".join(reversed(codes))
             before = word[:-1]
         return out
 

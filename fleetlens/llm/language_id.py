@@ -8,11 +8,11 @@ backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ WINDOW, HIDDEN = 64, 8
 #: Training reads at most this many documents and windows of each.
 TRAINING_ROWS, TRAINING_WINDOWS = 1_500, 12
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 class ByteGru:
@@ -163,7 +163,7 @@ def train(docs: DataFrame, held_out: Column | None = None,
     found = known.select("doc_id", "text", "lang").join(
         F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).toPandas()
     found = found.sort_values(["doc_id", "lang", "text"]).drop_duplicates(["doc_id", "lang"])
-    found = found[found["text"].str.contains(_LETTER)]
+    found = found[[bool(_LETTER.search(x)) for x in found["text"]]]
     if not len(found):
         return None
     languages = sorted(found["lang"].unique())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -138,3 +139,17 @@ def test_rare_languages_are_learnt(spark):
             for i in range(1, 801)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language_id.train(df, rows=10).languages == ["en", "fi"]
+
+
+def test_a_very_long_word_takes_memory_in_proportion():
+    code = bpe.TrieEncoder(bpe.vocabulary_file())
+    tracemalloc.start()
+    ids = code.encode(["ab" * 60_000])[0]
+    assert tracemalloc.get_traced_memory()[1] < 60e6
+    tracemalloc.stop()
+    assert code.decode(ids).replace(" ", "").replace("</w>", "") == "ab" * 60_000
+
+
+def test_numbers_and_marks_are_no_letters():
+    assert not any(language_id._LETTER.search(x) for x in ("² ½", "12_", "Ⅷ", "٣", "", "!"))
+    assert all(language_id._LETTER.search(x) for x in ("a", "é", "日", "²x"))
