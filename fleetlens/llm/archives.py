@@ -214,7 +214,7 @@ def write_warc(archives: DataFrame, folder: str, first: Column | None = None,
     folder has no records. Other columns are ignored.
     """
     archives = archives.select("path", "content")
-    heads = stored(archives.mapInArrow(_heads, HEADS), "arc-heads")
+    heads = stored(archives.mapInArrow(_heads, HEADS), "arc-heads", "zstd")
     able = heads.where((F.col("type") == "response") & ~F.col("truncated")
                        & (F.col("payload_bytes") >= least_bytes))
     keys = able.select("payload_digest", "archive", "place",
@@ -276,7 +276,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = False) -> DataF
         yield from _batches(rows, _arrow(RECORDS), 9)
 
     files = spark.read.format("binaryFile").load(folder).select("content")
-    records = stored(files.mapInArrow(parsed, RECORDS), "warc-records")
+    records = stored(files.mapInArrow(parsed, RECORDS), "warc-records", "zstd")
     wanted = stored(records.where("refers_to is not null").groupBy("refers_to").agg(
         F.count("*").alias("n")), "referred")
     originals = records.select(

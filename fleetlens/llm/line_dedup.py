@@ -145,11 +145,14 @@ def repeated_lines(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id
     intervals = stored(stretches.groupBy("name", "check").agg(
         F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1"), "intervals")
     # Most stretches occur once and are left out before anything is joined.
-    repeated = join_groups(rows_of(stretches, "name", intervals.select("name")), intervals,
+    # Both tables grow with the corpus, so they are merged, never broadcast.
+    repeated = join_groups(rows_of(stretches, "name", intervals.select("name")),
+                           intervals.hint("merge"),
                            ["name", "check"], "n", lines.count() // 1000)
-    copies = stored(repeated.where(place > F.col("original")).groupBy("row").agg(
-        F.collect_list(F.struct("at", "size")).alias("copies")), "copies")
-    return lines.select("row", "doc", "words", "text").join(copies, "row", "left").select(
+    copies = repeated.where(place > F.col("original")).groupBy("row").agg(
+        F.collect_list(F.struct("at", "size")).alias("copies"))
+    return lines.select("row", "doc", "words", "text").join(
+        copies.hint("merge"), "row", "left").select(
         "doc", "words", "copies", "text").mapInArrow(
         _cleaned, "doc long, n_lines int, copied array<int>, copied_words long, cleaned string"
     ).withColumnRenamed("doc", id_col)

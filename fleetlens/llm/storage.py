@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from fleetlens.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the session's shared folder and return
     the table read back. Later steps neither recompute it nor depend on the
     executors that made it."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
