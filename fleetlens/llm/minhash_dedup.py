@@ -28,6 +28,9 @@ from fleetlens.sources.tables import read_table
 
 SLOTS = 251
 ROWS, BANDS = 6, 41
+#: Bands take scattered slots: the few elements of a small set win evenly spaced ones,
+#: and one of them could otherwise sit in every band.
+_SCATTERED = np.random.default_rng(11).permutation(SLOTS)[:ROWS * BANDS]
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _INVERSE = np.array([0] + [pow(b, -1, SLOTS) for b in range(1, SLOTS)])
 _FIRST_LEVELS = 12
@@ -70,7 +73,7 @@ def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _band_keys(rows: np.ndarray) -> np.ndarray:
-    parts = rows[:, :ROWS * BANDS].reshape(len(rows), BANDS, ROWS)
+    parts = rows[:, _SCATTERED].reshape(len(rows), BANDS, ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     keys = np.broadcast_to(keys, parts.shape[:2])
     for k in range(ROWS):

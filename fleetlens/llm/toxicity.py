@@ -1,10 +1,11 @@
 """Toxic documents: a linear classifier over character n-grams.
 
-Features are the character n-grams inside a document's distinct words. Each is
-scaled by its naive Bayes log-count ratio, the logarithm of how much more often
-toxic training documents have it, and logistic regression weighs the scaled
-features. A word's n-grams add up to one number, so scoring a text of any
-length is one sum over its distinct words.
+Features are the character n-grams inside the distinct words of a passage. Each
+is scaled by its naive Bayes log-count ratio, the logarithm of how much more often
+toxic training texts have it, and logistic regression weighs the scaled
+features. A text is as toxic as its worst passage, so neither length nor clean
+text around an insult changes the score. A word's n-grams add up to one number,
+so scoring a passage is one sum over its distinct words.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.llm.storage import crc_mod
 from fleetlens.llm.texts import mix
@@ -28,11 +29,16 @@ SIZES = (3, 4, 5)
 KNOWN_WORDS = 400_000
 #: Training reads at most this many labelled documents of each class.
 TRAINING_ROWS = 2_000
+#: Words in a passage; each begins half-way through the one before.
+PASSAGE_WORDS = 200
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def distinct_words(text: str | None) -> set[str]:
-    return set(_WORD.findall((text or "").lower()))
+def passages(text: str | None) -> list[set[str]]:
+    """The distinct words of each passage of a whole text, at least one."""
+    words, half = _WORD.findall((text or "").lower()), PASSAGE_WORDS // 2
+    parts = [set(words[k:k + half]) for k in range(0, max(len(words), 1), half)]
+    return [a | b for a, b in pairwise(parts)] or parts
 
 
 def ngram_bins(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,28 +74,31 @@ class ToxicityModel:
         self.weights, self.bias = state
         self.known = {}
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        """The probability of the toxic class for whole texts."""
+    def totals(self, texts: list[list[set[str]]]) -> list[list[float]]:
+        """The summed weights of each passage of each text."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        words = [distinct_words(text) for text in texts]
-        new = list(set().union(*words) - self.known.keys())
+        new = list(set().union(*(words for text in texts for words in text)) - self.known.keys())
         for k in range(0, len(new), 20_000):
             part = new[k:k + 20_000]
             bins, owners = ngram_bins(part)
             sums = np.bincount(owners, self.weights[bins], len(part))
             self.known.update(zip(part, sums.tolist(), strict=True))
-        totals = [sum(map(self.known.__getitem__, ws)) for ws in words]
-        return 1 / (1 + np.exp(-np.clip(np.array(totals) + self.bias, -500, 500)))
+        return [[sum(map(self.known.__getitem__, words)) for words in text] for text in texts]
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """The probability of the toxic class for the worst passage of whole texts."""
+        worst = np.array([max(sums) for sums in self.totals([passages(t) for t in texts])])
+        return 1 / (1 + np.exp(-np.clip(worst + self.bias, -500, 500)))
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, smoothing: float = 0.5,
         surprise: float = 3.0, penalty: float = 1e-3, steps: int = 200) -> ToxicityModel:
     """Log-count ratios, then logistic regression by accelerated gradient steps.
 
-    Features are the n-grams that toxic documents have more often, by at least
-    ``surprise`` standard errors of the ratio: toxicity is what a text has, and
-    no amount of clean words around it makes up for it.
+    Features are the n-grams that toxic texts have more often, by at least
+    ``surprise`` standard errors of the ratio, and no weight is negative:
+    toxicity is what a text has, and clean words do not make up for it.
     With one class or none to learn from, every score is that class's share."""
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not 0 < toxic.sum() < len(toxic):
@@ -97,14 +106,12 @@ def fit(texts: list[str | None], toxic: np.ndarray, smoothing: float = 0.5,
     counts = np.full((2, BINS), smoothing)
     found = []
     for text, bad in zip(texts, toxic.astype(int).tolist(), strict=True):
-        words = sorted(distinct_words(text))
+        words = sorted(set().union(*passages(text)))
         found.append(np.unique(ngram_bins(words)[0]).astype(np.int32) if words
                      else np.zeros(0, np.int32))
         counts[bad, found[-1]] += 1
     ratio = np.log(counts[1] / toxic.sum()) - np.log(counts[0] / (~toxic).sum())
     ratio[ratio < surprise * np.sqrt((1 / counts).sum(axis=0))] = 0
-    # Both classes weigh the same.
-    weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum()) * len(toxic)
     found = [bins[ratio[bins] > 0] for bins in found]
     rows = np.repeat(np.arange(len(found)), [len(bins) for bins in found])
     used, columns = np.unique(np.concatenate(found), return_inverse=True)
@@ -113,13 +120,13 @@ def fit(texts: list[str | None], toxic: np.ndarray, smoothing: float = 0.5,
     w, bias, ahead, ahead_bias, t = np.zeros(len(used)), 0.0, np.zeros(len(used)), 0.0, 1.0
     # The mean curvature along the features' common direction bounds the step.
     reach = np.bincount(rows, values, len(found))
-    push = np.bincount(columns, values * reach[rows] * weight[rows], len(used)) / len(found)
+    push = np.bincount(columns, values * reach[rows], len(used)) / len(found)
     rate = 4 / (push.max(initial=0) / max(scale.min(initial=1), 1e-9) + 1)
     for _ in range(steps):
         margin = np.bincount(rows, values * ahead[columns], len(found)) + ahead_bias
-        error = weight * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic) / len(found)
+        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic) / len(found)
         slope = np.bincount(columns, values * error[rows], len(used)) + penalty * ahead
-        new, new_bias = ahead - rate * slope, ahead_bias - rate * error.sum()
+        new, new_bias = np.maximum(ahead - rate * slope, 0), ahead_bias - rate * error.sum()
         after = (1 + np.sqrt(1 + 4 * t * t)) / 2
         ahead = new + (t - 1) / after * (new - w)
         ahead_bias = new_bias + (t - 1) / after * (new_bias - bias)
@@ -148,23 +155,19 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column | None = None,
     return fit(found["text"].tolist(), found["toxic"].to_numpy(dtype=bool))
 
 
-def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents with all their columns and ``toxicity``, the probability
-    of the toxic class for the whole text, in place of a column of that name. Null and empty texts get the score
-    of a text without features."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("toxicity")
-    schema = T.StructType([*docs.schema.fields, T.StructField("toxicity", T.DoubleType())])
+def score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    """The probability of the toxic class for the worst passage of each whole text.
+    Null and empty texts get the score of a text without features."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                scores = shared.value.scores(part.column(at).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)],
-                                                 [*part.schema.names, "toxicity"])
-    return docs.mapInArrow(run, schema)
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield pa.array([x for k in range(0, len(texts), 200)
+                            for x in shared.value.scores(texts.slice(k, 200).to_pylist())],
+                           pa.float64())
+    # Spark runs a nondeterministic function once per row, even if several
+    # expressions read its result.
+    return F.arrow_udf(run, "double").asNondeterministic()(text.cast("string"))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -177,10 +180,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Data
     """
     held_out = crc_mod("doc_id", 3) == 1
     model = train(docs, labels, held_out)
-    return scored(docs.select("doc_id", "text"), model).select(
+    return docs.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= threshold).cast("int").alias("predicted"))
+        score(docs.sparkSession, model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -160,3 +160,13 @@ def test_repeated_lines(spark):
     assert [got[i].cleaned for i in range(8)] == [
         texts[0], "OTHER", texts[2], long_line, "y", None, "", "y"]
     assert repeated_lines(df.limit(0)).count() == 0
+
+
+def test_short_texts_share_a_band():
+    """Sets of five elements and the same without one: similarity 0.8."""
+    draw, n = np.random.default_rng(7), 20_000
+    for _ in range(4):
+        sets = draw.integers(0, 2**63, (n, 5)).astype(np.uint64)
+        keys = [minhash_dedup._band_keys(minhash_dedup.signatures(
+            sets[:, :size].ravel(), np.arange(0, n * size + 1, size))) for size in (5, 4)]
+        assert (keys[0] == keys[1]).any(axis=1).all()

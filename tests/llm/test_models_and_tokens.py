@@ -64,6 +64,24 @@ def test_toxicity_on_held_out_rows(spark):
         (0, False, 0.5, 0), (2, zlib.crc32(b"2") % 3 == 1, 0.5, 0)]
 
 
+def test_length_does_not_change_toxicity(spark):
+    """Clean texts around a toxic one, and many clean texts in one."""
+    root = data_dir("sf0.1")
+    rows = read_table(spark, root, "documents").join(
+        read_table(spark, root, "labels").where("toxic is not null"), "doc_id").select(
+        "doc_id", "text", "toxic").orderBy("doc_id").toPandas()
+    held = np.array([zlib.crc32(str(i).encode()) % 3 == 1 for i in rows.doc_id])
+    model = toxicity.fit(rows.text[~held].tolist(), rows.toxic[~held].to_numpy(bool))
+    clean = rows.text[held & (rows.toxic == 0)].tolist()
+    toxic = rows.text[held & (rows.toxic == 1)].tolist()
+    draw = random.Random(4)
+    alone = model.scores(toxic)
+    among = model.scores([" ".join([text, *draw.sample(clean, 50)]) for text in toxic])
+    assert (among >= 0.7)[alone >= 0.75].all()
+    joined = model.scores([" ".join(draw.sample(clean, 50)) for _ in range(50)])
+    assert (joined >= 0.7).mean() <= 0.1
+
+
 def test_languages_on_held_out_rows(spark):
     docs = read_table(spark, data_dir("sf0.01"), "documents")
     odd = spark.createDataFrame([(-1, None, "en"), (-2, " 12 !", "en")],
