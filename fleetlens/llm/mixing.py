@@ -10,6 +10,8 @@ functions and Spark's own classifier.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -60,7 +62,8 @@ def fitted_rates(members: DataFrame, targets: dict[int, float],
     Each step moves a document's rate against its domains' relative errors and
     raises it to ``least`` where it falls below, so documents with equal memberships get equal rates. Steps
     end when every domain is within ``TOLERANCE`` of its target, or when they
-    no longer come closer (targets can contradict each other)."""
+    no longer come closer (targets can contradict each other), or after
+    ``MOST_STEPS``; a warning then says by how much they miss."""
     size = members.select(F.size("posteriors")).first()
     if size is None:
         return members.withColumn("rate", F.lit(1.0))
@@ -86,6 +89,9 @@ def fitted_rates(members: DataFrame, targets: dict[int, float],
         worst = max(map(abs, error))
         if worst <= TOLERANCE or len(moves) >= MOST_STEPS or (
                 best is not None and worst > 0.999 * best):
+            if worst > TOLERANCE:
+                warnings.warn(f"domain totals miss their targets by up to {worst:.1%} "
+                              f"after {len(moves)} steps", stacklevel=2)
             return members.withColumn("rate", rate)
         best = worst
         moves.append(error)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import tracemalloc
+import warnings
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from fleetlens.llm import bpe, language_id, licenses, mixing, sharding, toxicity
@@ -171,3 +173,14 @@ def test_a_very_long_word_takes_memory_in_proportion():
 def test_numbers_and_marks_are_no_letters():
     assert not any(language_id._LETTER.search(x) for x in ("² ½", "12_", "Ⅷ", "٣", "", "!"))
     assert all(language_id._LETTER.search(x) for x in ("a", "é", "日", "²x"))
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    """One document belongs to both domains, so they can't part."""
+    members = spark.createDataFrame([(1, 10, [0.5, 0.5])],
+                                    "id long, tokens long, posteriors array<double>")
+    with pytest.warns(UserWarning, match="miss their targets by up to 50"):
+        mixing.fitted_rates(members, {0: 0.5, 1: 1.5})
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        mixing.fitted_rates(members, {0: 1.5, 1: 1.5})
