@@ -200,6 +200,10 @@ class TrieEncoder:
         for piece, parts in spelt.items():
             self.pieces[piece] = b"".join([words[w] if isinstance(w, str) else w for w in parts])
 
+    def forget(self) -> None:
+        """Free what was learnt from texts; only the vocabulary stays in memory."""
+        self.pieces, self.follows, self.edges = {}, {}, {}
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         split = [self._split(text) for text in texts]
@@ -256,6 +260,9 @@ def encoded(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
                     [part.column(0), pa.array(sizes, pa.int64()),
                      pa.array(first, pa.string() if digests else pa.list_(pa.int64())),
                      pa.array(second, pa.string())], [id_col, "n_tokens", *names])
+        # The Python worker goes on to other tasks and may idle beside other stages.
+        code.forget()
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).cast("string").alias("text")).mapInArrow(

@@ -165,6 +165,9 @@ def score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
             yield pa.array([x for k in range(0, len(texts), 200)
                             for x in shared.value.scores(texts.slice(k, 200).to_pylist())],
                            pa.float64())
+        # The Python worker goes on to other tasks and may idle beside other stages.
+        shared.value.known.clear()
+        pa.default_memory_pool().release_unused()
     # Spark runs a nondeterministic function once per row, even if several
     # expressions read its result.
     return F.arrow_udf(run, "double").asNondeterministic()(text.cast("string"))

@@ -8,6 +8,7 @@ import warnings
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -184,3 +185,17 @@ def test_targets_out_of_reach_are_reported(spark):
     with warnings.catch_warnings():
         warnings.simplefilter("error", UserWarning)
         mixing.fitted_rates(members, {0: 1.5, 1: 1.5})
+
+
+def test_workers_free_what_a_task_learnt(spark):
+    """The words of these texts are made up for the test."""
+    docs = spark.range(0, 64, 1, 8).selectExpr("id AS doc_id", "concat('wort', id, ' text') AS text")
+    vocabulary = bpe.vocabulary_file()
+    shared = spark.sparkContext.broadcast(vocabulary)
+    assert bpe.encoded(docs, vocabulary).where("n_tokens > 0").count() == 64
+
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(bpe.encoder(shared.value).pieces)]})
+
+    assert docs.mapInArrow(held, "n long").agg({"n": "sum"}).first()[0] == 0
