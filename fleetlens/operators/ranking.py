@@ -71,7 +71,10 @@ def with_group_ranks(df: DataFrame, metric: str, groupings: dict[str, list[str]]
     first, *others = groupings.values()
     shared = [k for k in first if all(k in keys for keys in others)]
     hashed = F.xxhash64(*[f.name for f in df.schema if not isinstance(f.dataType, T.MapType)])
-    ranked = df.repartitionByRange(*shared, m, hashed).withColumn(
+    # A fixed number of ranges: adaptive execution would merge them into few large
+    # ones, several of which can then meet in one task.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = df.repartitionByRange(ranges, *shared, m, hashed).withColumn(
         "_range", F.spark_partition_id()).repartition("_range")
     for p, keys in groupings.items():
         local = Window.partitionBy("_range", *keys).orderBy(m.asc_nulls_last())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators import features, peers
+from fleetlens.operators import features, peers, ranking
 from fleetlens.operators.quantiles import exact_quantiles, exact_quantiles_of_column
 from fleetlens.operators.ranking import with_group_ranks
 
@@ -104,3 +104,18 @@ def test_quantiles_equal_percentile(spark):
     whole = df.agg(F.percentile("v", qs)).first()[0]
     assert exact_quantiles_of_column(df, "v", qs) == pytest.approx(whole, rel=1e-12)
     assert exact_quantiles_of_column(df.where("v is null"), "v", qs) is None
+
+
+def test_ranks_use_as_many_ranges_as_shuffle_partitions(spark, monkeypatch):
+    """Few large ranges could meet in one task."""
+    dealt, keep = [], ranking.materialize
+
+    def spy(df):
+        dealt.append(df.select("_range").distinct().count())
+        return keep(df)
+
+    monkeypatch.setattr(ranking, "materialize", spy)
+    df = spark.range(2000).select(F.lit(2020).alias("year"), F.col("id").cast("double").alias("m"))
+    got = with_group_ranks(df, "m", {"_y": ["year"]}).select("m", "_yrank").collect()
+    assert all(r._yrank == r.m + 1 for r in got) and len(got) == 2000
+    assert dealt == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
