@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.plans import ingest
+from fleetlens.session import compute_once
 from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA, UPLOAD_LOG_SCHEMA
 
 RESULT_COLUMNS = ["file_path", "file_hash", "status", "rows_parsed", "rows_ingested", "message"]
@@ -48,7 +49,9 @@ def ingest_micro_batch(spark: SparkSession, files: DataFrame, batch_id: int,
         if earlier_rows is not None:
             panel = panel.unionByName(
                 earlier_rows.join(committed, "batch_id", "left_semi").select(*PANEL_COLUMNS))
-    plan = ingest.plan_batch(files, sheet_rows, ledger, panel)
+    # Planning reads the rows several times: only those of this micro-batch.
+    own_rows = compute_once(sheet_rows.join(files.select("file_path"), "file_path", "left_semi"))
+    plan = ingest.plan_batch(files, own_rows, ledger, panel)
     results = plan["results"].cache()
     tag = F.lit(batch_id).cast("long").alias("batch_id")
     stamp = F.current_timestamp()

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import sheets
 from fleetlens.plans import ingest
-from fleetlens.sources.tables import REPORT_FILES_SCHEMA, SHEET_ROWS_SCHEMA
+from fleetlens.sources.tables import (ENTITY_YEAR_SCHEMA, REPORT_FILES_SCHEMA, SHEET_ROWS_SCHEMA,
+                                      UPLOAD_LOG_SCHEMA)
+from fleetlens.streaming.ingest_reports import ingest_micro_batch
 
 HEADER = ["Company Name", "Year", "CO2", "KM"]
 
@@ -50,3 +52,21 @@ def test_low_headers_and_years_with_fractions(spark):
     assert got == {"a.xlsx": (70, 300, True, True), "b.xlsx": (70, 300, True, False)}
     loaded = ingest.conformed_rows(layout, rows).groupBy("file_path").count().collect()
     assert [tuple(r) for r in loaded] == [("a.xlsx", 300)]
+
+
+def test_micro_batch_plans_with_its_own_rows(spark, tmp_path, monkeypatch):
+    sheet_rows, files = _tables(spark, {"a.xlsx": "2021", "b.xlsx": "2021"}, n=3)
+    files = files.withColumn("received_at", F.current_timestamp())
+    seen, plan = [], ingest.plan_batch
+
+    def spy(batch, rows, *others):
+        seen.extend(r.file_path for r in rows.select("file_path").distinct().collect())
+        return plan(batch, rows, *others)
+
+    monkeypatch.setattr(ingest, "plan_batch", spy)
+    ingest_micro_batch(spark, files.where("file_path = 'b.xlsx'"), 0, sheet_rows,
+                       spark.createDataFrame([], UPLOAD_LOG_SCHEMA),
+                       spark.createDataFrame([], ENTITY_YEAR_SCHEMA), str(tmp_path))
+    assert seen == ["b.xlsx"]
+    got = spark.read.parquet(f"{tmp_path}/results").collect()
+    assert [(r.file_path, r.status, r.rows_ingested) for r in got] == [("b.xlsx", "success", 3)]
