@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import nan_to_null, positive, text_nan_to_null
 from fleetlens.operators import panel
-from fleetlens.session import materialize
+from fleetlens.session import compute_once
 from fleetlens.sources.tables import ENTITY_YEAR_SCHEMA
 
 KEY = ["entity_id", "year"]
+STATE_COLUMNS = [f.name for f in ENTITY_YEAR_SCHEMA.fields]
 TOTALS_COLUMNS = ["operator_id", "year", "n_rows", "sum_co2", "sum_km", "weighted"]
 
 
@@ -51,22 +52,17 @@ def apply_batch(spark: SparkSession, batch: DataFrame, state_dir: str, totals_di
     years = [r["year"] for r in batch.select("year").distinct().collect()]
     if not years:
         return
-    latest = panel.latest_versions(batch)
+    versions = batch.select(*STATE_COLUMNS)
     try:
         state = spark.read.parquet(state_dir).where(F.col("year").isin(*years))
-        old = panel.latest_versions(state.select(*[f.name for f in ENTITY_YEAR_SCHEMA.fields]))
-        both = old.select(*KEY, F.col("_v").alias("_o")).join(
-            latest.select(*KEY, F.col("_v").alias("_n")), KEY, "full_outer")
-        merged = both.select(*KEY, F.when(F.col("_o").isNull(), F.col("_n"))
-                             .when(F.col("_n").isNull(), F.col("_o"))
-                             .otherwise(F.greatest("_o", "_n")).alias("_v"))
+        versions = versions.unionByName(state.select(*STATE_COLUMNS))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer schema" not in str(exc):
             raise
-        merged = latest.select(*KEY, "_v")
+    merged = panel.latest_versions(versions)
     # Computed once: both writes below read it, and the state partitions it
     # came from are about to be replaced.
-    current = materialize(merged.select(*KEY, *panel.unpack_version(merged)))
+    current = compute_once(merged.select(*KEY, *panel.unpack_version(merged)))
     _overwrite_years(current, state_dir)
     # A row without an operator for each touched year: a year that lost its last
     # valid row is replaced too.

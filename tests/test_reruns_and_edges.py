@@ -86,6 +86,19 @@ def test_totals_of_a_year_that_loses_its_last_row(spark, scratch):
         assert found.select(*TOTALS_COLUMNS).count() == n
 
 
+def test_small_batches_leave_few_state_files(spark, scratch):
+    # Made-up vehicles in two years, restated once.
+    state, totals = (os.path.join(scratch, uuid.uuid4().hex) for _ in range(2))
+    for day in (1, 2):
+        at = dt.datetime(2025, 1, day)
+        rows = [(f"e{i}", 2020 + i % 2, "op", "bulk", 1.0, 1, 5.0, 2.0, float(day), None, None, at, at)
+                for i in range(200)]
+        apply_batch(spark, spark.createDataFrame(rows, ENTITY_YEAR_SCHEMA), state, totals)
+    kept = spark.read.parquet(state)
+    assert kept.count() == 200 and kept.where("km = 2").count() == 200
+    assert len(kept.inputFiles()) == 2
+
+
 def test_reports_keep_every_text(spark, scratch):
     # Made-up operator names with everything that CSV has to protect.
     odd = [" Op A ", "", None, 'say "x"', "two\nlines", "a,b", "back\\slash", "\r\nend"]
