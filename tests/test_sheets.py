@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import decimal_number
+from fleetlens.functions.columns import WHITESPACE, decimal_number, decimal_numbers
 from fleetlens.operators import sheets
 from fleetlens.plans import ingest
 from fleetlens.sources.tables import (ENTITY_YEAR_SCHEMA, REPORT_FILES_SCHEMA, SHEET_ROWS_SCHEMA,
@@ -53,6 +53,16 @@ def test_lenient_numbers(spark):
     assert got == [None, 12.0, 1000.0, None, None, None, None, None, 0.5, None]
 
 
+def test_numbers_with_any_white_space_around(spark):
+    texts = [f"{c}{c} -1.5e1{c}" for c in WHITESPACE] + ["1 2", "1\n2", "\n", " \u200b7", "7\r\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    want = [-15.0] * len(WHITESPACE) + [None, None, None, None, 7.0]
+    assert [r.v for r in df.select(decimal_number("t").alias("v")).collect()] == want
+    assert [r.v[0] for r in df.select(decimal_numbers(F.array("t")).alias("v")).collect()] == want
+    # The plan does not strip each text before it is matched.
+    assert "trim" not in df.select(decimal_number("t"))._jdf.queryExecution().toString()
+
+
 def test_canonical_names_and_keys(spark):
     df = spark.createDataFrame([("Company Name",), ("FUEL_KL",), ("Fuel Consumption",),
                                 (" Truck Type ",), (None,)], "h string")
